@@ -83,6 +83,15 @@ VALUE_COLUMNS = SEQUENCE_COLUMNS + [f"f{i:03d}" for i in range(160)]
 SCHEMAS["value_rows"] = "id string, target double, " + ", ".join(f"{c} double" for c in VALUE_COLUMNS)
 
 
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """``[(column, type)]`` of a declaration, without a Spark session."""
+    out = []
+    for part in SCHEMAS[name].split(","):
+        col, typ = part.split()
+        out.append((col, typ))
+    return out
+
+
 def declared_schema(name: str) -> T.StructType:
     return T._parse_datatype_string(" ".join(SCHEMAS[name].split()))
 
