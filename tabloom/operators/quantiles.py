@@ -168,10 +168,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     mask = (1 << 33) - 1
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)
-    sizes = ordered.groupBy((F.col("_mid") >> 33).alias("_pid")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = ordered.groupBy(F.shiftright(F.col("_mid"), 33).alias("_pid")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                            F.lit(0)).alias("_off"))
-    return (ordered.join(F.broadcast(offsets), (F.col("_mid") >> 33) == F.col("_pid"))
+    return (ordered.join(F.broadcast(offsets), F.shiftright(F.col("_mid"), 33) == F.col("_pid"))
             .withColumn(rank_col, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)))
             .drop("_mid", "_pid", "_off"))
