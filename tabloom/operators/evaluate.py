@@ -51,6 +51,10 @@ def brier(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -> Da
 
 
 def auc_and_brier(df: DataFrame, score: str, label: str, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., auc, brier, rows)``; one row when ``keys`` is empty."""
+    if not keys:
+        keyed = df.withColumn("_all", F.lit(0))
+        return auc_and_brier(keyed, score, label, ["_all"]).drop("_all")
     return exact_auc(df, score, label, keys).join(brier(df, score, label, keys), list(keys), "inner")
 
 

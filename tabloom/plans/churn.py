@@ -228,6 +228,11 @@ def churn_training_sample(spark: SparkSession, base: str, force: bool = False) -
 
 
 def cleaned_sample(job: Job, force: bool = False) -> DataFrame:
+    return clean_stage(job, force)[0]
+
+
+def clean_stage(job: Job, force: bool = False) -> tuple[DataFrame, str]:
+    """Stores the cleaned sample and the fitted cleaning rules; returns the table and the rules path."""
     sample = stored_sample(job, force)
     rules = fit_clean_rules(sample)
     rules_path = job.output("clean_rules")
@@ -235,7 +240,7 @@ def cleaned_sample(job: Job, force: bool = False) -> DataFrame:
     cleaned = job.stage("clean_sample").write(rules.transform(sample))
     removed = sample.count() - cleaned.count()
     job.write_side(job.spark.createDataFrame([(removed,)], "rows_removed bigint"), "clean_report")
-    return cleaned
+    return cleaned, rules_path
 
 
 def churn_clean_sample(spark: SparkSession, base: str) -> DataFrame:
@@ -247,10 +252,10 @@ def churn_clean_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def predictor_table(job: Job) -> tuple[DataFrame, dict]:
     """Stores the predictor table and the fitted transforms; returns both (paths in the dict)."""
-    cleaned = cleaned_sample(job)
+    cleaned, rules_path = clean_stage(job)
     recency = fit_date_recency(cleaned)
     codes = TargetRankEncoder(RANKED_COLUMNS, "churn").fit(cleaned)
-    paths = {"recency": recency.save(job.output("date_recency")),
+    paths = {"clean_rules": rules_path, "recency": recency.save(job.output("date_recency")),
              "codes": codes.save(job.output("category_codes"))}
     table = job.stage("predictors").write(build_predictors(cleaned, recency, codes))
     return table, paths
