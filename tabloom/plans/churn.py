@@ -295,7 +295,7 @@ def load_transforms(spark: SparkSession, paths: dict) -> dict:
     return {name: load_fitted(spark, path) for name, path in paths.items()}
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 def _parse_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -398,7 +398,7 @@ def credit_previous_rollup(spark: SparkSession, base: str) -> DataFrame:
     return wide
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 CREDIT_STACK_APPLICATIONS_SQL = """
 SELECT sk_id_curr, true AS is_train, target, amt_credit, ext_source_1 FROM application_train

@@ -118,7 +118,7 @@ def approx_robust_scale(spark: SparkSession, base: str) -> DataFrame:
     return spark_.createDataFrame([(q[1], q[0], q[2])], "med double, q1 double, q3 double")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 _STACKED = ("s AS (SELECT *, true AS is_train FROM application_train "
             "UNION ALL BY NAME SELECT *, false AS is_train FROM application_test)")

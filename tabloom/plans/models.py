@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
-from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GBTRegressionModel, LinearRegression,
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.scalar import clip
-from tabloom.operators import learn
+from tabloom.operators import cluster, learn
 from tabloom.operators.evaluate import auc_and_brier, rmse
 from tabloom.operators.fitted import load_fitted
 from tabloom.operators.rowstats import array_stats, consecutive_gaps, row_array
@@ -304,28 +303,76 @@ def value_features(values: DataFrame) -> DataFrame:
     return base.join(stats, val.KEY).join(gaps, val.KEY).join(summary, val.KEY)
 
 
-def row_clusters(values: DataFrame, k: int = 12, seed: int = 42) -> DataFrame:
-    """``(id, representation, cluster)``: bisecting k-means on sorted log rows and on non-zero masks."""
-    sorted_logs = F.array_sort(F.transform(row_array(VALUE_COLUMNS), F.log1p))
-    mask = F.transform(row_array(VALUE_COLUMNS), lambda x: F.when(x != 0, 1.0).otherwise(0.0))
-    out = None
-    for name, arr, measure in [("sorted_euclidean", sorted_logs, "euclidean"), ("mask_euclidean", mask, "euclidean"),
-                               ("mask_cosine", mask, "cosine")]:
-        vec = values.select(val.KEY, array_to_vector(arr).alias(learn.FEATURES))
-        if measure == "cosine":
-            # an all-zero mask has no direction; it is given a constant extra coordinate
-            vec = values.select(val.KEY, array_to_vector(F.concat(arr, F.array(F.lit(1e-6)))).alias(learn.FEATURES))
-        model = BisectingKMeans(k=k, seed=seed, featuresCol=learn.FEATURES, distanceMeasure=measure).fit(vec)
-        c = model.transform(vec).select(val.KEY, F.lit(name).alias("representation"),
-                                        F.col("prediction").alias("cluster"))
-        out = c if out is None else out.unionByName(c)
-    return out
+CLUSTER_LEAVES = 128
+N_CLUSTERS = 12
+HEIGHT_CURVE_KS = list(range(1, 101))
+
+
+def _leaf_assignments(values: DataFrame, leaves: int, seed: int):
+    """Rows with their leaf under two representations, and Ward trees over those leaves.
+
+    Sorted raw values (null as 0, ascending) are clustered with Euclidean
+    distance; non-zero masks carry the four boolean measures. The two
+    bisecting k-means fits and the two leaf aggregations are the only passes
+    over the rows; everything after is leaf-sized.
+    """
+    arr = row_array(VALUE_COLUMNS)
+    inputs = values.select(
+        val.KEY,
+        array_to_vector(F.array_sort(arr)).alias("sorted_values"),
+        array_to_vector(F.transform(arr, lambda x: F.when(x != 0, 1.0).otherwise(0.0))).alias("mask"))
+    by_values = cluster.leaf_model(inputs, "sorted_values", leaves, seed, "leaf_values")
+    by_mask = cluster.leaf_model(inputs, "mask", leaves, seed, "leaf_mask")
+    assigned = by_mask.transform(by_values.transform(inputs))
+    trees = {"euclidean": cluster.WardTree(*cluster.leaf_summaries(assigned, "sorted_values", "leaf_values"),
+                                           "euclidean")}
+    mask_leaves = cluster.leaf_summaries(assigned, "mask", "leaf_mask")
+    for measure in cluster.BOOLEAN_MEASURES:
+        trees[measure] = cluster.WardTree(*mask_leaves, measure)
+    return assigned, trees
+
+
+def row_clusters(values: DataFrame, k: int = N_CLUSTERS, leaves: int = CLUSTER_LEAVES, seed: int = 42) -> DataFrame:
+    """``id`` and ``cluster_<measure>`` for Euclidean on sorted rows and four boolean measures on masks.
+
+    Each Ward tree is cut at the greatest merge height left inside ``k``
+    clusters, keeping every merge up to that height (ties can give fewer).
+    """
+    assigned, trees = _leaf_assignments(values, leaves, seed)
+    labels = []
+    for measure, tree in trees.items():
+        leaf = F.col("leaf_values") if measure == "euclidean" else F.col("leaf_mask")
+        labels.append(tree.label_column(leaf, k).alias(f"cluster_{measure}"))
+    return assigned.select(val.KEY, *labels)
 
 
 def value_row_clusters(spark: SparkSession, base: str) -> DataFrame:
     return row_clusters(Job(spark, base, "value").tables.value_rows)
 
 
+def value_cluster_height_curve(spark: SparkSession, base: str, ks=HEIGHT_CURVE_KS,
+                               leaves: int = CLUSTER_LEAVES, seed: int = 42) -> DataFrame:
+    """Height curve of the Euclidean Ward tree: for each k, the greatest merge height left inside k clusters.
+
+    Each row also carries the merge that going from k to k + 1 clusters
+    undoes, so the rows read top-down are the top of the merge table; the
+    whole merge table is written beside the job's other outputs.
+    """
+    job = Job(spark, base, "value")
+    _, trees = _leaf_assignments(job.tables.value_rows, leaves, seed)
+    tree = trees["euclidean"]
+    merges = tree.merge_rows()
+    merge_schema = "step int, left_node long, right_node long, height double, size long"
+    job.write_side(spark.createDataFrame(merges, merge_schema), "euclidean_merge_table")
+    rows = []
+    for k, height, clusters in tree.height_curve(ks):
+        step = len(merges) - k + 1
+        m = merges[step - 1] if 1 <= step <= len(merges) else (None,) * 5
+        rows.append((k, height, clusters, *m))
+    return spark.createDataFrame(rows, "k int, height double, clusters int, merge_step int, merge_left long, "
+                                       "merge_right long, merge_height double, merge_size long")
+
+
 def _value_vectors(job: Job) -> tuple[DataFrame, list[str]]:
     feats = job.materialize("model_features", lambda: value_features(job.tables.value_rows))
     cols = learn.feature_columns(feats, [val.KEY, "log_target"])
@@ -336,8 +383,7 @@ def value_group_fold_training(spark: SparkSession, base: str) -> DataFrame:
     """Boosted regressors on ten folds grouped by cluster; mean fold prediction, undone log, overrides, CSV."""
     job = Job(spark, base, "value")
     vectors, _ = _value_vectors(job)
-    clusters = row_clusters(job.tables.value_rows).where("representation = 'sorted_euclidean'").select(
-        val.KEY, "cluster")
+    clusters = row_clusters(job.tables.value_rows).select(val.KEY, F.col("cluster_euclidean").alias("cluster"))
     train = vectors.where(F.col("log_target").isNotNull()).join(clusters, val.KEY)
     train = greedy_group_folds(train, "cluster")
     test = vectors.where(F.col("log_target").isNull())

@@ -134,7 +134,7 @@ def profile_all_pairs(spark: SparkSession, base: str) -> DataFrame:
     return P.pair_profile(train, _train_text(train), _train_numeric(train), "target", 100)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 _TEXT = [c for c, t in declared_columns("application_train") if t == "string"]
 _NUMERIC = [c for c, t in declared_columns("application_train") if t != "string" and c not in (KEY, "target")]

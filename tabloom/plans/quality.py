@@ -167,7 +167,7 @@ def sample_installments(spark: SparkSession, base: str) -> DataFrame:
     return sample_rows(rows, 1000)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 CHILD_ROWS_DEDUPE_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "

@@ -175,7 +175,7 @@ def value_embedding_features(spark: SparkSession, base: str) -> DataFrame:
     return values.join(coords, KEY)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 _SEQ = "[" + ", ".join(f"coalesce({c}, 0)" for c in SEQUENCE_COLUMNS) + "]"
 _LOGS = "[" + ", ".join(f"ln(1 + coalesce({c}, 0))" for c in VALUE_COLUMNS) + "]"

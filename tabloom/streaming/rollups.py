@@ -96,7 +96,7 @@ def price_history_stream_means(spark: SparkSession, base: str) -> DataFrame:
     return out.select("id", "rows", "mean_price_p1_var", "mean_price_p1_fix")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 INSTALLMENTS_STREAM_ROLLUP_SQL = ("SELECT sk_id_curr, instal_count, instal_dpd_sum, instal_amt_payment_sum, "
                                   "instal_amt_payment_max, instal_perc_mean FROM (" + CREDIT_INSTALLMENTS_ROLLUP_SQL + ")")
