@@ -216,25 +216,27 @@ def pair_profile(df: DataFrame, categorical: Sequence[str], numeric: Sequence[st
             coded[c] = F.lit(None).cast("string")
         else:
             coded[c] = bin_index(F.col(c).cast("double"), F.lit(lo), F.lit(hi), bins).cast("string")
-    # Pairs are generated from one constant array of index pairs, so the plan
-    # stays small however many features there are.
+    # Pairs are generated from one constant array of pair numbers ``i * 1000 + j``
+    # (columns 1-based), so the plan stays small however many features there
+    # are. The explode of a literal array and the element_at lookups after it
+    # are compiled by whole-stage codegen; a lambda per pair would not be.
+    if len(feats) >= 1000:
+        raise ValueError("pair profiles take fewer than 1000 features")
     codes = F.array(*[coded[c] for c in feats])
     names = F.array(*[F.lit(c) for c in feats])
-    index_pairs = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(j + 1).alias("j"))
-                            for i in range(len(feats)) for j in range(i + 1, len(feats))])
+    pairs = F.array(*[F.lit(i * 1000 + j) for i in range(1, len(feats) + 1) for j in range(i + 1, len(feats) + 1)])
+    first = (F.col("_ij") / 1000).cast("int")
+    second = (F.col("_ij") % 1000).cast("int")
     keep = [F.col(target).cast("double").alias("_t")] if target else []
-    cells = df.select(*keep, codes.alias("_codes")).select(
-        *(["_t"] if target else []),
-        F.explode(F.transform(index_pairs, lambda p: F.struct(
-            p["i"].alias("i"), p["j"].alias("j"),
-            F.element_at(F.col("_codes"), p["i"]).alias("x"),
-            F.element_at(F.col("_codes"), p["j"]).alias("y")))).alias("_p")).select(
-        *(["_t"] if target else []), "_p.*")
+    cells = (df.select(*keep, codes.alias("_codes"))
+             .select(*(["_t"] if target else []), "_codes", F.explode(pairs).alias("_ij"))
+             .select(*(["_t"] if target else []), "_ij", F.element_at("_codes", first).alias("x"),
+                     F.element_at("_codes", second).alias("y")))
     cells = cells.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     aggs = [F.count(F.lit(1)).alias("rows")]
     if target:
         aggs.append(F.avg("_t").alias("mean_target"))
-    return (cells.groupBy("i", "j", "x", "y").agg(*aggs)
-            .select(F.element_at(names, F.col("i")).alias("x_col"), F.element_at(names, F.col("j")).alias("y_col"),
+    return (cells.groupBy("_ij", "x", "y").agg(*aggs)
+            .select(F.element_at(names, first).alias("x_col"), F.element_at(names, second).alias("y_col"),
                     "x", "y", *[a for a in ["rows", "mean_target"] if a == "rows" or target]))
 

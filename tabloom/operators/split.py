@@ -17,6 +17,8 @@ from tabloom.functions.scalar import seeded_unit
 from tabloom.operators.quantiles import global_rank
 
 MAX_GREEDY_GROUPS = 1_000_000
+# above this many groups the fold table is joined with a shuffle instead of broadcast
+BROADCAST_GROUPS = 100_000
 
 
 def holdout_flag(df: DataFrame, key: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:
@@ -36,7 +38,7 @@ def greedy_group_folds(df: DataFrame, group: str, folds: int = 10) -> DataFrame:
 
     The greedy fill runs over the group-size table (one row per group), whose
     size is counted before it is collected; the fold of each group is then
-    joined back to the rows. Groups of equal size are taken in key order.
+    joined back to the rows (broadcast while the table is small). Groups of equal size are taken in key order.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     n_groups = sizes.count()
@@ -52,7 +54,8 @@ def greedy_group_folds(df: DataFrame, group: str, folds: int = 10) -> DataFrame:
     spark = df.sparkSession
     gtype = df.schema[group].dataType.simpleString()
     table = spark.createDataFrame(assignment, f"_g {gtype}, fold int")
-    return df.join(F.broadcast(table), df[group].eqNullSafe(table["_g"]), "inner").drop("_g")
+    side = F.broadcast(table) if n_groups <= BROADCAST_GROUPS else table
+    return df.join(side, df[group].eqNullSafe(table["_g"]), "inner").drop("_g")
 
 
 def greedy_fold_sizes(group_sizes: list[int], folds: int = 10) -> list[int]:
