@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.fitted import Fitted
@@ -57,12 +57,16 @@ def impute_group_median(df: DataFrame, column: str, keys: Sequence[str]) -> Data
 
 
 def _modes(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Most frequent non-null value per key; ties go to the smallest value."""
+    """Most frequent non-null value per key; ties go to the smallest value.
+
+    The pick is ``min(struct(-count, value))``, an aggregate that combines
+    partially before the shuffle, so a key with many distinct values is
+    never sorted inside one task.
+    """
     counts = df.where(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
-    if keys:
-        w = Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(column).asc())
-        return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*keys, column)
-    return counts.orderBy(F.col("_n").desc(), F.col(column).asc()).limit(1).select(column)
+    best = F.min(F.struct((-F.col("_n")).alias("_neg"), F.col(column).alias("_v"))).alias("_best")
+    picked = counts.groupBy(*keys).agg(best) if keys else counts.agg(best)
+    return picked.select(*keys, F.col("_best._v").alias(column)).where(F.col(column).isNotNull())
 
 
 def impute_group_mode(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
