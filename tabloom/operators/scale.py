@@ -85,6 +85,46 @@ class StandardScaler:
         return AffineScale({"params": {c: [row[f"{c}__m"], row[f"{c}__s"] or 1.0] for c in self.columns}})
 
 
+class DeskewModel(Fitted):
+    """``ln(x - min + 1)`` on right-skewed columns and ``ln(max - x + 1)`` on left-skewed ones.
+
+    State: ``{"right": {column: min}, "left": {column: max}}``. The left form
+    reverses the order of values. Nulls stay null, and so does a value past
+    the fitted extreme by one or more, whose logarithm is undefined.
+    """
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        right, left = self.state["right"], self.state["left"]
+        out = []
+        for c in df.columns:
+            x = F.col(c).cast("double")
+            if c in right:
+                out.append(F.ln(x - F.lit(right[c]) + F.lit(1.0)).alias(c))
+            elif c in left:
+                out.append(F.ln(F.lit(left[c]) - x + F.lit(1.0)).alias(c))
+            else:
+                out.append(F.col(c))
+        return df.select(*out)
+
+
+class Deskewer:
+    """Fits the minimum of right-skewed and the maximum of left-skewed columns in one aggregation.
+
+    A column in both lists is treated as right-skewed.
+    """
+
+    def __init__(self, right: Sequence[str], left: Sequence[str] = ()):
+        self.right = list(right)
+        self.left = [c for c in left if c not in set(self.right)]
+
+    def fit(self, df: DataFrame) -> DeskewModel:
+        aggs = ([F.min(F.col(c).cast("double")).alias(f"r{i}") for i, c in enumerate(self.right)]
+                + [F.max(F.col(c).cast("double")).alias(f"l{i}") for i, c in enumerate(self.left)])
+        row = df.agg(*aggs).first() if aggs else None
+        return DeskewModel({"right": {c: row[f"r{i}"] for i, c in enumerate(self.right)},
+                            "left": {c: row[f"l{i}"] for i, c in enumerate(self.left)}})
+
+
 class MedianFilledRobustScale(Fitted):
     """Robust scaling fitted on median-filled columns; output is null where the input was."""
 

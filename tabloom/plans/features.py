@@ -15,7 +15,7 @@ from tabloom.operators.encode import OneHotIndexed, TargetRankEncoder
 from tabloom.operators.impute import column_medians, fit_missing_indicators
 from tabloom.operators.impute import impute_group_median as group_median_fill
 from tabloom.operators.impute import impute_group_mode as group_mode_fill
-from tabloom.operators.scale import (QuantileTransformer, RobustScaler, StandardScaler, approx_quartiles,
+from tabloom.operators.scale import (Deskewer, QuantileTransformer, RobustScaler, StandardScaler, approx_quartiles,
                                      monomial_expr, monomials)
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY, _stacked
@@ -93,6 +93,23 @@ def standard_scale(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(stacked.select(KEY, *cols))
 
 
+DESKEW_RIGHT = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price"]
+DESKEW_LEFT = ["days_birth", "days_registration"]
+
+
+def deskew_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Log-compress right-skewed amounts from their minimum and left-skewed day counts from their maximum.
+
+    Fitted over the stacked applications (training and test rows), as the
+    transform is applied to one table at a time; the fitted extremes are saved.
+    """
+    job = _job(spark, base)
+    stacked = _stacked(job)
+    model = Deskewer(DESKEW_RIGHT, DESKEW_LEFT).fit(stacked)
+    model.save(job.output("deskew"))
+    return model.transform(stacked.select(KEY, *DESKEW_RIGHT, *DESKEW_LEFT))
+
+
 def polynomial_features(spark: SparkSession, base: str) -> DataFrame:
     """Degree-two monomials of the median-filled external scores, each quantile-transformed."""
     stacked = _stacked(_job(spark, base))
@@ -234,6 +251,17 @@ FROM s, f
 """
 
 
+DESKEW_COLUMNS_SQL = f"""
+WITH {_STACKED},
+f AS (SELECT {", ".join(f"min({c}) AS min_{c}" for c in DESKEW_RIGHT)},
+             {", ".join(f"max({c}) AS max_{c}" for c in DESKEW_LEFT)} FROM s)
+SELECT s.sk_id_curr,
+       {", ".join(f"ln(s.{c} - f.min_{c} + 1) AS {c}" for c in DESKEW_RIGHT)},
+       {", ".join(f"ln(f.max_{c} - s.{c} + 1) AS {c}" for c in DESKEW_LEFT)}
+FROM s, f
+"""
+
+
 def _polynomial_sql() -> str:
     scores = ["ext_source_1", "ext_source_2", "ext_source_3"]
     terms = monomials(scores, 2)

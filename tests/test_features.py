@@ -15,6 +15,7 @@ CASES = [
     (features.robust_scale, features.ROBUST_SCALE_SQL, ["sk_id_curr"]),
     (features.standard_scale, features.STANDARD_SCALE_SQL, ["sk_id_curr"]),
     (features.polynomial_features, features.POLYNOMIAL_FEATURES_SQL, ["sk_id_curr", "i"]),
+    (features.deskew_columns, features.DESKEW_COLUMNS_SQL, ["sk_id_curr"]),
 ]
 
 
