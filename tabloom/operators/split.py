@@ -33,6 +33,23 @@ def stratified_folds(df: DataFrame, key: str, label: str, folds: int = 10, seed:
     return ranked.withColumn("fold", (F.col("_r") % F.lit(folds)).cast("int")).drop("_u", "_r")
 
 
+def plain_folds(df: DataFrame, key: str, folds: int = 10) -> DataFrame:
+    """``df`` plus ``fold``: contiguous blocks of the key order, the first ``n % folds`` one row longer.
+
+    Rows are numbered with ``global_rank`` (range-partitioned, no
+    single-partition window) and the fold follows from the number by
+    arithmetic on the row count.
+    """
+    n = df.count()
+    size, extra = divmod(n, folds)
+    cut = extra * (size + 1)
+    r = F.col("_r")
+    after = F.lit(extra) + (r - F.lit(cut)) / F.lit(size) if size else F.lit(None)
+    fold = F.when(r < F.lit(cut), r / F.lit(size + 1)).otherwise(after)
+    ranked = global_rank(df, [F.col(key).asc_nulls_last()], "_r")
+    return ranked.withColumn("fold", F.floor(fold).cast("int")).drop("_r")
+
+
 def greedy_group_folds(df: DataFrame, group: str, folds: int = 10) -> DataFrame:
     """``df`` plus ``fold``: groups, largest first, each go to the fold with the fewest rows so far.
 

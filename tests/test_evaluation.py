@@ -10,6 +10,7 @@ from tests.oracle import check_against_sql
 
 CASES = [
     (e.holdout_split, e.HOLDOUT_SPLIT_SQL, ["sk_id_curr"]),
+    (e.plain_folds, e.PLAIN_FOLDS_SQL, ["sk_id_curr"]),
     (e.roc_auc_brier, e.ROC_AUC_BRIER_SQL, ["grp"]),
     (e.classification_report, e.CLASSIFICATION_REPORT_SQL, ["cls"]),
     (e.threshold_report, e.THRESHOLD_REPORT_SQL, ["sample", "t"]),
@@ -89,3 +90,17 @@ def test_roc_thresholds_on_exact_boundaries(spark):
         neg = [p for p, y in rows if y == 0]
         assert got[k][0] == pytest.approx(sum(p >= t for p in pos) / len(pos))
         assert got[k][1] == pytest.approx(sum(p < t for p in neg) / len(neg))
+
+
+@pytest.mark.parametrize("n", [3, 10, 23])
+def test_plain_folds_sizes(spark, n):
+    from tabloom.operators.split import plain_folds
+    df = spark.range(n).withColumnRenamed("id", "k")
+    got = sorted((r["k"], r["fold"]) for r in plain_folds(df, "k", 10).collect())
+    size, extra = divmod(n, 10)
+    expected, k = [], 0
+    for f in range(10):
+        for _ in range(size + (1 if f < extra else 0)):
+            expected.append((k, f))
+            k += 1
+    assert got == expected
