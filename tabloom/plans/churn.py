@@ -267,6 +267,30 @@ def churn_build_predictors(spark: SparkSession, base: str) -> DataFrame:
                         "date_renewal", "cons_12m", "net_margin", "channel_sales", "origin_up")
 
 
+PCA_COMPONENTS = 6
+
+
+def churn_pca_project(spark: SparkSession, base: str, k: int = PCA_COMPONENTS) -> DataFrame:
+    """Scores of every account on the first ``k`` centred principal axes of the numeric predictors.
+
+    The churn label is left out of the axes and kept beside the scores; the
+    loadings and the explained variance ratios are written beside the job's
+    other outputs.
+    """
+    from tabloom.operators.decompose import complete_rows, fit_projection
+
+    job = _job(spark, base)
+    table, _ = predictor_table(job)
+    columns = [f.name for f in table.schema.fields
+               if f.name not in (KEY, "churn") and f.dataType.typeName() in ("integer", "long", "double", "float")]
+    rows = complete_rows(table, columns)
+    projection = fit_projection(rows, columns, k)
+    job.write_side(spark.createDataFrame(projection.loading_rows(), "column string, axis int, loading double"),
+                   "pca_loadings")
+    job.write_side(spark.createDataFrame(projection.explained_rows(), "axis int, ratio double"), "pca_explained")
+    return projection.scores(rows, [KEY, "churn"])
+
+
 def churn_top_risk_segment(spark: SparkSession, base: str) -> DataFrame:
     t = _job(spark, base).tables
     return top_risk_segment(t.churn_accounts, t.churn_labels)
