@@ -146,3 +146,72 @@ class OneHotIndexed:
         for r in table.orderBy("column", "level").collect():
             levels[r["column"]].append(r["level"])
         return OneHotModel({"levels": levels})
+
+
+# characters that are turned into '-' in indicator names; spaces are removed
+NAME_UNSAFE = "/#*()+="
+
+
+def indicator_name(column: str, level: str) -> str:
+    """``<column>_<level>`` with each of ``/#*()+=`` turned into ``-`` and spaces removed."""
+    name = f"{column}_{level}"
+    for ch in NAME_UNSAFE:
+        name = name.replace(ch, "-")
+    return name.replace(" ", "")
+
+
+class CardinalityModel(Fitted):
+    """State: ``codes = {column: {level: code}}`` for label-coded columns and
+    ``indicators = {column: [[level, name], ...]}`` for one-hot columns (each replaced by its indicators)."""
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        codes, indicators = self.state["codes"], self.state["indicators"]
+        null_level = self.state["null_level"]
+        out = []
+        for c in df.columns:
+            v = F.coalesce(F.col(c).cast("string"), F.lit(null_level))
+            if c in codes:
+                out.append(F.try_element_at(_code_map(codes[c]), v).cast("int").alias(c))
+            elif c in indicators:
+                out += [(v == F.lit(level)).cast("int").alias(name) for level, name in indicators[c]]
+            else:
+                out.append(F.col(c))
+        return df.select(*out)
+
+
+class CardinalityEncoder:
+    """Label codes for text columns with at most ``max_label_levels`` non-null levels, one-hot for the rest.
+
+    Levels are the text values with null as ``null_level``; codes and
+    indicators follow ascending level order. One aggregation finds the
+    levels of every column; the level table is counted before it is collected.
+    """
+
+    def __init__(self, columns: Sequence[str], max_label_levels: int = 2, null_level: str = "nan",
+                 max_levels: int = MAX_INLINE_LEVELS):
+        self.columns = list(columns)
+        self.max_label_levels = max_label_levels
+        self.null_level = null_level
+        self.max_levels = max_levels
+
+    def fit(self, df: DataFrame) -> CardinalityModel:
+        pairs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("raw")) for c in self.columns]
+        table = (df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*").distinct()
+                 .select("column", F.coalesce("raw", F.lit(self.null_level)).alias("level"),
+                         F.col("raw").isNotNull().alias("present")))
+        size = table.count()
+        if size > self.max_levels:
+            raise ValueError(f"{size} levels exceed the inline limit {self.max_levels}")
+        levels: dict[str, list[str]] = {c: [] for c in self.columns}
+        present: dict[str, int] = {c: 0 for c in self.columns}
+        for r in table.orderBy("column", "level").collect():
+            if r["level"] not in levels[r["column"]]:
+                levels[r["column"]].append(r["level"])
+            present[r["column"]] += int(r["present"])
+        codes, indicators = {}, {}
+        for c in self.columns:
+            if present[c] <= self.max_label_levels:
+                codes[c] = {lv: i for i, lv in enumerate(levels[c])}
+            else:
+                indicators[c] = [[lv, indicator_name(c, lv)] for lv in levels[c]]
+        return CardinalityModel({"codes": codes, "indicators": indicators, "null_level": self.null_level})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.aggregate import numeric_columns
-from tabloom.operators.encode import OneHotIndexed, TargetRankEncoder
+from tabloom.operators.encode import CardinalityEncoder, OneHotIndexed, TargetRankEncoder
 from tabloom.operators.impute import column_medians, fit_missing_indicators
 from tabloom.operators.impute import impute_group_median as group_median_fill
 from tabloom.operators.impute import impute_group_mode as group_mode_fill
@@ -97,6 +97,20 @@ DESKEW_RIGHT = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_pric
 DESKEW_LEFT = ["days_birth", "days_registration"]
 
 
+def encode_by_cardinality(spark: SparkSession, base: str) -> DataFrame:
+    """Text columns of the stacked applications: two-level ones label-coded, the others one-hot with named indicators.
+
+    Levels are fitted over training and test rows together, null counting as
+    the level ``nan``; the fitted encoder is saved.
+    """
+    job = _job(spark, base)
+    stacked = _stacked(job)
+    text = [f.name for f in stacked.schema.fields if f.dataType.typeName() == "string"]
+    model = CardinalityEncoder(text).fit(stacked)
+    model.save(job.output("cardinality_encoder"))
+    return model.transform(stacked.select(KEY, *text))
+
+
 def deskew_columns(spark: SparkSession, base: str) -> DataFrame:
     """Log-compress right-skewed amounts from their minimum and left-skewed day counts from their maximum.
 

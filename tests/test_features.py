@@ -24,3 +24,29 @@ CASES = [
 def test_matches_sql(spark, folder, query, sql, key):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     check_against_sql(query(spark, base), base, sql, key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encode_by_cardinality_brute_force(spark, folder):
+    import pandas as pd
+
+    from tabloom.operators.encode import indicator_name
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    stacked = pd.concat([pd.read_parquet(os.path.join(base, "application_train.parquet")),
+                         pd.read_parquet(os.path.join(base, "application_test.parquet"))], ignore_index=True)
+    got = features.encode_by_cardinality(spark, base).toPandas().sort_values("sk_id_curr").reset_index(drop=True)
+    stacked = stacked.sort_values("sk_id_curr").reset_index(drop=True)
+    text = [c for c in stacked.columns if stacked[c].dtype == object]
+    expected_cols = ["sk_id_curr"]
+    for c in text:
+        as_text = stacked[c].where(stacked[c].notna(), "nan").astype(str)
+        levels = sorted(set(as_text))
+        if stacked[c].nunique(dropna=True) <= 2:
+            expected_cols.append(c)
+            assert got[c].tolist() == [levels.index(v) for v in as_text], c
+        else:
+            for lv in levels:
+                name = indicator_name(c, lv)
+                expected_cols.append(name)
+                assert got[name].tolist() == [int(v == lv) for v in as_text], (c, lv)
+    assert list(got.columns) == expected_cols
