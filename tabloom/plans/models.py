@@ -256,16 +256,44 @@ def churn_train_compare_models(spark: SparkSession, base: str) -> DataFrame:
         reports = r if reports is None else reports.unionByName(r)
     report = spark.read.parquet(job.write_side(reports.withColumnRenamed("_k", "model"), "model_report"))
     best = report.orderBy(F.col("auc").desc_nulls_last(), "model").first()["model"]
-    saved = {}
+    saved, residuals = {}, None
     for name, (make, _) in CHURN_REGRESSORS.items():
         path = job.output(f"model_{name}")
-        make().fit(data).write().save(path)
+        model = make().fit(data)
+        model.write().save(path)
         saved[name] = path
-    bundle = [("model", saved[best]), ("model_kind", best), ("features", ",".join(cols)), *paths.items()]
+        # residuals are prediction minus truth on the rows the refit saw
+        r = learn.score(model, data, regression=True).select(
+            ch.KEY, F.lit(name).alias("model"), (F.col("p") - F.col("label")).alias("residual"))
+        residuals = r if residuals is None else residuals.unionByName(r)
+    residuals.write.partitionBy("model").parquet(job.output("residuals"))
+    bundle = [("model", saved[best]), ("model_kind", best), ("features", ",".join(cols)), *paths.items(),
+              *[(f"saved:{name}", path) for name, path in saved.items()]]
     job.stage("scoring_bundle").write(spark.createDataFrame(bundle, "item string, value string"))
     return report.select("model", "auc", "brier", "rmse", "rows")
 
 
+def score_saved_models(bundle: dict[str, str], vectors: DataFrame, path: str) -> list[str]:
+    """Score ``vectors`` with every saved model of the bundle, one partition of ``path`` per model.
+
+    A model that cannot be loaded or applied to these features is skipped;
+    the names of the models written are returned.
+    """
+    written = []
+    for item, model_path in sorted(bundle.items()):
+        if not item.startswith("saved:"):
+            continue
+        name = item.split(":", 1)[1]
+        try:
+            model = CHURN_REGRESSORS[name][1].load(model_path)
+            scored = learn.score(model, vectors, regression=True)
+            scored.select(ch.KEY, F.col("p").alias("score")).write.parquet(f"{path}/model={name}")
+        except Exception:  # a model that fails to predict is skipped, as documented
+            continue
+        written.append(name)
+    return written
+
+
 def churn_score_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Scores the accounts with the saved transforms and model; writes the ranked template."""
     job = Job(spark, base, "churn")
@@ -285,6 +313,7 @@ def churn_score_accounts(spark: SparkSession, base: str) -> DataFrame:
     predictors = job.stage("scoring_predictors").write(predictors)
     vectors = learn.with_features(predictors, bundle["features"].split(","), [ch.KEY])
     scores = learn.score(model, vectors, regression=True).select(ch.KEY, F.col("p").alias("score"))
+    score_saved_models(bundle, vectors, job.output("scores_by_model"))
     ranked = ch.ranked_template(t.churn_accounts, scores)
     write_csv(ranked, job.output("scored_template"))
     return ranked
