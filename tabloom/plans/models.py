@@ -25,6 +25,7 @@ from tabloom.operators import cluster, learn
 from tabloom.operators.evaluate import auc_and_brier, rmse
 from tabloom.operators.fitted import load_fitted
 from tabloom.operators.rowstats import array_stats, consecutive_gaps, row_array
+from tabloom.operators.quantiles import global_rank
 from tabloom.operators.split import greedy_group_folds, holdout_flag, stratified_folds
 from tabloom.plans import churn as ch
 from tabloom.plans import value as val
@@ -273,6 +274,17 @@ def churn_train_compare_models(spark: SparkSession, base: str) -> DataFrame:
     return report.select("model", "auc", "brier", "rmse", "rows")
 
 
+def churn_feature_importance(spark: SparkSession, base: str, model: str = "boosted_trees") -> DataFrame:
+    """Churn predictors ranked by total gain of the saved boosted-tree model, with split counts and gain shares."""
+    job = Job(spark, base, "churn")
+    stage = job.stage("scoring_bundle")
+    if not stage.exists():
+        churn_train_compare_models(spark, base)
+    bundle = {r["item"]: r["value"] for r in stage.read().collect()}
+    table = learn.split_importance(spark, bundle[f"saved:{model}"], bundle["features"].split(","))
+    return global_rank(table, [F.col("total_gain").desc(), F.col("splits").desc(), F.col("feature").asc()])
+
+
 def score_saved_models(bundle: dict[str, str], vectors: DataFrame, path: str) -> list[str]:
     """Score ``vectors`` with every saved model of the bundle, one partition of ``path`` per model.
 

@@ -32,3 +32,24 @@ def test_churn_train_then_score_round_trip(spark):
     assert sorted(r["model"] for r in by_model.select("model").distinct().collect()) == sorted(models.CHURN_REGRESSORS)
     residuals = spark.read.parquet(f"{runs}/*/residuals")
     assert residuals.select("model").distinct().count() == len(models.CHURN_REGRESSORS)
+
+
+def test_split_importance_matches_tree_importances(spark, tmp_path):
+    import numpy as np
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from tabloom.operators.learn import split_importance, with_features
+    rng = np.random.default_rng(2)
+    rows = [(i, float(a), float(b), float(c), float(3 * a + (b > 0.5) + 0.01 * rng.random()))
+            for i, (a, b, c) in enumerate(rng.random((200, 3)))]
+    df = spark.createDataFrame(rows, "k int, a double, b double, c double, y double")
+    vectors = with_features(df, ["a", "b", "c"], ["k", "y"])
+    model = DecisionTreeRegressor(featuresCol="features", labelCol="y", maxDepth=4, seed=1).fit(vectors)
+    path = str(tmp_path / "tree")
+    model.write().save(path)
+    got = {r["feature"]: r for r in split_importance(spark, path, ["a", "b", "c"]).collect()}
+    expected = model.featureImportances.toArray()
+    for i, name in enumerate(["a", "b", "c"]):
+        assert abs(got[name]["gain_share"] - expected[i]) < 1e-9, name
+    internal = model.numNodes - (model.numNodes + 1) // 2
+    assert sum(r["splits"] for r in got.values()) == internal
