@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scalar import clip
 from tabloom.operators import cluster, learn
-from tabloom.operators.evaluate import auc_and_brier, rmse
+from tabloom.operators.evaluate import auc_and_brier, blend_long, rmse
 from tabloom.operators.fitted import load_fitted
 from tabloom.operators.rowstats import array_stats, consecutive_gaps, row_array
 from tabloom.operators.quantiles import global_rank
@@ -82,8 +82,11 @@ def fold_training(job: Job, train: DataFrame, test: DataFrame, columns: list[str
                   write: bool = True) -> DataFrame:
     """Ten stratified fold models per family; returns ``(sk_id_curr, p_default)`` for ``test``.
 
-    Writes per-fold AUC, per-fold importances and one prediction file per
-    family and for the blend (mean of the family predictions).
+    Within a family the fold models' test predictions are averaged with
+    weights equal to each fold's squared validation AUC; the families are
+    then blended with weights equal to their mean fold AUC. The weights are
+    fold-sized tables, joined by broadcast. Writes per-fold AUC, per-fold
+    importances and one prediction file per family and for the blend.
     """
     folds = stratified_folds(train.select(KEY, LABEL), KEY, LABEL).select(KEY, "fold")
     train = train.join(folds, KEY)
@@ -91,18 +94,24 @@ def fold_training(job: Job, train: DataFrame, test: DataFrame, columns: list[str
     for name, params in families.items():
         models = learn.fit_fold_models(_classifier(params), train, "fold", LABEL, FOLDS)
         oof, tst = learn.fold_predictions(models, train, test, KEY, "fold")
-        pred = learn.mean_over_folds(tst, KEY, "p").withColumn("family", F.lit(name))
-        family_predictions.append(pred)
+        scores = job.spark.createDataFrame(
+            [(r["fold"], r["auc"]) for r in learn.fold_scores(oof, train, KEY, LABEL).collect()],
+            "fold int, auc double")
+        weights = scores.select("fold", (F.col("auc") * F.col("auc")).alias("w"))
+        blended = blend_long(tst.join(F.broadcast(weights), "fold"), KEY, "p", "w")
+        pred = blended.select(KEY, F.col("weighted_blend").alias("p"), F.lit(name).alias("family"))
+        family_auc = scores.agg(F.avg("auc")).first()[0]
+        family_predictions.append(pred.withColumn("w", F.lit(family_auc if family_auc is not None else 1.0)))
         if write:
-            scores = learn.fold_scores(oof, train, KEY, LABEL).withColumn("family", F.lit(name))
-            job.write_side(scores.withColumnRenamed("auc", "fold_auc"), f"fold_auc_{name}")
+            job.write_side(scores.withColumnRenamed("auc", "fold_auc").withColumn("family", F.lit(name)),
+                           f"fold_auc_{name}")
             imp = job.spark.createDataFrame(learn.importances(models, columns), "feature string, fold int, importance double")
             job.write_side(imp, f"importance_{name}")
             write_predictions(pred, job.output(f"predictions_{name}"), KEY, "p", "SK_ID_CURR", "TARGET")
     both = family_predictions[0]
     for p in family_predictions[1:]:
         both = both.unionByName(p)
-    blend = both.groupBy(KEY).agg(clip(F.avg("p"), 0.0, 1.0).alias("p_default"))
+    blend = blend_long(both, KEY, "p", "w").select(KEY, clip(F.col("weighted_blend"), 0.0, 1.0).alias("p_default"))
     if write:
         write_predictions(blend, job.output("predictions_blend"), KEY, "p_default", "SK_ID_CURR", "TARGET")
     return blend

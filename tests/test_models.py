@@ -53,3 +53,33 @@ def test_split_importance_matches_tree_importances(spark, tmp_path):
         assert abs(got[name]["gain_share"] - expected[i]) < 1e-9, name
     internal = model.numNodes - (model.numNodes + 1) // 2
     assert sum(r["splits"] for r in got.values()) == internal
+
+
+def test_fold_training_blends_by_fold_and_family_auc(spark):
+    import numpy as np
+
+    from tabloom.operators.learn import with_features
+    rng = np.random.default_rng(4)
+    # made-up applicants: the label depends on the first feature, plus noise
+    rows = []
+    for i in range(400):
+        x = rng.normal(size=3)
+        rows.append((i, int(x[0] + 0.8 * rng.normal() > 0), float(x[0]), float(x[1]), float(x[2])))
+    df = spark.createDataFrame(rows, "sk_id_curr int, target int, a double, b double, c double")
+    vectors = with_features(df, ["a", "b", "c"], ["sk_id_curr", "target"])
+    train, test = vectors.where("sk_id_curr < 300"), vectors.where("sk_id_curr >= 300")
+    families = {"shallow": dict(maxIter=3, maxDepth=2, seed=1), "deeper": dict(maxIter=3, maxDepth=3, seed=2)}
+    job = Job(spark, "/made-up/applicants", "credit_blend_test")
+    blend = {r["sk_id_curr"]: r["p_default"]
+             for r in models.fold_training(job, train, test, ["a", "b", "c"], families).collect()}
+    assert sorted(blend) == list(range(300, 400))
+
+    family_p, family_w = {}, {}
+    for name in families:
+        aucs = spark.read.parquet(job.output(f"fold_auc_{name}")).toPandas()
+        family_w[name] = aucs["fold_auc"].mean()
+        preds = spark.read.option("header", True).csv(job.output(f"predictions_{name}")).toPandas()
+        family_p[name] = dict(zip(preds["SK_ID_CURR"].astype(int), preds["TARGET"].astype(float)))
+    for k, p in blend.items():
+        want = sum(family_w[n] * family_p[n][k] for n in families) / sum(family_w.values())
+        assert abs(p - min(max(want, 0.0), 1.0)) < 1e-9
