@@ -20,12 +20,10 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.operators.quantiles import exact_median
 from tabloom.operators.rowstats import PERCENTILES, array_stats, bin_shares, consecutive_gaps, percentile_name, row_array
 from tabloom.operators.sequence import match_summary, shifted_matches, wide_matches
 from tabloom.operators.split import greedy_group_folds
 from tabloom.plans.common import Job
-from tabloom.sources.stores import write_predictions
 from tabloom.sources.tables import SEQUENCE_COLUMNS, VALUE_COLUMNS
 
 KEY = "id"
@@ -69,11 +67,14 @@ def value_match_features(spark: SparkSession, base: str) -> DataFrame:
     return match_summary(matches(_job(spark, base).tables.value_rows), KEY)
 
 
-def value_unmatched_listed_rows(spark: SparkSession, base: str) -> DataFrame:
-    values = _job(spark, base).tables.value_rows
-    listed = values.where(F.col("target").isNull() & F.col(KEY).endswith("0")).select(KEY)
+def unmatched_rows(values: DataFrame, listed: DataFrame) -> DataFrame:
+    """Ids of ``listed`` whose matched values, over every lag and with null as 0, sum to zero.
+
+    Matches are computed over all of ``values``; the listed ids only select
+    which rows are reported.
+    """
     sums = matches(values).groupBy(KEY).agg(F.sum(F.coalesce("leaked", F.lit(0.0))).alias("_s"))
-    return listed.join(sums, KEY).where(F.col("_s") == 0).select(KEY)
+    return listed.select(KEY).distinct().join(sums, KEY).where(F.col("_s") == 0).select(KEY)
 
 
 def override_predictions(test_ids: DataFrame, match_table: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -85,23 +86,6 @@ def override_predictions(test_ids: DataFrame, match_table: DataFrame, fallback:
                       hit.alias("overridden"))
 
 
-def value_override_predictions(spark: SparkSession, base: str) -> DataFrame:
-    job = _job(spark, base)
-    values = job.tables.value_rows
-    test = values.where(F.col("target").isNull()).select(KEY)
-    median = exact_median(values.where(F.col("target").isNotNull()), "target").select(F.col("value").alias("prediction"))
-    # the training median is the stand-in prediction of every test row
-    fallback = test.withColumn("prediction", F.lit(_scalar(median, "prediction")).cast("double"))
-    out = override_predictions(test, matches(values), fallback)
-    write_predictions(out, job.output("predictions"), KEY, "prediction", "ID", "target")
-    return out
-
-
-def _scalar(df: DataFrame, column: str):
-    row = df.first()
-    return None if row is None else row[column]
-
-
 def positive_logs(columns=VALUE_COLUMNS):
     """The row's ``ln(1 + x)`` values (null as 0) that are above 0, in column order."""
     return F.filter(F.transform(row_array(columns), F.log1p), lambda x: x > 0)
@@ -203,20 +187,6 @@ SELECT id, CAST(count(leaked) AS INTEGER) AS match_count, coalesce(avg(leaked),
        coalesce(min(leaked), 0) AS match_min FROM m GROUP BY id
 """
 
-VALUE_UNMATCHED_LISTED_ROWS_SQL = f"""
-WITH {_MATCHES_CTE}
-SELECT m.id FROM m JOIN value_rows v ON m.id = v.id WHERE v.target IS NULL AND v.id LIKE '%0'
-GROUP BY m.id HAVING sum(coalesce(leaked, 0)) = 0
-"""
-
-VALUE_OVERRIDE_PREDICTIONS_SQL = f"""
-WITH {_MATCHES_CTE}, med AS (SELECT median(target) AS p FROM value_rows WHERE target IS NOT NULL)
-SELECT m.id, CASE WHEN count(leaked) > 0 THEN median(leaked) ELSE any_value(med.p) END AS prediction,
-       count(leaked) > 0 AS overridden
-FROM m JOIN value_rows v ON m.id = v.id, med WHERE v.target IS NULL GROUP BY m.id
-"""
-
-
 def _stats_sql(values_cte: str, with_count: bool, columns: list[str]) -> str:
     qs = ", ".join(str(p) for p in PERCENTILES)
     pcols = ", ".join(f"coalesce(q.qs[{i + 1}], 0) AS {percentile_name(p)}" for i, p in enumerate(PERCENTILES))

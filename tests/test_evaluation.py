@@ -11,15 +11,6 @@ from tests.oracle import check_against_sql
 CASES = [
     (e.holdout_split, e.HOLDOUT_SPLIT_SQL, ["sk_id_curr"]),
     (e.plain_folds, e.PLAIN_FOLDS_SQL, ["sk_id_curr"]),
-    (e.roc_auc_brier, e.ROC_AUC_BRIER_SQL, ["grp"]),
-    (e.classification_report, e.CLASSIFICATION_REPORT_SQL, ["cls"]),
-    (e.threshold_report, e.THRESHOLD_REPORT_SQL, ["sample", "t"]),
-    (e.roc_curve, e.ROC_CURVE_SQL, ["k"]),
-    (e.regression_report, e.REGRESSION_REPORT_SQL, None),
-    (e.fold_rmse, e.FOLD_RMSE_SQL, ["fold"]),
-    (e.calibration_line, e.CALIBRATION_LINE_SQL, None),
-    (e.blend_folds, e.BLEND_FOLDS_SQL, ["sk_id_curr"]),
-    (e.blend_models, e.BLEND_MODELS_SQL, ["sk_id_curr"]),
 ]
 
 
@@ -104,3 +95,34 @@ def test_plain_folds_sizes(spark, n):
             expected.append((k, f))
             k += 1
     assert got == expected
+
+
+def test_auc_brier_by_group_brute_force(spark):
+    # made-up scores with ties across classes, in two groups
+    rows = [(1, 0.9, 1), (2, 0.8, 0), (3, 0.8, 1), (4, 0.3, 0), (5, 0.3, 0), (6, 0.1, 1), (7, 0.5, 0), (8, 0.5, 1)]
+    df = spark.createDataFrame(rows, "k int, p double, y int")
+    got = {r["grp"]: r for r in e.auc_brier_by_group(df, "p", "y", F.col("k") % 2).collect()}
+
+    def auc(sub):
+        pos = [p for _, p, y in sub if y == 1]
+        neg = [p for _, p, y in sub if y == 0]
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+        return wins / (len(pos) * len(neg))
+
+    for grp, sub in [("all", rows), ("0", [r for r in rows if r[0] % 2 == 0]), ("1", [r for r in rows if r[0] % 2 == 1])]:
+        assert abs(got[grp]["auc"] - auc(sub)) < 1e-12
+        assert abs(got[grp]["brier"] - sum((p - y) ** 2 for _, p, y in sub) / len(sub)) < 1e-12
+        assert got[grp]["rows"] == len(sub)
+
+
+def test_blends_brute_force(spark):
+    long = spark.createDataFrame([(1, 0, 0.2, 0.5), (1, 1, 0.4, 1.0), (2, 0, 0.9, 0.5), (2, 1, 0.1, 1.0)],
+                                 "k int, fold int, p double, auc double")
+    got = {r["k"]: r for r in e.blend_fold_predictions(long, "k", "p", "auc").collect()}
+    assert abs(got[1]["mean_blend"] - 0.3) < 1e-12
+    assert abs(got[1]["weighted_blend"] - (0.25 * 0.2 + 1.0 * 0.4) / 1.25) < 1e-12
+    fam = spark.createDataFrame([(1, 0.2, 0.6)], "k int, a double, b double")
+    r = e.blend_families(fam, "k", ["a", "b"], [0.7, 0.8]).first()
+    assert abs(r["auc_blend"] - (0.7 * 0.2 + 0.8 * 0.6) / 1.5) < 1e-12
+    import math
+    assert abs(r["log_blend"] - (math.exp((math.log1p(0.2) + math.log1p(0.6)) / 2) - 1)) < 1e-12

@@ -10,8 +10,6 @@ CASES = [
     (v.value_load_and_stack, v.VALUE_LOAD_AND_STACK_SQL, ["id"]),
     (v.value_shifted_matches, v.VALUE_SHIFTED_MATCHES_SQL, ["id", "lag"]),
     (v.value_match_features, v.VALUE_MATCH_FEATURES_SQL, ["id"]),
-    (v.value_unmatched_listed_rows, v.VALUE_UNMATCHED_LISTED_ROWS_SQL, ["id"]),
-    (v.value_override_predictions, v.VALUE_OVERRIDE_PREDICTIONS_SQL, ["id"]),
     (v.value_row_stats, v.VALUE_ROW_STATS_SQL, ["id"]),
     (v.value_row_gap_stats, v.VALUE_ROW_GAP_STATS_SQL, ["id"]),
     (v.value_row_histogram, v.VALUE_ROW_HISTOGRAM_SQL, ["id", "bin"]),
@@ -68,3 +66,16 @@ def test_embedding_keeps_every_row(spark, sf001):
     n = spark.read.parquet(os.path.join(sf001, "value_rows.parquet")).count()
     assert out.count() == n
     assert {"embed_1", "embed_2"} <= set(out.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unmatched_rows_of_a_list(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    values = spark.read.parquet(os.path.join(base, "value_rows.parquet"))
+    # the list is every test row, given twice to check that repeats are reported once
+    listed = values.where("target IS NULL").select("id")
+    got = sorted(r["id"] for r in v.unmatched_rows(values, listed.unionByName(listed)).collect())
+    sql = (f"WITH {v._MATCHES_CTE} SELECT m.id FROM m JOIN value_rows r ON m.id = r.id WHERE r.target IS NULL "
+           "GROUP BY m.id HAVING sum(coalesce(leaked, 0)) = 0")
+    want = sorted(r[0] for r in duck(base).execute(sql).fetchall())
+    assert got == want
