@@ -144,15 +144,6 @@ class BureauBlock:
         return upsert(self.block, rollup, [KEY], version=name)
 
 
-def bureau_rollup_upsert(spark: SparkSession, base: str) -> DataFrame:
-    job = _job(spark, base)
-    t = job.tables
-    block = BureauBlock(job)
-    even = F.col("sk_id_bureau") % 2 == 0
-    block.deliver("load_1", t.bureau.where(even), t.bureau_balance)
-    return block.deliver("load_2", t.bureau.where(~even))
-
-
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Up to ``n`` rows without replacement: the rows with the ``n`` smallest seeded random numbers.
 

@@ -9,7 +9,6 @@ CASES = [
     (q.child_rows_dedupe_report, q.CHILD_ROWS_DEDUPE_REPORT_SQL, ["table_name"]),
     (q.orphan_rows_quarantine, q.ORPHAN_ROWS_QUARANTINE_SQL, ["check_name"]),
     (q.application_validation, q.APPLICATION_VALIDATION_SQL, ["rule"]),
-    (q.bureau_rollup_upsert, credit.CREDIT_BUREAU_ROLLUP_SQL, ["sk_id_curr", "subset", "feature"]),
 ]
 
 
@@ -20,10 +19,22 @@ def test_matches_sql(spark, folder, query, sql, key):
     check_against_sql(query(spark, base), base, sql, key)
 
 
-def test_upsert_rerun_leaves_table_unchanged(spark, odd):
-    first = q.bureau_rollup_upsert(spark, odd).toPandas()
-    again = q.bureau_rollup_upsert(spark, odd)
-    frames_equal(again, first, ["sk_id_curr", "subset", "feature"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bureau_block_deliveries_add_up_to_the_whole_rollup(spark, folder):
+    from pyspark.sql import functions as F
+
+    from tabloom.plans.common import Job
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    job = Job(spark, base, "bureau_block_test")
+    t = job.tables
+    block = q.BureauBlock(job)
+    # the test cuts the table into two deliveries by the parity of the credit id
+    first = F.col("sk_id_bureau") % 2 == 1
+    block.deliver("part_1", t.bureau.where(first), t.bureau_balance)
+    out = block.deliver("part_2", t.bureau.where(~first))
+    check_against_sql(out, base, credit.CREDIT_BUREAU_ROLLUP_SQL, ["sk_id_curr", "subset", "feature"])
+    again = block.deliver("part_2", t.bureau.where(~first))
+    frames_equal(again, out.toPandas(), ["sk_id_curr", "subset", "feature"])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
