@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

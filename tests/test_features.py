@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tabloom.plans import credit, features
+from tabloom.plans import features
 from tests.oracle import check_against_sql
 
 CASES = [
