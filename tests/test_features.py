@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tabloom.plans import features
-from tests.oracle import check_against_sql
+from tests.oracle import check_against_sql, frames_equal
 
 CASES = [
     (features.impute_group_median, features.IMPUTE_GROUP_MEDIAN_SQL, ["sk_id_curr"]),
@@ -50,3 +50,25 @@ def test_encode_by_cardinality_brute_force(spark, folder):
                 expected_cols.append(name)
                 assert got[name].tolist() == [int(v == lv) for v in as_text], (c, lv)
     assert list(got.columns) == expected_cols
+
+
+def test_fitted_stages_reload_to_the_same_output(spark, sf001, tmp_path):
+    from tabloom.operators.encode import CardinalityEncoder, LabelEncoder
+    from tabloom.operators.fitted import load_fitted
+    from tabloom.operators.scale import Deskewer, MedianFilledRobustScaler, QuantileTransformer
+    train = spark.read.parquet(os.path.join(sf001, "application_train.parquet"))
+    cols = ["amt_credit", "ext_source_1", "days_birth"]
+    text = ["code_gender", "name_contract_type", "occupation_type"]
+    fitted = {
+        "scale": MedianFilledRobustScaler(cols).fit(train),
+        "quantile": QuantileTransformer(cols, 50).fit(train),
+        "deskew": Deskewer(["amt_credit"], ["days_birth"]).fit(train),
+        "labels": LabelEncoder(text).fit(train),
+        "cardinality": CardinalityEncoder(text).fit(train),
+    }
+    rows = train.select("sk_id_curr", *cols, *text)
+    for name, model in fitted.items():
+        path = model.save(str(tmp_path / name))
+        again = load_fitted(spark, path)
+        assert type(again) is type(model)
+        frames_equal(again.transform(rows), model.transform(rows).toPandas(), ["sk_id_curr"])
