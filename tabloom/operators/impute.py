@@ -3,6 +3,9 @@
 Group statistics are joined back as tables (one row per group), never through
 a window over the whole group, and medians are exact (see ``quantiles``).
 A null group key matches no group, so such rows take the global value.
+Because the group table has one row per key, a key holding a large share of
+the rows never multiplies them; with adaptive execution its rows are split
+across tasks (skew join) or the group table is broadcast when it is small.
 """
 
 from __future__ import annotations

@@ -78,6 +78,8 @@ def test_fold_training_blends_by_fold_and_family_auc(spark):
     for name in families:
         aucs = spark.read.parquet(job.output(f"fold_auc_{name}")).toPandas()
         family_w[name] = aucs["fold_auc"].mean()
+        # the planted signal is found: every family beats a constant score (AUC 0.5) on average
+        assert family_w[name] > 0.6, (name, family_w[name])
         preds = spark.read.option("header", True).csv(job.output(f"predictions_{name}")).toPandas()
         family_p[name] = dict(zip(preds["SK_ID_CURR"].astype(int), preds["TARGET"].astype(float)))
     for k, p in blend.items():
