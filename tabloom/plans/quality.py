@@ -145,12 +145,17 @@ class BureauBlock:
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """Up to ``n`` rows without replacement: the rows with the ``n`` smallest seeded random numbers.
+    """Up to ``n`` rows without replacement: the rows with the ``n`` smallest seeded hashes.
 
-    Spark keeps only the ``n`` best rows per partition before merging, so
-    the work is one pass and the memory is bounded by ``n``.
+    Each row's draw is a 64-bit hash of the seed and its values, so the
+    sample is the same whatever the partitioning and after any task retry;
+    ties go by the row's values. Spark keeps only the ``n`` best rows per
+    partition before merging, so the work is one pass and memory is bounded
+    by ``n``.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    cols = df.columns
+    return (df.withColumn("_u", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+            .orderBy("_u", *[F.col(c).asc_nulls_first() for c in cols]).limit(n).drop("_u"))
 
 
 def sample_installments(spark: SparkSession, base: str) -> DataFrame:

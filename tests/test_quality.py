@@ -57,3 +57,11 @@ def test_sample_rows_returns_all_when_fewer(spark):
     # made-up rows, with one row repeated
     df = spark.createDataFrame([(1, 1, 2.0), (1, 1, 2.0), (2, 1, None)], "sk_id_prev bigint, sk_id_curr bigint, amt_payment double")
     assert q.sample_rows(df, 1000).count() == 3
+
+
+def test_sample_rows_do_not_depend_on_partitioning(spark, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "installments.parquet")).select("sk_id_prev", "sk_id_curr",
+                                                                                 "amt_payment")
+    a = q.sample_rows(rows, 50).toPandas().fillna(-1).values.tolist()
+    b = q.sample_rows(rows.repartition(7, "sk_id_curr"), 50).toPandas().fillna(-1).values.tolist()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
