@@ -278,11 +278,22 @@ def churn_train_compare_models(spark: SparkSession, base: str) -> DataFrame:
         residuals = r if residuals is None else residuals.unionByName(r)
     residuals.write.partitionBy("model").parquet(job.output("residuals"))
     bundle = [("model", saved[best]), ("model_kind", best), ("features", ",".join(cols)), *paths.items(),
-              *[(f"saved:{name}", path) for name, path in saved.items()]]
+              *[(f"saved:{name}", path) for name, path in saved.items()], ("residuals", job.output("residuals"))]
     job.stage("scoring_bundle").write(spark.createDataFrame(bundle, "item string, value string"))
     return report.select("model", "auc", "brier", "rmse", "rows")
 
 
+def churn_train_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction minus truth of every compared churn model on the rows its final refit saw."""
+    job = Job(spark, base, "churn")
+    stage = job.stage("scoring_bundle")
+    bundle = {r["item"]: r["value"] for r in stage.read().collect()} if stage.exists() else {}
+    if "residuals" not in bundle:
+        churn_train_compare_models(spark, base)
+        bundle = {r["item"]: r["value"] for r in stage.read().collect()}
+    return spark.read.parquet(bundle["residuals"]).select(ch.KEY, "model", "residual")
+
+
 def churn_feature_importance(spark: SparkSession, base: str, model: str = "boosted_trees") -> DataFrame:
     """Churn predictors ranked by total gain of the saved boosted-tree model, with split counts and gain shares."""
     job = Job(spark, base, "churn")

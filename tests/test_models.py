@@ -30,8 +30,11 @@ def test_churn_train_then_score_round_trip(spark):
     runs = f"{job.folder.rsplit('/v', 1)[0]}/runs"
     by_model = spark.read.parquet(f"{runs}/*/scores_by_model")
     assert sorted(r["model"] for r in by_model.select("model").distinct().collect()) == sorted(models.CHURN_REGRESSORS)
-    residuals = spark.read.parquet(f"{runs}/*/residuals")
-    assert residuals.select("model").distinct().count() == len(models.CHURN_REGRESSORS)
+    residuals = models.churn_train_residuals(spark, base).toPandas()
+    assert sorted(residuals["model"].unique()) == sorted(models.CHURN_REGRESSORS)
+    per_model = residuals.groupby("model")["id"].agg(["count", "nunique"])
+    assert (per_model["count"] == per_model["nunique"]).all()
+    assert per_model["count"].nunique() == 1
 
 
 def test_split_importance_matches_tree_importances(spark, tmp_path):
