@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from tabloom.llm.words import find_words, rolling_hash, slices
 
 #: Bytes of text in a block, and of text whose window hashes meet in a bucket.
-BLOCK_BYTES = 16 << 20
-BUCKET_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+BUCKET_BYTES = 12 << 20
 
 BLOCK, BUCKET, HASHES = "_block", "_bucket", "_hashes"
 
@@ -44,6 +44,11 @@ def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
     return hashes[keep]
 
 
+def _known(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Those of ``hashes`` that the sorted array ``known`` holds."""
+    return hashes[np.searchsorted(known, hashes, side="right") > np.searchsorted(known, hashes)]
+
+
 def remove_repeated_passages(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", window: int = 35,
                              block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``removed`` and ``kept_text`` to every row of ``df``.
@@ -78,7 +83,7 @@ def remove_repeated_passages(df: DataFrame, text_col: str = "text", id_col: str
         sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(HASHES)]
         every = np.sort(np.concatenate(sent))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        back = [np.intersect1d(x, repeated).tobytes() for x in sent]
+        back = [_known(np.unique(x), repeated).tobytes() for x in sent]
         keep = [i for i, x in enumerate(back) if x]
         return pa.table({BLOCK: table.column(BLOCK).take(keep).cast(pa.int32()),
                          HASHES: pa.array([back[i] for i in keep], pa.binary())})

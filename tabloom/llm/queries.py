@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import decontaminate, passages, quality, simhash, urls
+from tabloom.llm import bpe, decontaminate, language_id, passages, quality, simhash, toxicity, urls
 
 #: Decided sites: all of .net is blocked but for English pages of example.net, German pages of example.com are blocked,
 #: French pages of .org are allowed.
@@ -44,3 +44,34 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontaminate.find_benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def _held_out(parts: int) -> Column:
+    """Whether a document is kept out of training: the CRC of its id decides."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", _held_out(5))
+    model = language_id.train_languages(docs.where(~F.col("held_out")))
+    return language_id.identify_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and back again, with digests of both."""
+    path = bpe.default_vocabulary()
+    ids = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
+    return bpe.decode(ids, path).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))

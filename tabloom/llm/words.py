@@ -81,12 +81,18 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """All words of a column of texts; ``lower`` turns A-Z into a-z."""
+def find_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, letters: bool = False) -> Words:
+    """All words of a column of texts; ``lower`` turns A-Z into a-z, ``letters`` takes runs of letters only.
+
+    Every character beyond ASCII counts as a letter.
+    """
     data, offsets = utf8(column)
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    if letters:
+        inside = (data >= 128) | ((data | 32) >= 97) & ((data | 32) <= 122)
+    else:
+        inside = (data != 32) & ((data < 9) | (data > 13))
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
