@@ -83,7 +83,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
-def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 2000) -> tuple[np.ndarray, float]:
+def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 500) -> tuple[np.ndarray, float]:
     """Weights of the logistic loss with a ridge penalty and the squared score changes between a text and its swapped copy."""
     def sparse(name: str) -> tuple[np.ndarray, np.ndarray]:
         lists = [r[name] or [] for r in rows]
@@ -92,9 +92,13 @@ def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 20
     y = np.array([r["label"] for r in rows], float)
     (row, at), (gone_row, gone), (new_row, new) = sparse("own"), sparse("gone"), sparse("new")
     share = 1 / max(1, len(y))
-    degree = np.bincount(row, minlength=len(rows)).max() + 1 if len(rows) else 1
     w, b, vw, vb = np.zeros(size), 0.0, np.zeros(size), 0.0
-    rate = 2 / (degree + 8 * fairness)
+    # a bound of the curvature along each weight gives it a step of its own, so rare features are learnt as fast as common ones
+    degree = np.bincount(row, minlength=len(rows)) + 1
+    moved = np.bincount(gone_row, minlength=len(rows)) + np.bincount(new_row, minlength=len(rows))
+    bound = penalty + share * (0.25 * np.bincount(at, degree[row], size) + 2 * fairness * (
+        np.bincount(gone, moved[gone_row], size) + np.bincount(new, moved[new_row], size)))
+    rate, b_rate = 1 / bound, 4 / max(1e-9, share * degree.sum())
     for _ in range(steps):
         ahead, b_ahead = w + 0.9 * vw, b + 0.9 * vb
         z = b_ahead + np.bincount(row, ahead[at], minlength=len(rows))
@@ -103,7 +107,7 @@ def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 20
         pull = 2 * fairness * share * change
         slope = (np.bincount(at, error[row], minlength=size) + np.bincount(new, pull[new_row], minlength=size)
                  - np.bincount(gone, pull[gone_row], minlength=size) + penalty * ahead)
-        vw, vb = 0.9 * vw - rate * slope, 0.9 * vb - rate * error.sum()
+        vw, vb = 0.9 * vw - rate * slope, 0.9 * vb - b_rate * error.sum()
         w, b = w + vw, b + vb
     return w, b
 
