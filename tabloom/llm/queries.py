@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import bpe, decontaminate, language_id, passages, quality, simhash, toxicity, urls
+from tabloom.llm import bpe, decontaminate, html, language_id, language_model, passages, quality, simhash, toxicity, urls
 
 #: Decided sites: all of .net is blocked but for English pages of example.net, German pages of example.com are blocked,
 #: French pages of .org are allowed.
@@ -75,3 +75,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a recurrent model and under word counts, learnt from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(10))
+    return language_model.score_texts(docs, docs.where(~F.col("held_out")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, with its length."""
+    pages = html.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
