@@ -26,8 +26,8 @@ from tabloom.llm.words import slices
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of text whose words are merged together, and words that a worker remembers.
-BATCH_BYTES = 16 << 20
-REMEMBERED = 300_000
+BATCH_BYTES = 8 << 20
+REMEMBERED = 200_000
 
 
 def _byte_letters() -> dict[str, int]:

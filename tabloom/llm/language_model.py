@@ -10,7 +10,7 @@ truncated backpropagation, and the models are averaged in a tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +23,11 @@ from tabloom.llm.tables import stored
 from tabloom.llm.words import Words, find_words, mixed, slices
 
 #: Word classes and words in each that the network tells apart; classes of other words, by their ending.
-CLASSES, CLASS_WORDS, ENDINGS = 32, 64, 32
+CLASSES, CLASS_WORDS, ENDINGS = 32, 32, 32
 WORDS = CLASSES * CLASS_WORDS
 #: Words whose counts every task gets at once; the counts of rarer ones are joined.
 FREQUENT = 100_000
-HIDDEN = 32
+HIDDEN = 24
 #: Steps after which backpropagation is cut, texts side by side, rounds of averaging, and one text in so many a round learns from.
 WINDOW, SIDE_BY_SIDE, ROUNDS, SHARE = 16, 128, 2, 16
 #: Stands for the end of a text.
@@ -42,13 +42,24 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), ends, END), np.insert(ending, ends, 0), words.counts + 1
 
 
+def _batch_tokens(batch: pa.RecordBatch, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_tokens`` of a larger batch, hashed slice by slice."""
+    parts = [_tokens(find_words(part.column(text_col), lower=True)) for part in slices(batch, text_col)]
+    tokens, endings, counts = (np.concatenate(x) for x in zip(*parts))
+    return tokens, endings, counts
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choose(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, Callable[[], np.ndarray]]:
+    """Log probability of column ``at`` of each row under a softmax, and a way to get all probabilities. ``x`` is used up."""
+    np.minimum(x, 80, out=x)  # keeps the sum finite
+    chosen = x[np.arange(len(x)), at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    return chosen - np.log(total), lambda: x / total[:, None]
 
 
 class Network:
@@ -83,10 +94,10 @@ class Network:
         """Natural log probability of each symbol after state ``h``; with ``slopes``, adds the loss's and returns those of ``h``."""
         single = symbols < WORDS
         group = np.where(single, symbols // CLASS_WORDS, symbols - WORDS + CLASSES)
-        log_class, rows = _log_softmax(h @ self.to_class + self.class_bias), np.arange(len(h))
-        out, back = log_class[rows, group], None
+        rows, back = np.arange(len(h)), None
+        out, chance = _choose(h @ self.to_class + self.class_bias, group)
         if slopes is not None:
-            error = np.exp(log_class)
+            error = chance()
             error[rows, group] -= 1
             slopes[3] += h.T @ error
             slopes[4] += error.sum(axis=0)
@@ -96,10 +107,11 @@ class Network:
         edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges)):
             at = order[edges[c]:edges[c + 1]]
-            log_word, word = _log_softmax(h[at] @ self.to_word[c] + self.word_bias[c]), symbols[at] % CLASS_WORDS
-            out[at] += log_word[np.arange(len(at)), word]
+            word = symbols[at] % CLASS_WORDS
+            log_word, chance = _choose(h[at] @ self.to_word[c] + self.word_bias[c], word)
+            out[at] += log_word
             if slopes is not None:
-                error = np.exp(log_word)
+                error = chance()
                 error[np.arange(len(at)), word] -= 1
                 slopes[5][c] += h[at].T @ error
                 slopes[6][c] += error.sum(axis=0)
@@ -179,7 +191,7 @@ def count_words(df: DataFrame, text_col: str = "text") -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_col, 16 << 20):
-                tokens, endings, _ = _tokens(find_words(part.column(text_col), lower=True))
+                tokens, endings, _ = _batch_tokens(part, text_col)
                 values, first, n = np.unique(tokens, return_index=True, return_counts=True)
                 yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(endings[first]), pa.array(n)], ["token", "ending", "n"])
 
@@ -240,7 +252,7 @@ def score_texts(df: DataFrame, training: DataFrame, text_col: str = "text") -> D
         network, known = Network().unpack(shared.value[0]), shared.value[1]
         for batch in batches:
             for part in slices(batch, text_col, 8 << 20):
-                tokens, endings, per_text = _tokens(find_words(part.column(text_col), lower=True))
+                tokens, endings, per_text = _batch_tokens(part, text_col)
                 symbols, count = known.look_up(tokens, endings)
                 text = np.repeat(np.arange(len(per_text)), per_text)
                 weight = np.where(count > 0, np.log10(count + 0.1), 0.0)
