@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from tabloom.llm.words import find_words, rolling_hash, slices
 
 #: Bytes of text in a block, and of text whose window hashes meet in a bucket.
-BLOCK_BYTES = 12 << 20
-BUCKET_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
 
 BLOCK, BUCKET, HASHES = "_block", "_bucket", "_hashes"
 

@@ -126,7 +126,7 @@ def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxi
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 1 << 19):
                 text, found = features(part.column("text"))
                 order = np.lexsort((found, text))
                 text, found = text[order], found[order]

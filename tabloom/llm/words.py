@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at a time; a longer single text is still taken whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
 
@@ -29,16 +28,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
 LETTER = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@cache
-def _powers(base: int, bits: int) -> np.ndarray:
-    out = np.full(1 << bits, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd base modulo 2**64."""
-    return _powers(base, max(16, int(n).bit_length()))[:n]
+    """The first ``n`` powers of an odd base modulo 2**64; the longest row asked for is kept."""
+    if len(_POWERS.get(base, ())) < n:
+        row = np.full(1 << max(16, int(n).bit_length()), base, dtype=np.uint64)
+        row[0] = 1
+        _POWERS[base] = np.cumprod(row, out=row)
+    return _POWERS[base][:n]
 
 
 def rolling_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _STEP) -> np.ndarray:
