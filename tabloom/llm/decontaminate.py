@@ -79,8 +79,9 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str =
     hits = found.join(broadcast_if_small(items), "template").where(
         F.forall(F.arrays_zip("words", "item_words", "slots"), lambda x: x.slots | (x.words == x.item_words))
         & (_pattern(F.col("words")) == _pattern(F.col("item_words"))))
-    pairs = hits.groupBy(id_col, "item").agg(F.count_distinct("template", "item_words").alias("n_windows"),
-                                             F.max(F.col("words") == F.col("item_words")).alias("same_words"))
+    own = F.struct("template", "item_words")
+    same = F.count_distinct(F.when(F.col("words") == F.col("item_words"), own))
+    pairs = hits.groupBy(id_col, "item").agg(F.count_distinct(own).alias("n_windows"), (same == F.count_distinct(own)).alias("same_words"))
     return (pairs.join(broadcast_if_small(stored(sizes)), "item")
             .withColumn("share", F.col("n_windows") / F.col("usable")).where(F.col("share") >= min_share)
             .select(id_col, F.col("item").alias(item_id_col), "n_windows", "share", "same_words"))
