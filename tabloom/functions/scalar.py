@@ -25,22 +25,21 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def parse_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+def parse_date(c: str | Column) -> Column:
     """Text date to midnight ``timestamp_ntz``; empty, blank or invalid text gives null.
 
-    ``try_to_timestamp`` is strict about the pattern, so '2016-02-30' or
-    '2016-1-5' do not parse.
+    The text is read without any time zone, also where the session's zone has
+    no midnight on that day. '2016-02-30' and '2016-1-5' do not parse.
     """
     x = col(c)
-    parsed = F.try_to_timestamp(x, F.lit(fmt))
-    return F.when(x.rlike(r"^\d{4}-\d{2}-\d{2}$"), parsed.cast("timestamp_ntz"))
+    return F.when(x.rlike(r"^\d{4}-\d{2}-\d{2}$"), x.try_cast("timestamp_ntz"))
 
 
-def unparsable_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+def unparsable_date(c: str | Column) -> Column:
     """1 when the text is non-blank but does not parse as a date, else 0."""
     x = col(c)
     present = x.isNotNull() & (F.trim(x) != "")
-    return (present & parse_date(x, fmt).isNull()).cast("int")
+    return (present & parse_date(x).isNull()).cast("int")
 
 
 def flag_true(c: str | Column, true_text: str = "t") -> Column:

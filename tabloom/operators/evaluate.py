@@ -39,7 +39,7 @@ def exact_auc(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -
     out = pos.groupBy(*ks).agg(F.sum(wins).alias("_w"), F.first("_pos_total").alias("_p"),
                                F.first("_neg_total").alias("_n"))
     out = out.select(*ks, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
-                                 F.col("_w") / (F.col("_p") * F.col("_n"))).alias("auc"))
+                                 F.col("_w") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
     return out if keys else out.drop("_all")
 
 

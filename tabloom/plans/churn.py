@@ -127,7 +127,7 @@ def fit_clean_rules(sample: DataFrame) -> CleanRules:
 
 
 class DateRecency(Fitted):
-    """Periods between dates, then each date as ``ln(max_d - d + 1)`` with the fitted maxima."""
+    """Periods between dates, then each date as ``ln(max_d - d + 1)`` with the fitted maxima; a later date counts as the maximum."""
 
     def transform(self, df: DataFrame) -> DataFrame:
         maxima = self.state["maxima"]
@@ -136,7 +136,7 @@ class DateRecency(Fitted):
         for c in df.columns:
             if c in maxima:
                 d = days_since(c)
-                out.append(F.log(F.lit(maxima[c]) - d + F.lit(1.0)).alias(c))
+                out.append(F.log1p(F.greatest(F.lit(maxima[c]) - d, F.when(d.isNotNull(), 0.0))).alias(c))
             elif c in LOG_COLUMNS:
                 out.append(clipped_log(c).alias(c))
             else:

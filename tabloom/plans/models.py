@@ -197,7 +197,7 @@ def importance_across_folds(spark: SparkSession, base: str) -> DataFrame:
     train = train.join(stratified_folds(train.select(KEY, LABEL), KEY, LABEL).select(KEY, "fold"), KEY)
     models = learn.fit_fold_models(_classifier(dict(maxIter=10, maxDepth=4, seed=42)), train, "fold", LABEL, FOLDS)
     long = spark.createDataFrame(learn.importances(models, cols), "feature string, fold int, importance double")
-    long = long.withColumn("log_importance", F.when(F.col("importance") > 0, F.log("importance")))
+    long = long.withColumn("log_importance", F.log1p("importance"))
     means = long.groupBy("feature").agg(F.avg("log_importance").alias("mean_log_importance"))
     return long.join(means, "feature").select("feature", "fold", "log_importance", "mean_log_importance")
 

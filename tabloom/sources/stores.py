@@ -11,7 +11,6 @@ micro-batch) idempotent.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -44,19 +43,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file; False when it already exists."""
+    """Create a small file that is never seen half-written; False when it already exists."""
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         return False
-    try:
-        out = fs.create(jpath, False)
-    except Exception:
-        return False
+    folder, _, name = path.rpartition("/")
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_drafts/{name}-{uuid.uuid4().hex[:8]}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
-    return True
+    return bool(fs.rename(draft, jpath))
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -81,7 +79,9 @@ class Stage:
         return f"{self.folder}/_commits"
 
     def versions(self) -> list[str]:
-        return list_names(self.spark, self._commits)
+        """Names of the commit markers, oldest first: a running number, then the version's own name."""
+        names = [n for n in list_names(self.spark, self._commits) if n[0] != "_"]
+        return sorted(names, key=lambda n: int(n.split("-", 1)[0]))
 
     def latest_path(self) -> str | None:
         versions = self.versions()
@@ -104,10 +104,13 @@ class Stage:
         With an explicit ``version`` that is already committed, nothing is
         written and the committed table is returned.
         """
-        name = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        marker = f"{self._commits}/{name}"
-        if version is not None and exists(self.spark, marker):
-            return self.spark.read.parquet(read_marker(self.spark, marker))
+        name = version or uuid.uuid4().hex[:12]
+        committed = self.versions()
+        for marker in committed:
+            if version is not None and marker.split("-", 1)[1] == version:
+                return self._table(read_marker(self.spark, f"{self._commits}/{marker}"), df)
+        number = int(committed[-1].split("-", 1)[0]) + 1 if committed else 1
+        marker = f"{self._commits}/{number:09d}-{name}"
         data_path = f"{self.folder}/data/{name}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -115,7 +118,11 @@ class Stage:
         writer.parquet(data_path)
         if not create_marker(self.spark, marker, data_path):
             data_path = read_marker(self.spark, marker)
-        return self.spark.read.parquet(data_path)
+        return self._table(data_path, df)
+
+    def _table(self, path: str, like: DataFrame) -> DataFrame:
+        """The stored table; a partitioned one without rows has no file that tells its schema."""
+        return self.spark.read.schema(like.schema).parquet(path)
 
 
 def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame], force: bool = False) -> DataFrame:

@@ -44,3 +44,14 @@ def test_date_parsing_is_strict(spark):
     df = spark.createDataFrame(rows, "d string").select(parse_date("d").alias("p"), unparsable_date("d").alias("bad"))
     got = [(r["p"] is not None, r["bad"]) for r in df.collect()]
     assert got == [(True, 0), (False, 1), (False, 0), (False, 0), (False, 0), (False, 1), (False, 1)]
+
+
+def test_dates_are_read_without_a_time_zone(spark):
+    from tabloom.functions.scalar import parse_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # no midnight on this day
+    try:
+        got = spark.createDataFrame([("2015-10-18",)], "d string").select(parse_date("d").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == "2015-10-18 00:00:00"

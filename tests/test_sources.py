@@ -21,3 +21,18 @@ def test_csv_inferred_types(spark, tmp_path):
     assert dict(back.dtypes) == {"k": "int", "x": "double", "s": "string"}
     assert sorted(back.collect(), key=lambda r: r["k"]) == sorted(df.collect(), key=lambda r: r["k"])
     assert os.path.isdir(path)
+
+
+def test_versions_are_ordered_by_commit_not_by_name(spark, tmp_path):
+    from tabloom.sources.stores import Stage, upsert
+    stage = Stage(spark, str(tmp_path / "stage"))
+    for i in range(8, 12):
+        upsert(stage, spark.createDataFrame([(i, f"load_{i}")], "k int, v string"), ["k"], version=f"load_{i}")
+    upsert(stage, spark.createDataFrame([(9, "again")], "k int, v string"), ["k"], version="load_9")
+    assert sorted(r.k for r in stage.read().collect()) == [8, 9, 10, 11] and len(stage.versions()) == 4
+
+
+def test_an_empty_partitioned_stage_keeps_its_schema(spark, tmp_path):
+    from tabloom.sources.stores import Stage
+    stored = Stage(spark, str(tmp_path / "empty")).write(spark.createDataFrame([], "k int, part string"), partition_by=["part"])
+    assert stored.count() == 0 and stored.columns == ["k", "part"]

@@ -79,3 +79,13 @@ def test_unmatched_rows_of_a_list(spark, folder):
            "GROUP BY m.id HAVING sum(coalesce(leaked, 0)) = 0")
     want = sorted(r[0] for r in duck(base).execute(sql).fetchall())
     assert got == want
+
+
+def test_row_statistics_of_rows_with_few_values(spark):
+    from pyspark.sql import functions as F
+    from tabloom.operators.rowstats import array_stats, consecutive_gaps
+    df = spark.createDataFrame([(0, []), (1, [2.0]), (2, [2.0, 5.0])], "k int, v array<double>")
+    stats = {r.k: r for r in array_stats(df, F.col("v"), ["k"]).collect()}
+    assert set(stats[0][1:]) == {0.0} and stats[1]["mean"] == 2.0 and stats[1]["sd"] == 0.0
+    gaps = {r.k: r for r in array_stats(df, consecutive_gaps(F.col("v")), ["k"]).collect()}
+    assert set(gaps[1][1:]) == {0.0} and gaps[2]["mean"] == 3.0
