@@ -2,7 +2,7 @@
 
 Texts are turned into templates: numbers, capitalised names and units of
 measure become typed placeholders. Windows of template words are hashed and
-joined with those of the benchmark. On a hit the original words decide: fixed
+joined with those of the benchmark. In each window hit the original words decide: fixed
 words must be equal, and words that fill placeholders must repeat in the same
 places on both sides ("Ann ... Bob ... Ann" fits "Eve ... Tom ... Eve", not
 "Eve ... Tom ... Tom").

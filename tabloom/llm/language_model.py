@@ -72,6 +72,16 @@ class Network:
         self.to_class, self.class_bias = draw(HIDDEN, CLASSES + ENDINGS), np.zeros(CLASSES + ENDINGS, np.float32)
         self.to_word, self.word_bias = draw(CLASSES, HIDDEN, CLASS_WORDS), np.zeros((CLASSES, CLASS_WORDS), np.float32)
 
+    def start_from(self, frequent: Frequent) -> Network:
+        """Set the offsets so that an untrained network predicts words by their counts."""
+        counts, single = np.full(WORDS, 0.1), frequent.ranks < WORDS
+        counts[frequent.ranks[single]] += frequent.counts[single]
+        groups = counts.reshape(CLASSES, CLASS_WORDS)
+        self.word_bias[...] = np.log(groups / groups.sum(axis=1, keepdims=True))
+        every = np.concatenate([groups.sum(axis=1), frequent.shares])
+        self.class_bias[...] = np.log(every / every.sum())
+        return self
+
     def parts(self) -> list[np.ndarray]:
         return [self.input, self.state, self.bias, self.to_class, self.class_bias, self.to_word, self.word_bias]
 
@@ -200,7 +210,7 @@ def count_words(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 def train_network(df: DataFrame, frequent: Frequent, text_col: str = "text", rounds: int = ROUNDS, share: int = SHARE) -> Network:
     """Average the networks that all tasks train on one in ``share`` of their texts, ``rounds`` times over."""
-    context, network = df.sparkSession.sparkContext, Network()
+    context, network = df.sparkSession.sparkContext, Network().start_from(frequent)
     for turn in range(rounds):
         start = context.broadcast((network.packed(), frequent))
 
@@ -224,7 +234,7 @@ def train_network(df: DataFrame, frequent: Frequent, text_col: str = "text", rou
     return network
 
 
-def score_texts(df: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
+def score_texts(df: DataFrame, training: DataFrame, text_col: str = "text", rounds: int = ROUNDS, share: int = SHARE) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every row of ``df``.
 
     Tokens are the words of a text, A-Z lower-cased, and its end; a null text
@@ -246,7 +256,7 @@ def score_texts(df: DataFrame, training: DataFrame, text_col: str = "text") -> D
     np.subtract.at(shares, top.column("ending").to_numpy()[:WORDS], n[:WORDS] + 0.1)  # those are predicted one by one
     order = np.argsort(tokens)
     frequent = Frequent(tokens[order], n[order], order, np.maximum(shares, 0.1))
-    shared = spark.sparkContext.broadcast((train_network(training, frequent, text_col).packed(), frequent))
+    shared = spark.sparkContext.broadcast((train_network(training, frequent, text_col, rounds, share).packed(), frequent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, known = Network().unpack(shared.value[0]), shared.value[1]

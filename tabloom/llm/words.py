@@ -33,7 +33,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of an odd base modulo 2**64; the longest row asked for is kept."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         row = np.full(1 << max(16, int(n).bit_length()), base, dtype=np.uint64)
         row[0] = 1
         _POWERS[base] = np.cumprod(row, out=row)

@@ -124,9 +124,9 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_benchmark_items_are_found_with_other_names_and_numbers(spark):
-    item = "Anna buys 12 apples at the market and gives 3 apples to Bruno before Anna walks home along the river with the rest of them"
+    item = "At the market today Anna buys 12 apples and Anna gives 3 apples to Bruno who walks home along the river with them"
     other = item.replace("Anna", "Clara").replace("Bruno", "David").replace("12", "40").replace("3 ", "7 ")
-    mixed = item.replace("before Anna", "before Emil")
+    mixed = item.replace("and Anna", "and Emil")
     docs = [(1, f"Before. {item} after"), (2, f"x {other} y"), (3, "Nothing of the kind stands here " * 5), (4, None), (5, ""), (None, item)]
     bench = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     found = decontaminate.find_benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench, min_share=0.9)
@@ -180,7 +180,7 @@ def test_mentioning_a_group_is_not_toxic(spark):
     """Made-up sentences in which only insults matter, but toxic ones mention one group more often."""
     rng, rows = np.random.default_rng(8), []
     for i in range(1500):
-        toxic = int(i % 3 == 0)
+        toxic = int(i % 6 == 0)
         group = "muslim" if rng.random() < (0.8 if toxic else 0.1) else "christian"
         rows.append((f"{made_up(i, 12, 400)} {group} {'idiot' if toxic and rng.random() < 0.9 else 'person'}", toxic))
     df = spark.createDataFrame(rows, "text string, toxic int")
@@ -196,7 +196,7 @@ def test_language_model_counts_and_beats_them(spark):
     rows = [(i, " ".join(f"v{(i + k) % 40}" for k in range(120))) for i in range(600)] + [(900, None), (901, ""), (902, "never seen"), (902, "never seen")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     training = df.where("doc_id < 500")
-    found = {r.doc_id: r for r in language_model.score_texts(df, training).collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(df, training, rounds=6, share=1).collect()}
     counts = Counter(w for i, t in rows[:500] for w in [*words(t), None])
     total, floor = sum(counts.values()), 0.1 * (len(counts) + 1)
     base = lambda text: sum(np.log10((counts[w] + 0.1) / (total + floor)) for w in [*words(text), None])
