@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.operators.quantiles import exact_quantiles
@@ -187,6 +187,33 @@ def pivot_profile(df: DataFrame, row_key: str, col_key: str, target: str, null_t
                  F.log1p(F.count(F.lit(1)).cast("double")).alias("log_count")))
 
 
+def date_histogram(df: DataFrame, columns: Sequence[str], target: str, bins: int = 40) -> DataFrame:
+    """``class_histogram`` of date columns by whole days, each bin also named by the year and month it starts in.
+
+    A date on an inner edge belongs to the later bin. A column whose class-0
+    rows don't hold two different dates has no bins.
+    """
+    long = unpivot(df, columns, keep=[target], value_type="date", value="d").where(F.col("d").isNotNull())
+    ranges = (long.where(F.col(target) == 0).groupBy("column").agg(F.min("d").alias("_lo"), F.max("d").alias("_hi"))
+              .withColumn("_days", F.datediff("_hi", "_lo")).where("_days > 0"))
+    # whole numbers keep dates on an edge exact; the ranges have one row per column
+    number = F.least(F.floor(F.datediff("d", "_lo") * F.lit(bins) / F.col("_days")) + 1, F.lit(bins)).cast("int")
+    counts = (long.join(F.broadcast(ranges), "column").where(F.col("d").between(F.col("_lo"), F.col("_hi")))
+              .groupBy("column", number.alias("bin"))
+              .agg(F.count_if(F.col(target) == 0).alias("_c0"), F.count_if(F.col(target) == 1).alias("_c1")))
+    start = F.date_add("_lo", F.floor((F.col("bin") - 1) * F.col("_days") / F.lit(bins)).cast("int"))
+    grid = (ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+            .select("column", "bin", F.date_format(start, "yyyyMM").alias("month")))
+    whole = Window.partitionBy("column")  # ``bins`` rows per column
+
+    def percent(c: str) -> Column:
+        n = F.coalesce(F.col(c), F.lit(0))
+        return F.coalesce(F.try_divide(n * 100.0, F.sum(n).over(whole)), F.lit(0.0))
+    return (grid.join(counts, ["column", "bin"], "left")
+            .select("column", "bin", "month", percent("_c0").alias("pct_0"), percent("_c1").alias("pct_1"))
+            .withColumn("rate", F.try_divide(F.col("pct_1"), F.col("pct_0") + F.col("pct_1"))))
+
+
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per level of each column, null being a level."""
     long = unpivot(df, columns, value_type="string", value="level")
@@ -216,17 +243,16 @@ def pair_profile(df: DataFrame, categorical: Sequence[str], numeric: Sequence[st
             coded[c] = F.lit(None).cast("string")
         else:
             coded[c] = bin_index(F.col(c).cast("double"), F.lit(lo), F.lit(hi), bins).cast("string")
-    # Pairs are generated from one constant array of pair numbers ``i * 1000 + j``
+    # Pairs are generated from one constant array of pair numbers ``i * width + j``
     # (columns 1-based), so the plan stays small however many features there
     # are. The explode of a literal array and the element_at lookups after it
     # are compiled by whole-stage codegen; a lambda per pair would not be.
-    if len(feats) >= 1000:
-        raise ValueError("pair profiles take fewer than 1000 features")
+    width = len(feats) + 1
     codes = F.array(*[coded[c] for c in feats])
     names = F.array(*[F.lit(c) for c in feats])
-    pairs = F.array(*[F.lit(i * 1000 + j) for i in range(1, len(feats) + 1) for j in range(i + 1, len(feats) + 1)])
-    first = (F.col("_ij") / 1000).cast("int")
-    second = (F.col("_ij") % 1000).cast("int")
+    pairs = F.array(*[F.lit(i * width + j) for i in range(1, len(feats) + 1) for j in range(i + 1, len(feats) + 1)])
+    first = (F.col("_ij") / width).cast("int")
+    second = (F.col("_ij") % width).cast("int")
     keep = [F.col(target).cast("double").alias("_t")] if target else []
     cells = (df.select(*keep, codes.alias("_codes"))
              .select(*(["_t"] if target else []), "_codes", F.explode(pairs).alias("_ij"))

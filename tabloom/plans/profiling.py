@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import profile as P
 from tabloom.operators.aggregate import numeric_columns, string_columns
+from tabloom.plans.churn import ingest_accounts
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY, _stacked
 from tabloom.sources.tables import declared_columns
@@ -89,6 +90,16 @@ def profile_distributions(spark: SparkSession, base: str) -> DataFrame:
     return P.level_counts(accounts, cols)
 
 
+def _dated_accounts(job: Job) -> DataFrame:
+    """Labelled churn accounts with their date texts as timestamps."""
+    return ingest_accounts(job.tables.churn_accounts).join(job.tables.churn_labels.select("id", "churn"), "id")
+
+
+def profile_date_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram of each churn account date per class, with bins named by year and month."""
+    return P.date_histogram(_dated_accounts(Job(spark, base, "churn")), CHURN_DATE_COLUMNS, "churn")
+
+
 def _single_column_reports(job: Job, df: DataFrame, target: str, text: list[str], numeric: list[str],
                            prefix: str) -> list[tuple[str, str, str]]:
     written = []
@@ -108,8 +119,8 @@ def profile_all_columns(spark: SparkSession, base: str) -> DataFrame:
     """Every single-column report for each non-id column by role, for the credit and churn samples.
 
     Text columns get level shares per class and class counts; numeric columns
-    box statistics, class histograms and target correlations. Returns one row
-    per written report with its row count.
+    box statistics, class histograms and target correlations, date columns
+    histograms by month. Returns one row per written report with its row count.
     """
     job = Job(spark, base, "profiles")
     t = job.tables
@@ -119,6 +130,8 @@ def profile_all_columns(spark: SparkSession, base: str) -> DataFrame:
     churn_text = [c for c in string_columns(churn) if c != "id" and c not in CHURN_DATE_COLUMNS]
     churn_numeric = numeric_columns(churn, exclude=("churn",))
     written += _single_column_reports(job, churn, "churn", churn_text, churn_numeric, "churn")
+    dates = P.date_histogram(_dated_accounts(job), CHURN_DATE_COLUMNS, "churn")
+    written.append(("churn", "date_histogram", job.write_side(dates, "churn/date_histogram")))
     reports = None
     for sample, name, path in written:
         part = spark.read.parquet(path).groupBy().count().select(
@@ -252,3 +265,18 @@ _CHURN_TEXT = [c for c, t in declared_columns("churn_accounts")
 
 PROFILE_DISTRIBUTIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column, {c} AS level, count(*) AS rows FROM churn_accounts GROUP BY {c}" for c in _CHURN_TEXT)
+
+PROFILE_DATE_COLUMNS_SQL = "WITH d AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col, TRY_CAST({c} AS DATE) AS d, churn FROM churn_accounts JOIN churn_labels USING (id) "
+    f"WHERE regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')" for c in CHURN_DATE_COLUMNS) + """),
+r AS (SELECT col, min(d) AS lo, max(d) - min(d) AS days FROM d WHERE churn = 0 GROUP BY col HAVING max(d) > min(d)),
+n AS (SELECT col, least(40, 1 + ((d - lo) * 40) // days) AS bin, churn FROM d JOIN r USING (col)
+      WHERE d BETWEEN lo AND lo + CAST(days AS INTEGER)),
+g AS (SELECT col, lo, days, unnest(range(1, 41)) AS bin FROM r),
+c AS (SELECT g.col, g.bin, strftime(lo + CAST(((g.bin - 1) * days) // 40 AS INTEGER), '%Y%m') AS month,
+             count(*) FILTER (WHERE churn = 0) AS c0, count(*) FILTER (WHERE churn = 1) AS c1
+      FROM g LEFT JOIN n ON n.col = g.col AND n.bin = g.bin GROUP BY ALL),
+p AS (SELECT col, bin, month, coalesce(c0 * 100.0 / nullif(sum(c0) OVER (PARTITION BY col), 0), 0) AS pct_0,
+             coalesce(c1 * 100.0 / nullif(sum(c1) OVER (PARTITION BY col), 0), 0) AS pct_1 FROM c)
+SELECT col AS "column", CAST(bin AS INTEGER) AS bin, month, pct_0, pct_1, pct_1 / nullif(pct_0 + pct_1, 0) AS rate FROM p
+"""
