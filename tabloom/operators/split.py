@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from tabloom.functions.scalar import seeded_unit
 from tabloom.operators.quantiles import global_rank
 
-MAX_GREEDY_GROUPS = 1_000_000
-# above this many groups the fold table is joined with a shuffle instead of broadcast
-BROADCAST_GROUPS = 100_000
-
 
 def holdout_flag(df: DataFrame, key: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:
     """Adds ``is_test``: md5-based uniform number of ``'<seed>:<key>'`` below ``test_share``."""
@@ -50,35 +46,44 @@ def plain_folds(df: DataFrame, key: str, folds: int = 10) -> DataFrame:
     return ranked.withColumn("fold", F.floor(fold).cast("int")).drop("_r")
 
 
+def deal_equal_groups(load: list[int], size: int, groups: int) -> list[int]:
+    """How many of ``groups`` groups of one size each fold gets when every group goes to the least loaded fold.
+
+    Fold ``f`` can take its groups at loads ``load[f]``, ``load[f] + size``
+    and so on, and the fill takes the ``groups`` lowest of these, ties to the
+    lowest fold. So the counts follow from the level that the loads reach.
+    """
+    def below(level: int) -> list[int]:
+        return [max(0, -((held - level) // size)) for held in load]
+    low, high = min(load), max(load) + size * groups + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if sum(below(middle)) <= groups else (low, middle)
+    counts, upto = below(low), below(low + 1)
+    for f in range(len(load)):
+        if upto[f] > counts[f] and sum(counts) < groups:
+            counts[f] += 1
+    return counts
+
+
 def greedy_group_folds(df: DataFrame, group: str, folds: int = 10) -> DataFrame:
     """``df`` plus ``fold``: groups, largest first, each go to the fold with the fewest rows so far.
 
-    The greedy fill runs over the group-size table (one row per group), whose
-    size is counted before it is collected; the fold of each group is then
-    joined back to the rows (broadcast while the table is small). Groups of equal size are taken in key order.
+    Groups of equal size are dealt together, so the fill needs only how many
+    groups have each size: ``n`` rows have fewer than ``sqrt(2 n)`` different
+    group sizes. Numbering the groups by size then tells each one's fold.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    n_groups = sizes.count()
-    if n_groups > MAX_GREEDY_GROUPS:
-        raise ValueError(f"{n_groups} groups exceed the greedy fold limit of {MAX_GREEDY_GROUPS}")
-    rows = sizes.orderBy(F.col("_n").desc(), F.col(group).asc_nulls_last()).collect()
-    load = [0] * folds
-    assignment = []
-    for r in rows:
-        f = min(range(folds), key=lambda i: (load[i], i))
-        load[f] += r["_n"]
-        assignment.append((r[group], f))
     spark = df.sparkSession
-    gtype = df.schema[group].dataType.simpleString()
-    table = spark.createDataFrame(assignment, f"_g {gtype}, fold int")
-    side = F.broadcast(table) if n_groups <= BROADCAST_GROUPS else table
-    return df.join(side, df[group].eqNullSafe(table["_g"]), "inner").drop("_g")
-
-
-def greedy_fold_sizes(group_sizes: list[int], folds: int = 10) -> list[int]:
-    """Fold sizes of the greedy fill for the given group sizes (largest first)."""
-    load = [0] * folds
-    for n in sorted(group_sizes, reverse=True):
-        f = min(range(folds), key=lambda i: (load[i], i))
-        load[f] += n
-    return load
+    sizes = df.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_rank(sizes, [F.col("_n").desc(), F.col("_g").asc_nulls_last()], "_r")
+    load, dealt, start = [0] * folds, [], 0
+    for row in sorted(ranked.groupBy("_n").count().collect(), key=lambda r: -r["_n"]):
+        counts = deal_equal_groups(load, row["_n"], row["count"])
+        load = [held + row["_n"] * k for held, k in zip(load, counts)]
+        ends = [start + sum(counts[:f + 1]) for f in range(folds)]
+        dealt.append((row["_n"], ends))
+        start = ends[-1]
+    ends = spark.createDataFrame(dealt, "_n long, _ends array<long>")
+    fold = F.size(F.filter("_ends", lambda end: end <= F.col("_r"))).alias("fold")
+    table = ranked.join(ends, "_n").select("_g", fold)
+    return df.join(table, df[group].eqNullSafe(table["_g"]), "inner").drop("_g")

@@ -58,3 +58,11 @@ def frames_equal(spark_df, expected: pd.DataFrame, key: list[str] | None = None,
 def check_against_sql(spark_df, base: str, sql: str, key: list[str] | None = None, rel: float = 1e-7) -> None:
     expected = duck(base).execute(sql).df()
     frames_equal(spark_df, expected, key, rel)
+
+
+def greedy_fold_sizes(group_sizes: list[int], folds: int = 10) -> list[int]:
+    """Fold sizes when groups, largest first, each go to the fold with the fewest rows."""
+    load = [0] * folds
+    for n in sorted(group_sizes, reverse=True):
+        load[load.index(min(load))] += n
+    return load

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.operators import evaluate as ev
-from tabloom.operators.split import greedy_fold_sizes, greedy_group_folds
+from tabloom.operators.split import deal_equal_groups, greedy_group_folds
+from tests.oracle import greedy_fold_sizes
 from tabloom.plans import evaluation as e
 from tests.oracle import check_against_sql
 
@@ -70,6 +71,18 @@ def test_group_folds_follow_greedy_sizes(spark):
     assert len(out) == len(groups)
 
 
+@pytest.mark.parametrize("load", [[0] * 10, [1000, 3, 3, 0, 7], [5, 5], [0]])
+def test_equal_groups_are_dealt_as_one_by_one(load):
+    for size in (1, 3, 7):
+        for groups in (1, 2, 9, 500):
+            one_by_one, counts = list(load), [0] * len(load)
+            for _ in range(groups):
+                f = one_by_one.index(min(one_by_one))
+                one_by_one[f] += size
+                counts[f] += 1
+            assert deal_equal_groups(load, size, groups) == counts, (size, groups)
+
+
 def test_roc_thresholds_on_exact_boundaries(spark):
     # made-up scores placed exactly on thresholds
     rows = [(0.5, 1), (0.501, 1), (0.7, 0), (1.0, 1), (0.2, 0), (0.75, 0)]

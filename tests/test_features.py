@@ -72,3 +72,28 @@ def test_fitted_stages_reload_to_the_same_output(spark, sf001, tmp_path):
         again = load_fitted(spark, path)
         assert type(again) is type(model)
         frames_equal(again.transform(rows), model.transform(rows).toPandas(), ["sk_id_curr"])
+
+
+def test_encoders_take_any_number_of_levels(spark, tmp_path):
+    # made-up column with 150,000 levels beside one with two
+    from pyspark.sql import functions as F
+
+    from tabloom.operators.encode import CardinalityEncoder, LabelEncoder, OneHotIndexed, TargetRankEncoder
+    from tabloom.operators.fitted import load_fitted
+    n = 150_000
+    rows = spark.range(n).select("id", F.format_string("%06d", "id").alias("many"),
+                                 F.when(F.col("id") % 2 == 0, "a").alias("few"), (-F.col("id")).alias("y"))
+    labels = LabelEncoder(["many", "few"]).fit(rows)
+    labels = load_fitted(spark, labels.save(str(tmp_path / "labels")))
+    coded = labels.transform(rows)
+    assert coded.columns == rows.columns
+    assert coded.where("many = id AND few = id % 2").count() == n
+    back = labels.inverse(coded)
+    assert back.join(rows.withColumnRenamed("few", "was"), ["id", "many"]).where("few <=> was").count() == n
+    ranked = TargetRankEncoder(["many"], "y").fit(rows).transform(rows)
+    assert ranked.where(F.col("many") == n - 1 - F.col("id")).count() == n
+    hot = OneHotIndexed(["many", "few"]).fit(rows)
+    assert hot.transform(rows).where("many_i = id + 1 AND few_1 = 1 - id % 2").count() == n
+    assert hot.long(rows, "id").where("column = 'many' AND flag = 1 AND i = id + 1").count() == n
+    by_size = CardinalityEncoder(["many", "few"]).fit(rows).transform(rows)
+    assert by_size.where("many = id AND few = id % 2").count() == n

@@ -44,7 +44,7 @@ def test_group_folds_keep_groups_whole(spark, sf001):
     feats = v.value_match_features(spark, sf001).toPandas()
     merged = folds.merge(feats, on="id")
     assert (merged.groupby("match_count")["fold"].nunique() == 1).all()
-    from tabloom.operators.split import greedy_fold_sizes
+    from tests.oracle import greedy_fold_sizes
     want = greedy_fold_sizes(merged.groupby("match_count").size().tolist())
     got = [int((merged["fold"] == f).sum()) for f in range(10)]
     assert sorted(got) == sorted(want)
