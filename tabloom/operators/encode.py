@@ -64,12 +64,10 @@ class CodeTable(Fitted):
             codes[r["column"]][r["level"]] = r["code"]
         return cls({"codes": codes, "joined": joined, **state}, numbered)
 
-    def save(self, path: str) -> str:
+    def store_tables(self, path: str) -> None:
         if self.state["joined"]:
-            table = self.levels()
-            self.state["levels_path"] = f"{path}_levels"
-            table.write.mode("errorifexists").parquet(self.state["levels_path"])
-        return super().save(path)
+            self.levels().write.mode("errorifexists").parquet(path)
+            self.state["levels_path"] = path
 
     def levels(self) -> DataFrame:
         """Codes of the joined columns (and, before the first reload, of all columns)."""

@@ -23,7 +23,11 @@ class Fitted:
     def transform(self, df: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def store_tables(self, path: str) -> None:
+        """Write what is too large for the state to ``path``, and note in the state where it is."""
+
     def save(self, path: str) -> str:
+        self.store_tables(f"{path}_tables")
         spark = SparkSession.getActiveSession()
         kind = f"{type(self).__module__}:{type(self).__qualname__}"
         spark.createDataFrame([(kind, json.dumps(self.state))], "kind string, state string") \

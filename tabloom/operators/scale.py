@@ -179,7 +179,9 @@ def quantile_expr(x: Column, u: list, lo: list, hi: list) -> Column:
     ua = F.array(*[F.lit(float(a)) for a in u])
     loa = F.array(*[F.lit(float(a)) for a in lo])
     hia = F.array(*[F.lit(float(a)) for a in hi])
-    j = F.size(F.filter(ua, lambda a: a <= v))        # landmarks at or below v (1-based index of the last one)
+    # landmarks at or below v (1-based index of the last one), by halving steps
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(len(u).bit_length()))])
+    j = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(ua, at + step) <= v, at + step).otherwise(at))
     u_j, u_next = F.element_at(ua, j), F.element_at(ua, j + 1)
     exact = (F.element_at(loa, j) + F.element_at(hia, j)) / 2
     between = F.element_at(hia, j) + (v - u_j) / (u_next - u_j) * (F.element_at(loa, j + 1) - F.element_at(hia, j))

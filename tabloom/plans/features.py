@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tabloom.operators.aggregate import numeric_columns
 from tabloom.operators.encode import CardinalityEncoder, OneHotIndexed, TargetRankEncoder
+from tabloom.operators.fitted import load_fitted
 from tabloom.operators.impute import column_medians, fit_missing_indicators
 from tabloom.operators.impute import impute_group_median as group_median_fill
 from tabloom.operators.impute import impute_group_mode as group_mode_fill
+from tabloom.operators.prepare import NormalScores, Products, fit_preparation
 from tabloom.operators.scale import (Deskewer, QuantileTransformer, RobustScaler, StandardScaler, approx_quartiles,
                                      monomial_expr, monomials)
 from tabloom.plans.common import Job
@@ -140,6 +142,31 @@ def polynomial_features(spark: SparkSession, base: str) -> DataFrame:
         .select(KEY, "_m.i", "_m.value")
 
 
+APPLICANT_PREPARATION = [
+    OneHotIndexed(["name_contract_type"]),
+    QuantileTransformer(["ext_source_2", "amt_income_total"]),
+    NormalScores({"columns": ["amt_income_total"]}),
+    RobustScaler(["amt_credit"]),
+    StandardScaler(["ext_source_2"]),
+    Products({"products": {"amt_credit_amt_income_total_2_5": ["amt_credit", "amt_income_total"]}}),
+    QuantileTransformer(["amt_credit_amt_income_total_2_5"]),
+    Deskewer(["amt_annuity"], ["days_id_publish"]),
+]
+
+
+def fit_and_apply_features(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the whole preparation on training applicants, save it, and apply the reloaded one to all applicants."""
+    job = _job(spark, base)
+    columns = [KEY, "name_contract_type", "ext_source_2", "amt_income_total", "amt_credit", "amt_annuity",
+               "days_id_publish"]
+    train, test = job.tables.application_train.select(*columns), job.tables.application_test.select(*columns)
+    path = fit_preparation(train, APPLICANT_PREPARATION).save(job.output("preparation"))
+    prepared = load_fitted(spark, path).transform(train.unionByName(test))
+    indicators = [c for c in prepared.columns if c.startswith("name_contract_type_")]
+    return prepared.select(KEY, *indicators, "ext_source_2", "amt_income_total", "amt_credit",
+                           "amt_credit_amt_income_total_2_5", "amt_annuity", "days_id_publish")
+
+
 def approx_robust_scale(spark: SparkSession, base: str) -> DataFrame:
     """Median and quartiles of payments from a mergeable sketch (rank error at most 0.001)."""
     inst = _job(spark, base).tables.installments

@@ -1,8 +1,8 @@
 """Training jobs: fold models, early stopping, model comparisons, layout search, scoring and clustering.
 
-All estimators are MLlib's. Boosted trees stand in for every boosting
-family (MLlib has gradient-boosted trees but no AdaBoost), and the
-multilayer perceptron stands in for the network models. Predictions,
+All estimators are MLlib's, but for adaptive boosting, which weighs rounds of
+MLlib trees. Gradient-boosted trees and the multilayer perceptron stand in
+for the other boosting libraries and network models. Predictions,
 out-of-fold scores and blends stay DataFrames; only fitted models, fold
 scores and importances (model-sized) reach the driver.
 """
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scalar import clip
 from tabloom.operators import cluster, learn
+from tabloom.operators.aggregate import string_columns
+from tabloom.operators.boost import BoostedVotes, fit_boosted_votes
+from tabloom.operators.encode import TargetRankEncoder
 from tabloom.operators.evaluate import auc_and_brier, blend_long, rmse
 from tabloom.operators.fitted import load_fitted
+from tabloom.operators.prepare import Preparation, fit_preparation
 from tabloom.operators.rowstats import array_stats, consecutive_gaps, row_array
 from tabloom.operators.quantiles import global_rank
 from tabloom.operators.split import greedy_group_folds, holdout_flag, stratified_folds
@@ -46,6 +50,7 @@ CREDIT_FAMILIES = {
     "gbt_sampled": dict(maxIter=40, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="sqrt",
                         seed=7),
 }
+ADABOOST_ROUNDS = 100
 PATIENCE = 100
 EARLY_STOP_ROUNDS = 250
 NETWORK_LAYOUTS = [[8], [16], [16, 8]]
@@ -152,6 +157,32 @@ def train_single_models(spark: SparkSession, base: str) -> DataFrame:
     return auc_and_brier(out, "p", LABEL, ["model"]).select("model", "auc", "brier", "rows")
 
 
+def adaboost_preparation(train: DataFrame) -> tuple[Preparation, list[str]]:
+    """Texts coded by the rank of their default rate, which gives single splits an order to cut; and the feature list."""
+    shared = [c for c in train.columns if c not in ID_COLUMNS]
+    text = [c for c in string_columns(train) if c in shared]
+    return fit_preparation(train, [TargetRankEncoder(text, LABEL)]), shared
+
+
+def fit_adaboost(train: DataFrame, rounds: int = ADABOOST_ROUNDS) -> tuple[Preparation, list[str], BoostedVotes]:
+    prepare, cols = adaboost_preparation(train)
+    vectors = learn.with_features(prepare.transform(train), cols, [LABEL])
+    return prepare, cols, fit_boosted_votes(vectors.where(F.col(LABEL).isNotNull()), LABEL, rounds=rounds)
+
+
+def train_adaboost(spark: SparkSession, base: str) -> DataFrame:
+    """Adaptive boosting of credit default; scores the test applicants with the saved and reloaded model."""
+    job = Job(spark, base, "credit")
+    test = job.tables.application_test
+    train = job.tables.application_train.select(*test.columns, LABEL)
+    prepare, cols, model = fit_adaboost(train)
+    job.write_side(model.rounds(spark), "adaboost_rounds")
+    prepare = load_fitted(spark, prepare.save(job.output("adaboost_preparation")))
+    model = load_fitted(spark, model.save(job.output("adaboost_model")))
+    vectors = learn.with_features(prepare.transform(test), cols, [KEY])
+    return model.transform(vectors, name="p_default").select(KEY, "p_default")
+
+
 def train_early_stopping(spark: SparkSession, base: str, rounds: int = EARLY_STOP_ROUNDS,
                          patience: int = PATIENCE) -> DataFrame:
     """Boosting with a validation set: the best round before ``patience`` rounds without gain."""
