@@ -120,3 +120,8 @@ def seeded_unit(seed: int | str, key: str | Column) -> Column:
     """Reproducible number in [0, 1) from a seed and a key: first 8 hex digits of md5('<seed>:<key>')."""
     h = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string"))), 1, 8), 16, 10)
     return h.cast("double") / F.lit(float(2**32))
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array, built in one step however long it is."""
+    return F.expr("CAST(array(" + ", ".join(f"{float(v)!r}D" for v in values) + ") AS array<double>)")

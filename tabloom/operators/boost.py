@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.scalar import double_array
 from tabloom.operators.fitted import Fitted
 from tabloom.session import cut_lineage
 
@@ -40,8 +41,7 @@ class BoostedVotes(Fitted):
     def transform(self, df: DataFrame, features: str = "features", name: str = "p") -> DataFrame:
         """``df`` plus the share of the votes for class 1."""
         votes, values = self.state["votes"], vector_to_array(F.col(features))
-        rounds = F.array(*[F.array(*[F.lit(float(v)) for v in (*split, vote)])
-                           for split, vote in zip(self.state["splits"], votes)])
+        rounds = F.array(*[double_array([*split, vote]) for split, vote in zip(self.state["splits"], votes)])
         total = F.aggregate(rounds, F.lit(0.0), lambda held, r: held + r[4] * _vote(F.col("_values"), r))
         # the rounding of long sums may pass the ends
         share = F.least(F.greatest(total / F.lit(math.fsum(votes)), F.lit(0.0)), F.lit(1.0))
@@ -65,7 +65,7 @@ def fit_boosted_votes(df: DataFrame, label: str, features: str = "features", rou
     splits, votes, errors = [], [], []
     for number in range(1, rounds + 1):
         split = _split(tree.fit(data))
-        wrong = _vote(vector_to_array("features"), F.array(*[F.lit(float(v)) for v in split])) != F.col("label")
+        wrong = _vote(vector_to_array("features"), double_array(split)) != F.col("label")
         sums = data.agg(F.sum("weight"), F.sum(F.when(wrong, F.col("weight")).otherwise(0.0))).first()
         error = sums[1] / sums[0] if sums[0] else 0.0
         if error >= 0.5 and splits:

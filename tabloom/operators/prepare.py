@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.scalar import clip
+from tabloom.functions.scalar import clip, double_array
 from tabloom.operators.fitted import Fitted
+from tabloom.session import cut_lineage
 
 # Coefficients of Wichura's algorithm AS241 for the normal quantile, highest power first: (numerator, denominator)
 # near the middle, |p - 0.5| <= 0.425, and towards the tails, down to p = 1.4e-11.
@@ -25,7 +26,7 @@ TAIL = ([7.7454501427834140764e-4, 0.0227238449892691845833, 0.24178072517745061
 
 def _ratio(x: Column, coefficients: tuple[list[float], list[float]]) -> Column:
     def polynomial(cs: list[float]) -> Column:
-        return F.aggregate(F.array(*[F.lit(c) for c in cs]), F.lit(0.0), lambda total, c: total * x + c)
+        return F.aggregate(double_array(cs), F.lit(0.0), lambda total, c: total * x + c)
     return polynomial(coefficients[0]) / polynomial(coefficients[1])
 
 
@@ -89,9 +90,17 @@ class Preparation(Fitted):
 
 
 def fit_preparation(df: DataFrame, stages: Sequence) -> Preparation:
-    """Fit each stage (anything with ``fit``) on what the ones before it make of ``df``."""
-    fitted = []
+    """Fit each stage (anything with ``fit``) on what the ones before it make of ``df``.
+
+    A fit may scan its input several times. So the result of the stages
+    before it is stored once, and not computed again in every scan.
+    """
+    fitted: list[Fitted] = []
+    changed = False
     for stage in stages:
+        learns = not isinstance(stage, Fitted)
+        if learns and changed:
+            df, changed = cut_lineage(df), False
         fitted.append(stage.fit(df))
-        df = fitted[-1].transform(df)
+        df, changed = fitted[-1].transform(df), True
     return Preparation.of(fitted)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.scalar import double_array
 from tabloom.operators.fitted import Fitted
 from tabloom.operators.impute import column_medians
 from tabloom.operators.quantiles import exact_quantile_grid, wide_quantiles
@@ -176,9 +177,7 @@ def quantile_expr(x: Column, u: list, lo: list, hi: list) -> Column:
     v = x.cast("double")
     if len(u) == 1:
         return F.when(v.isNotNull(), F.when(v <= u[0], F.lit(0.0)).otherwise(F.lit(1.0)))
-    ua = F.array(*[F.lit(float(a)) for a in u])
-    loa = F.array(*[F.lit(float(a)) for a in lo])
-    hia = F.array(*[F.lit(float(a)) for a in hi])
+    ua, loa, hia = double_array(u), double_array(lo), double_array(hi)
     # landmarks at or below v (1-based index of the last one), by halving steps
     steps = F.array(*[F.lit(2 ** i) for i in reversed(range(len(u).bit_length()))])
     j = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(ua, at + step) <= v, at + step).otherwise(at))
