@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom import __version__
 from tabloom.session import job_dir, run_dir
-from tabloom.sources.stores import Stage, materialize
+from tabloom.sources.stores import Stage, fingerprint, materialize
 from tabloom.sources.tables import SCHEMAS, read_raw, read_table
 
 
@@ -48,6 +48,10 @@ class Job:
     def folder(self) -> str:
         return f"{job_dir(self.spark, self.name, self.base)}/v{__version__}"
 
+    @cached_property
+    def inputs(self) -> str:
+        return fingerprint(self.spark, self.base)
+
     @cached_property
     def run_folder(self) -> str:
         return run_dir(self.spark, self.name, self.base)
@@ -56,7 +60,8 @@ class Job:
         return Stage(self.spark, f"{self.folder}/stages/{name}")
 
     def materialize(self, name: str, build, force: bool = False) -> DataFrame:
-        return materialize(self.spark, f"{self.folder}/stages/{name}", build, force)
+        """The stored stage, rebuilt when forced or when the input files have changed since."""
+        return materialize(self.spark, f"{self.folder}/stages/{name}", build, force, self.inputs)
 
     def output(self, name: str) -> str:
         """Path of a side output of this run (never reused, never overwritten)."""

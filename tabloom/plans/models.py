@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import StandardScaler as VectorScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GBTRegressionModel, LinearRegression,
                                    LinearRegressionModel, RandomForestRegressor, DecisionTreeRegressionModel,
@@ -36,6 +37,7 @@ from tabloom.plans import value as val
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY, _stacked, encode_scale_model, engineer_features, feature_table
 from tabloom.plans.evaluation import hex_fold
+from tabloom.session import cut_lineage
 from tabloom.sources.stores import write_csv, write_predictions
 from tabloom.sources.tables import VALUE_COLUMNS
 
@@ -238,6 +240,8 @@ def importance_across_folds(spark: SparkSession, base: str) -> DataFrame:
 def _churn_predictors(spark: SparkSession, base: str):
     job = Job(spark, base, "churn")
     table, paths = ch.predictor_table(job)
+    # cleaning fills missing labels too, but only known ones may teach or judge a model
+    table = table.join(job.tables.churn_labels.select(ch.KEY), ch.KEY, "left_semi")
     cols = learn.feature_columns(table, [ch.KEY, "churn"])
     labelled = table.withColumn("label", F.when(F.col("churn") >= 0.5, 1.0).otherwise(0.0))
     vectors = learn.with_features(labelled, cols, [ch.KEY, "label"])
@@ -246,8 +250,14 @@ def _churn_predictors(spark: SparkSession, base: str):
 
 def network_size_search(spark: SparkSession, base: str, layouts=NETWORK_LAYOUTS,
                         repeats: int = NETWORK_REPEATS) -> DataFrame:
-    """Each hidden layout refitted ``repeats`` times on one 70/30 split; AUC and Brier percentiles; best by median AUC."""
+    """Each hidden layout refitted ``repeats`` times on one 70/30 split of standardised predictors.
+
+    Returns the mean and percentiles of AUC and Brier score per layout; best by median AUC.
+    """
     job, data, cols, _ = _churn_predictors(spark, base)
+    raw = data.withColumnRenamed(learn.FEATURES, "_raw")
+    scaler = VectorScaler(inputCol="_raw", outputCol=learn.FEATURES, withMean=True).fit(raw.where("NOT is_test"))
+    data = cut_lineage(scaler.transform(raw).drop("_raw"))  # read by every fit
     fit_rows, valid = data.where("NOT is_test"), data.where("is_test")
     results = None
     for hidden in layouts:
@@ -263,8 +273,8 @@ def network_size_search(spark: SparkSession, base: str, layouts=NETWORK_LAYOUTS,
     table = spark.read.parquet(fits)
     summary = table.groupBy("layout").agg(
         F.count(F.lit(1)).alias("fits"),
-        *[F.percentile(F.col("auc"), p).alias(f"auc_p{int(p * 100):02d}") for p in (0.1, 0.5, 0.9)],
-        *[F.percentile(F.col("brier"), p).alias(f"brier_p{int(p * 100):02d}") for p in (0.1, 0.5, 0.9)])
+        *[e for m in ("auc", "brier") for e in (F.avg(m).alias(f"{m}_mean"), *[
+            F.percentile(F.col(m), p).alias(f"{m}_p{int(p * 100):02d}") for p in (0.1, 0.25, 0.5, 0.75, 0.9)])])
     best = summary.orderBy(F.col("auc_p50").desc_nulls_last(), "layout").first()["layout"]
     return summary.withColumn("best", F.col("layout") == F.lit(best))
 

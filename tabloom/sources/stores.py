@@ -11,6 +11,7 @@ micro-batch) idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -42,6 +43,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Short tag of the files in a folder, from their names, sizes and times; it changes when any of them does."""
+    fs, jpath = _fs(spark, path)
+    found = []
+    for status in fs.listStatus(jpath):
+        held = fs.getContentSummary(status.getPath())
+        found.append((str(status.getPath().getName()), status.getModificationTime(), held.getLength(), held.getFileCount()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file that is never seen half-written; False when it already exists."""
     fs, jpath = _fs(spark, path)
@@ -125,16 +136,19 @@ class Stage:
         return self.spark.read.schema(like.schema).parquet(path)
 
 
-def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame], force: bool = False) -> DataFrame:
-    """Reuse the stored stage when present and not forced; else build, store and reread it.
+def materialize(spark: SparkSession, folder: str, build: Callable[[], DataFrame], force: bool = False,
+                inputs: str = "") -> DataFrame:
+    """Reuse the stored stage when it was built from the same inputs and is not forced; else build, store and reread it.
 
-    A forced rebuild writes a complete new version, which then replaces the
-    old one for every later reader.
+    ``inputs`` is the ``fingerprint`` of what the stage is built from. A
+    rebuild writes a complete new version, which then replaces the old one
+    for every later reader.
     """
     stage = Stage(spark, folder)
-    if not force and stage.exists():
+    versions = stage.versions()
+    if not force and versions and versions[-1].split("-", 1)[1].startswith(f"{inputs}."):
         return stage.read()
-    return stage.write(build())
+    return stage.write(build(), version=f"{inputs}.{uuid.uuid4().hex[:12]}")
 
 
 def upsert(stage: Stage, updates: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:

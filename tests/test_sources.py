@@ -36,3 +36,17 @@ def test_an_empty_partitioned_stage_keeps_its_schema(spark, tmp_path):
     from tabloom.sources.stores import Stage
     stored = Stage(spark, str(tmp_path / "empty")).write(spark.createDataFrame([], "k int, part string"), partition_by=["part"])
     assert stored.count() == 0 and stored.columns == ["k", "part"]
+
+
+def test_stored_stage_follows_its_input_files(spark, tmp_path):
+    from tabloom.plans.common import Job
+    folder = str(tmp_path / "input")
+    built = []
+
+    def rows():
+        job = Job(spark, folder, "reuse")
+        return job.materialize("copy", lambda: built.append(1) or spark.read.parquet(f"{folder}/t.parquet")).count()
+    spark.range(3).write.parquet(f"{folder}/t.parquet")
+    assert (rows(), rows(), len(built)) == (3, 3, 1)
+    spark.range(2).write.mode("append").parquet(f"{folder}/t.parquet")
+    assert (rows(), rows(), len(built)) == (5, 5, 2)
