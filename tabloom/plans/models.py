@@ -9,6 +9,8 @@ scores and importances (model-sized) reach the driver.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -349,20 +351,20 @@ def churn_feature_importance(spark: SparkSession, base: str, model: str = "boost
 def score_saved_models(bundle: dict[str, str], vectors: DataFrame, path: str) -> list[str]:
     """Score ``vectors`` with every saved model of the bundle, one partition of ``path`` per model.
 
-    A model that cannot be loaded or applied to these features is skipped;
-    the names of the models written are returned.
+    A model fitted on another number of features is skipped with a warning,
+    any other failure stops the run; the names of the models written are returned.
     """
-    written = []
+    written, width = [], len(bundle["features"].split(","))
     for item, model_path in sorted(bundle.items()):
         if not item.startswith("saved:"):
             continue
         name = item.split(":", 1)[1]
-        try:
-            model = CHURN_REGRESSORS[name][1].load(model_path)
-            scored = learn.score(model, vectors, regression=True)
-            scored.select(ch.KEY, F.col("p").alias("score")).write.parquet(f"{path}/model={name}")
-        except Exception:  # a model that fails to predict is skipped, as documented
+        model = CHURN_REGRESSORS[name][1].load(model_path)
+        if model.numFeatures != width:
+            warnings.warn(f"{name} takes {model.numFeatures} features, not {width}; it is left out", stacklevel=2)
             continue
+        scored = learn.score(model, vectors, regression=True)
+        scored.select(ch.KEY, F.col("p").alias("score")).write.parquet(f"{path}/model={name}")
         written.append(name)
     return written
 
