@@ -16,6 +16,11 @@ operators here work in three bounded steps instead:
 
 The positions are exact whatever the buckets are; the approximate sketch only
 decides how evenly work is spread.
+
+A few quantiles need less than that. ``exact_quantiles`` first brackets each
+wanted rank between two marks of the sketch, then counts the values below the
+bracket and keeps only those inside it, so nearly all values are summed up
+where they are read and only the few near the wanted ranks are put in order.
 """
 
 from __future__ import annotations
@@ -28,6 +33,11 @@ from pyspark.sql import functions as F
 from tabloom.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
+#: The sketch's ranks are off by at most ``1 / SKETCH_ACCURACY`` of the rows; brackets reach ``BRACKET`` to each side.
+SKETCH_ACCURACY = 10_000
+BRACKET = 4 / SKETCH_ACCURACY
+#: Brackets of up to so many keys (some 100 bytes each) are broadcast; those of more keys are joined by key.
+BROADCAST_KEYS = 100_000
 
 
 def _const_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -79,30 +89,51 @@ def _interpolate(hits: DataFrame, keys: list[str], extra: list[str]) -> DataFram
             .drop("_lo", "_hi", "_frac"))
 
 
+def _values_near_ranks(df: DataFrame, value: str | Column, probs: Sequence[float], keys: list[str],
+                       few_keys: bool) -> DataFrame:
+    """``(keys, q, _side, _v, _c)``: values with their counts inside the bracket of each wanted rank (side 0), and one
+    row for all values below it (side -1, with the greatest of them) and one for all above (side 1, with the smallest)."""
+    v = F.col(value) if isinstance(value, str) else value
+    rows = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    shares = [s for p in probs for s in (max(0.0, p - BRACKET), min(1.0, p + BRACKET))]
+    marks = rows.groupBy(*keys).agg(F.percentile_approx("_v", shares, SKETCH_ACCURACY).alias("_marks"))
+    if not few_keys:
+        marks = cut_lineage(marks)
+        few_keys = marks.count() <= BROADCAST_KEYS
+    brackets = F.array(*[F.struct(F.lit(q).alias("q"), F.col("_marks")[2 * q].alias("lo"), F.col("_marks")[2 * q + 1].alias("hi"))
+                         for q in range(len(probs))])
+    near = rows.join(F.broadcast(marks) if few_keys else marks, keys).select(*keys, "_v", F.explode(brackets).alias("_b"))
+    side = F.when(F.col("_v") < F.col("_b.lo"), -1).when(F.col("_v") > F.col("_b.hi"), 1).otherwise(0)
+    near = near.select(*keys, F.col("_b.q").alias("q"), side.alias("_side"), "_v")
+    inside = F.when(F.col("_side") == 0, F.col("_v")).alias("_inside")
+    return (near.groupBy(*keys, "q", "_side", inside)
+            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+            .select(*keys, "q", "_side", F.when(F.col("_side") < 0, F.col("_max")).otherwise(F.col("_min")).alias("_v"), "_c"))
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float], keys: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, few_keys: bool = False) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Returns ``(keys..., q, value)`` with ``q`` the index into ``probs``; nulls
     and NaN are skipped and keys without values are absent. Meant for a
-    handful of probabilities; use ``exact_quantile_grid`` for many.
+    handful of probabilities; use ``exact_quantile_grid`` for many. With
+    ``few_keys`` the caller vouches that the number of keys does not grow with
+    the rows (column names, say), which saves counting them.
     """
-    counts, ks = _const_key(value_counts(df, value, keys), keys)
-    pos = cumulative_positions(counts, ks, "_v", ["_c"], buckets)
-    n = F.col("_c_total")
-    targets = F.array(*[F.lit(float(p)) for p in probs])
-    with_targets = pos.select(
-        *ks, "_v", F.col("_c_below").alias("_start"), (F.col("_c_below") + F.col("_c")).alias("_end"), n.alias("_n"),
-        F.posexplode(targets).alias("q", "_p"))
-    h = (F.col("_n") - 1) * F.col("_p")
+    df, ks = _const_key(df, keys)
+    near = _values_near_ranks(df, value, probs, ks, few_keys or not keys)
+    pos = cumulative_positions(near, [*ks, "q"], "_v", ["_c"], buckets)
+    h = (F.col("_c_total") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("q") + 1)
+    first, last = F.col("_c_below"), F.col("_c_below") + F.col("_c") - 1
+
+    def holds(i: Column) -> Column:
+        # of the values outside the bracket only the nearest is known
+        return F.when(F.col("_side") < 0, i == last).when(F.col("_side") > 0, i == first).otherwise(i.between(first, last))
+
     i0 = F.floor(h)
-    i1 = F.least(i0 + 1, F.col("_n") - 1)
-    covers0 = (i0 >= F.col("_start")) & (i0 < F.col("_end"))
-    covers1 = (i1 >= F.col("_start")) & (i1 < F.col("_end"))
-    hits = (with_targets
-            .withColumn("_frac", h - i0)
-            .withColumn("_sides", F.array(F.when(covers0, F.lit(0)), F.when(covers1, F.lit(1))))
-            .select(*ks, "q", "_v", "_frac", F.explode(F.array_compact("_sides")).alias("_side")))
+    sides = F.array(F.when(holds(i0), F.lit(0)), F.when(holds(F.least(i0 + 1, F.col("_c_total") - 1)), F.lit(1)))
+    hits = pos.select(*ks, "q", "_v", (h - i0).alias("_frac"), F.explode(F.array_compact(sides)).alias("_side"))
     out = _interpolate(hits, ks, ["q"])
     return out if keys else out.drop("_all")
 
@@ -153,7 +184,7 @@ def wide_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns])).alias("_kv"))
     long = long.select(*keys, "_kv.column", "_kv.x")
-    return exact_quantiles(long, "x", probs, list(keys) + ["column"])
+    return exact_quantiles(long, "x", probs, list(keys) + ["column"], few_keys=not keys)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
