@@ -110,10 +110,10 @@ def _entropy(m: str, total: str) -> Column:
 def template_nodes(blocks: DataFrame, min_importance: float) -> DataFrame:
     """``_host`` and ``low``: the paths of its style tree whose branches are cut.
 
-    A node's importance is the entropy of its texts over the host's pages. Where
+    A node's importance is the entropy of its texts over the host's distinct pages. Where
     most of a node's blocks are links it must be twice as high.
     """
-    seen = (blocks.select("_host", F.inline("_blocks")).where("path <> 0")
+    seen = (blocks.select("_host", "_blocks").distinct().select("_host", F.inline("_blocks")).where("path <> 0")
             .groupBy("_host", "path", F.xxhash64("text").alias("content")).agg(F.count("*").alias("n"), F.sum("look").alias("look")))
     nodes = seen.groupBy("_host", "path").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("total"), F.sum("look").alias("look"))
     importance = _entropy("m", "total") / F.when(F.col("look") > 2 * F.col("m"), 2).otherwise(1)

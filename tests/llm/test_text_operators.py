@@ -147,6 +147,19 @@ def test_main_text_leaves_templates_out(spark):
     assert found["http://b.org/7"] == "Story 7 is new\nand goes on 7 times"
 
 
+def main_texts(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    found = {r.id: r.text for r in html.extract_main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+def test_copies_of_a_page_keep_its_text_and_that_of_others(spark):
+    page = "<div id=top>Site of all pages</div><div id=story><p>{0}</p></div>"
+    assert main_texts(spark, [page.format("Copied story")] * 2) == ["Site of all pages\nCopied story"] * 2
+    others = [f"Story {i}" for i in range(5)]
+    assert main_texts(spark, [page.format(x) for x in ["Copied story"] * 30 + others]) == ["Copied story"] * 30 + others
+
+
 def test_token_ids_equal_those_of_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = bpe.default_vocabulary()
