@@ -30,10 +30,11 @@ TEMPLATE_TAGS = set("head title nav header footer aside form script style noscri
 EMPTY_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strong sub "
                   "sup time tt u var wbr".split())
-#: Words in a class, id or role that mark template parts.
+#: Classes, ids and roles that mark template parts, and elements that hold the page or its content whatever they are called.
 TEMPLATE_WORDS = set("ad ads advert adverts advertisement sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs footer "
                      "sidebar complementary contentinfo comment comments disqus cookie cookies consent notice newsletter subscribe signup "
                      "login share sharing social related popup modal search".split())
+CONTENT_TAGS = {"html", "body", "main", "article"}
 #: Elements that a start tag of the same kind or another block closes.
 LEFT_OPEN = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
@@ -71,7 +72,8 @@ class _Page(HTMLParser):
         _, path, template, article = self.open[-1] if self.open else ("", "", False, False)
         styles = [v for k, v in attrs if k in ("class", "id", "role") and v]
         words = set(re.split(r"[^a-z]+", " ".join(styles).lower()))
-        template = template or tag in TEMPLATE_TAGS and not (tag == "header" and article) or bool(words & TEMPLATE_WORDS) \
+        named = tag not in CONTENT_TAGS and bool(set(" ".join(styles).lower().split()) & TEMPLATE_WORDS)
+        template = template or tag in TEMPLATE_TAGS and not (tag == "header" and article) or named \
             or any(k == "hidden" for k, _ in attrs)
         self.open.append((tag, f"{path}/{tag}.{'.'.join(sorted(words - {''}))}", template, article or tag in ("article", "main")))
 

@@ -160,6 +160,12 @@ def test_copies_of_a_page_keep_its_text_and_that_of_others(spark):
     assert main_texts(spark, [page.format(x) for x in ["Copied story"] * 30 + others]) == ["Copied story"] * 30 + others
 
 
+def test_only_whole_names_mark_templates_and_never_the_page_or_article(spark):
+    pages = ["<body class='has-sidebar search'><p>One</p></body>", "<div class=no-sidebar><p>Two</p></div>",
+             "<article class='post comment-open share'><p>Three</p></article>", "<div class='box sidebar'>Out</div><p>Four</p>"]
+    assert main_texts(spark, pages) == ["One", "Two", "Three", "Four"]
+
+
 def test_token_ids_equal_those_of_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = bpe.default_vocabulary()
