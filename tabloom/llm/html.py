@@ -1,27 +1,30 @@
 """Main text of web pages, told from templates by the pages of the same host.
 
-The pages of a host are merged into one style tree: a node is a path of tags
-and classes. A node whose children look the same and whose text says the same
-on page after page is template; one that varies is content. Both are measured
-as entropies over the host's pages, and branches of low importance are cut
-from each page. Markup that says what it is needs no statistics: navigation,
-adverts, forms and the like are cut at once, and ``article`` or ``main`` holds
-the content of a page that has one.
+The pages of a host are merged into one style tree. A node is an element by
+its tag, names and place under its parent. Its content is all text under it,
+its presentation the tags of its children; both are measured as entropies over
+the host's distinct pages. Where a node says and looks much the same on page
+after page, the whole branch is cut from the pages that repeat its text. Markup
+adds to this: parts that are named navigation, adverts, forms and the like are
+cut at once, since their text may change from page to page, ``article`` and
+``main`` speak for the text in them and links against theirs.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from hashlib import blake2b
 from html.parser import HTMLParser
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.llm.tables import stored
+from tabloom.llm.tables import let, stored
 from tabloom.llm.words import slices
 
 #: Elements that never hold main text, elements that stand alone, and elements that don't end a block of text.
@@ -40,24 +43,70 @@ LEFT_OPEN = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
              "option": {"option"}}
 
 
+#: How much a node's importance counts in an article, and where most of its text is links.
+IN_ARTICLE, IN_LINKS = 2.0, 0.5
+#: Weight that presentation leaves to content for each child of a node.
+CONTENT_WEIGHT = 0.9
+_PRIME, _BASE = (1 << 61) - 1, 0x9E3779B97F4A7C1
+
+
+def _key(*parts: object) -> int:
+    return int.from_bytes(blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+@dataclass
+class _Element:
+    """An open element; ``start`` and ``linked`` are the page's blocks and characters in links before it."""
+
+    tag: str
+    path: int = 0
+    template: bool = False
+    article: bool = False
+    start: int = 0
+    length: int = 0
+    linked: int = 0
+    children: list[str] = field(default_factory=list)
+    places: Counter = field(default_factory=Counter)
+
+
 class _Page(HTMLParser):
-    """Collects blocks of text as (path of styles, text, share of it in links); the path is empty inside an article."""
+    """Collects the blocks of text outside named template parts, and a node for each element that has some.
+
+    Of elements around the same blocks only the outermost is a node.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, template part, inside an article
-        self.blocks: list[tuple[str, str, bool, float]] = []
+        self.open = [_Element("")]
+        self.blocks: list[str] = []
+        self.sums = [0]  # hashes of the first 0, 1, ... blocks, from which that of any run follows
+        self.nodes: list[tuple] = []
         self.text: list[str] = []
-        self.linked = 0
-        self.links = 0
+        self.linked = self.links = 0
+        self.all_length = self.all_linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        if text and not (self.open and self.open[-1][2]):
-            path, article = (self.open[-1][1], self.open[-1][3]) if self.open else ("", False)
-            self.blocks.append((path, text, article, self.linked / len(text)))
+        if text and not self.open[-1].template:
+            self.blocks.append(text)
+            self.sums.append((self.sums[-1] * _BASE + _key(text)) % _PRIME)
+            self.all_length += len(text)
+            self.all_linked += min(self.linked, len(text))
         self.text, self.linked = [], 0
 
+    def content(self, start: int) -> int:
+        """Hash of the blocks from ``start`` on."""
+        return (self.sums[-1] - self.sums[start] * pow(_BASE, len(self.blocks) - start, _PRIME)) % _PRIME
+
+    def end_element(self) -> None:
+        e = self.open.pop()
+        if len(self.blocks) > e.start:
+            if self.nodes and self.nodes[-1][-2:] == (e.start, len(self.blocks)):
+                self.nodes.pop()
+            in_links = 2 * (self.all_linked - e.linked) > self.all_length - e.length
+            weight = (IN_ARTICLE if e.article else 1.0) * (IN_LINKS if in_links else 1.0)
+            self.nodes.append((e.path, _key(*e.children), self.content(e.start), len(e.children), weight, e.start, len(self.blocks)))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE_TAGS:
             self.links += tag == "a"
@@ -67,25 +116,30 @@ class _Page(HTMLParser):
         self.end_block()
         if tag in EMPTY_TAGS:
             return
-        if self.open and self.open[-1][0] in LEFT_OPEN and (LEFT_OPEN[self.open[-1][0]] is None or tag in LEFT_OPEN[self.open[-1][0]]):
-            self.open.pop()
-        _, path, template, article = self.open[-1] if self.open else ("", "", False, False)
-        styles = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        words = set(re.split(r"[^a-z]+", " ".join(styles).lower()))
-        named = tag not in CONTENT_TAGS and bool(set(" ".join(styles).lower().split()) & TEMPLATE_WORDS)
-        template = template or tag in TEMPLATE_TAGS and not (tag == "header" and article) or named \
+        last = self.open[-1].tag
+        if last in LEFT_OPEN and (LEFT_OPEN[last] is None or tag in LEFT_OPEN[last]):
+            self.end_element()
+        parent = self.open[-1]
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        named = tag not in CONTENT_TAGS and bool(set(names.split()) & TEMPLATE_WORDS)
+        template = parent.template or tag in TEMPLATE_TAGS and not (tag == "header" and parent.article) or named \
             or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, f"{path}/{tag}.{'.'.join(sorted(words - {''}))}", template, article or tag in ("article", "main")))
+        kind = f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}"
+        if not template:
+            parent.children.append(tag)
+            parent.places[kind] += 1
+        self.open.append(_Element(tag, _key(parent.path, kind, parent.places[kind]), template, parent.article or tag in ("article", "main"),
+                                  len(self.blocks), self.all_length, self.all_linked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE_TAGS:
             self.links = max(0, self.links - (tag == "a"))
             return
         self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        if any(e.tag == tag for e in self.open):
+            while self.open[-1].tag != tag:
+                self.end_element()
+            self.end_element()
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
@@ -93,58 +147,84 @@ class _Page(HTMLParser):
             self.linked += len(data)
 
 
-def page_blocks(html: str | None) -> list[dict]:
-    """Blocks of a page that may be main text: ``path`` (0 where the markup says so), ``look`` and ``text``."""
+def page_blocks(html: str | None) -> dict:
+    """The blocks of a page that may be main text, ``texts``, their hash ``page``, and the ``nodes`` over them.
+
+    A node has hashes of its ``path``, ``look`` and ``content``, its number of
+    ``children``, the ``weight`` of its importance, and the blocks from
+    ``start`` to before ``end``. The whole page is none: no other distinct page
+    has its text.
+    """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
-    sure = any(article for _, _, article, _ in page.blocks)
-    return [{"path": 0 if article else crc32(path.encode()) + 1, "look": int(4 * min(1.0, linked)), "text": text}
-            for path, text, article, linked in page.blocks if article or not sure]
+    while page.open:
+        page.end_element()
+    del page.nodes[-1:]
+    return {"page": page.content(0), "texts": page.blocks, "nodes": [dict(zip(NODE.names, n)) for n in page.nodes]}
+
+
+NODE = T.StructType([T.StructField(n, T.LongType()) for n in ("path", "look", "content", "children")] + [T.StructField("weight", T.DoubleType())]
+                    + [T.StructField(n, T.LongType()) for n in ("start", "end")])
 
 
-def _entropy(m: str, total: str) -> Column:
+def _entropy(m: Column, total: Column) -> Column:
     """Entropy of counts, from 0 (all alike) to 1 (all different); ``total`` is the sum of n log n."""
-    return F.when(F.col(m) > 1, (F.col(m) * F.log(m) - F.col(total)) / (F.col(m) * F.log(m))).otherwise(1.0)
+    return F.when(m > 1, (m * F.log(m) - total) / (m * F.log(m))).otherwise(1.0)
 
 
-def template_nodes(blocks: DataFrame, min_importance: float) -> DataFrame:
-    """``_host`` and ``low``: the paths of its style tree whose branches are cut.
+def template_branches(pages: DataFrame, min_importance: float) -> DataFrame:
+    """``_host`` and ``low``: hashes of path and content of the branches that are cut.
 
-    A node's importance is the entropy of its texts over the host's distinct pages. Where
-    most of a node's blocks are links it must be twice as high.
+    A node's importance is the entropy of its content over the host's distinct
+    pages, raised towards that of its presentation the more children it has.
+    Text that only one distinct page has is never template.
     """
-    seen = (blocks.select("_host", "_blocks").distinct().select("_host", F.inline("_blocks")).where("path <> 0")
-            .groupBy("_host", "path", F.xxhash64("text").alias("content")).agg(F.count("*").alias("n"), F.sum("look").alias("look")))
-    nodes = seen.groupBy("_host", "path").agg(F.sum("n").alias("m"), F.sum(F.col("n") * F.log("n")).alias("total"), F.sum("look").alias("look"))
-    importance = _entropy("m", "total") / F.when(F.col("look") > 2 * F.col("m"), 2).otherwise(1)
-    return nodes.where(importance < min_importance).groupBy("_host").agg(F.collect_list("path").alias("low"))
+    nodes = pages.select("_host", "_page", F.inline("_nodes"))
+    value = lambda says, name: F.struct(F.lit(says).alias("says"), F.col(name).alias("value"))
+    values = F.when(F.col("children") > 0, F.array(value(True, "content"), value(False, "look"))).otherwise(F.array(value(True, "content")))
+    seen = (nodes.select("_host", "_page", "path", "children", "weight", F.explode(values).alias("x"))
+            .groupBy("_host", "path", "x", "_page").agg(F.max("children").alias("children"), F.max("weight").alias("weight"))
+            .groupBy("_host", "path", "x").agg(F.count("*").alias("n"), F.sum("children").alias("children"), F.sum("weight").alias("weight")))
+    says, n = F.col("x.says"), F.col("n")
+    total = lambda of, what: F.sum(F.when(of, what))
+    measure = lambda of: _entropy(total(of, n), total(of, n * F.log(n)))
+    content, look = measure(says), measure(~says)
+    share = 1 - F.pow(F.lit(CONTENT_WEIGHT), total(says, F.col("children")) / total(says, n))
+    importance = (content + share * F.greatest(look - content, F.lit(0.0))) * total(says, F.col("weight")) / total(says, n)
+    repeated = F.collect_list(F.when(says & (n > 1), F.xxhash64("path", "x.value")))
+    return (seen.groupBy("_host", "path").agg(importance.alias("importance"), repeated.alias("repeated")).where(F.col("importance") < min_importance)
+            .groupBy("_host").agg(F.flatten(F.collect_list("repeated")).alias("low")))
 
 
 def extract_main_text(df: DataFrame, html_col: str = "html", url_col: str = "url", min_importance: float = 0.6) -> DataFrame:
     """Replace the page source by its main text, in the new column ``text``: one line for each block, white space made single.
 
     A null or empty page has an empty text. Pages with a null address form one
-    host. Pages that repeat, and blocks that repeat within an article, stay
-    whole. A column ``text`` of ``df`` is replaced; all others stay.
+    host. Pages that repeat count once, so they stay whole. A column ``text``
+    of ``df`` is replaced; all others stay.
     """
     df = df.drop("text")
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[^:]*://([^/?#]*)", 1), F.lit("")))
     others = [f for f in df.schema if f.name != html_col]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("path", pa.int64()), ("look", pa.int64()), ("text", pa.string())]))
         for batch in batches:
             for part in slices(batch, html_col):
                 found = [page_blocks(x) for x in part.column(html_col).to_pylist()]
                 rest = part.drop_columns([html_col])
-                yield pa.record_batch([*rest.columns, pa.array(found, kind)], [*rest.schema.names, "_blocks"])
+                yield pa.record_batch([*rest.columns, pa.array([x["page"] for x in found], pa.int64()),
+                                       pa.array([x["texts"] for x in found], pa.list_(pa.string())), pa.array([x["nodes"] for x in found], node)],
+                                      [*rest.schema.names, "_page", "_texts", "_nodes"])
 
-    block = T.StructType([T.StructField("path", T.LongType()), T.StructField("look", T.LongType()), T.StructField("text", T.StringType())])
-    schema = T.StructType([*others, T.StructField("_host", T.StringType()), T.StructField("_blocks", T.ArrayType(block))])
+    node = pa.list_(pa.struct([(f.name, pa.float64() if f.name == "weight" else pa.int64()) for f in NODE]))
+    schema = T.StructType([*others, T.StructField("_host", T.StringType()), T.StructField("_page", T.LongType()),
+                           T.StructField("_texts", T.ArrayType(T.StringType())), T.StructField("_nodes", T.ArrayType(NODE))])
     pages = stored(df.withColumn("_host", host).select(*[f.name for f in others], "_host", html_col).mapInArrow(parse, schema))
-    low = stored(template_nodes(pages, min_importance))
-    kept = F.filter("_blocks", lambda b: (b.path == 0) | ~F.coalesce(F.array_contains("low", b.path), F.lit(False)))
+    low = stored(template_branches(pages, min_importance))
+    known = F.array_intersect(F.transform("_nodes", lambda n: F.xxhash64(n.path, n.content)), F.col("low"))
+    cut = let(known, lambda keys: F.filter("_nodes", lambda n: F.array_contains(keys, F.xxhash64(n.path, n.content))))
+    kept = let(cut, lambda nodes: F.filter("_texts", lambda _, i: ~F.exists(nodes, lambda n: (n.start <= i) & (i < n.end))))
     return pages.join(low, "_host", "left").select(
-        *[f.name for f in others], F.array_join(F.transform(kept, lambda b: b.text), "\n").alias("text"))
+        *[f.name for f in others], F.array_join(F.when(F.col("low").isNull(), F.col("_texts")).otherwise(kept), "\n").alias("text"))

@@ -160,6 +160,13 @@ def test_copies_of_a_page_keep_its_text_and_that_of_others(spark):
     assert main_texts(spark, [page.format(x) for x in ["Copied story"] * 30 + others]) == ["Copied story"] * 30 + others
 
 
+def test_templates_are_cut_as_branches_in_articles_too_and_text_beside_them_stays(spark):
+    page = ("<div><p>Intro {0}</p></div><article><div class=box><p>Written by our team</p><p class='{1}'>for all readers</p></div>"
+            "<p>Story {0}</p></article>")
+    found = main_texts(spark, [page.format(i, "abcdefghij"[i]) for i in range(10)])
+    assert found == [f"Intro {i}\nStory {i}" for i in range(10)]
+
+
 def test_only_whole_names_mark_templates_and_never_the_page_or_article(spark):
     pages = ["<body class='has-sidebar search'><p>One</p></body>", "<div class=no-sidebar><p>Two</p></div>",
              "<article class='post comment-open share'><p>Three</p></article>", "<div class='box sidebar'>Out</div><p>Four</p>"]
