@@ -5,11 +5,14 @@ measure become typed placeholders. Windows of template words are hashed and
 joined with those of the benchmark. In each window hit the original words decide: fixed
 words must be equal, and words that fill placeholders must repeat in the same
 places on both sides ("Ann ... Bob ... Ann" fits "Eve ... Tom ... Eve", not
-"Eve ... Tom ... Tom").
+"Eve ... Tom ... Tom"). An item that is too short for a window, or has too few
+fixed words in each, is looked for as a whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "ho
 #: Up to so many templates of the benchmark are listed in the scan's own expression, and only windows that match one
 #: become rows; with more, all windows become rows and the join alone decides.
 LISTED = 50_000
+#: Sizes of whole items that one scan of the documents looks for.
+SIZES = 8
 NUMBER, NAME, UNIT = "<0>", "<n>", "<u>"
 
 
@@ -32,19 +37,24 @@ def template(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<={NUMBER})([\x20\x09-\x0D]*)({'|'.join(UNITS)})\b", f"$1{UNIT}")
 
 
-def template_windows(df: DataFrame, keep: list[Column], text_col: str, window: int, only: list[int] | None = None) -> DataFrame:
-    """One row per window: ``keep``, ``template`` (hash) and ``words``; given hashes ``only``, just their windows."""
+def template_windows(df: DataFrame, keep: list[Column], text_col: str, kinds: list[tuple[int, bool]], only: list[int] | None = None) -> DataFrame:
+    """One row per window: ``keep``, ``template`` (hash) and ``words``; given hashes ``only``, just their windows.
+
+    ``kinds`` has the size of the windows and whether their original words are hashed instead of the template.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = "true" if only is None else f"x.template in ({', '.join(f'{x}L' for x in only) or 'null'})"
-    found = F.expr(f"filter(transform(_all, (h, i) -> struct(h as template, i + 1 as place)), x -> {known})")
+    found = [F.expr(f"filter(transform(_all{k}, (h, i) -> struct(h as template, i + 1 as place, {size} as size)), x -> {known})")
+             for k, (size, _) in enumerate(kinds)]
 
     def with_words(hits: Column) -> Column:  # most texts have no hit and aren't split again
         return F.when(F.size(hits) > 0, let(split_words(F.col("_text")), lambda words: F.transform(
-            hits, lambda x: F.struct(x.template, F.slice(words, x.place, window).alias("words")))))
+            hits, lambda x: F.struct(x.template, F.slice(words, x.place, x.size).alias("words")))))
 
     kept = df.select(*keep)
-    return (df.select(*keep, text.alias("_text"), window_hashes(split_words(template(text)), window).alias("_all"))
-            .select(*kept.columns, F.inline_outer(let(found, with_words)))
+    hashes = [window_hashes(split_words(text if original else template(text)), size).alias(f"_all{k}") for k, (size, original) in enumerate(kinds)]
+    return (df.select(*keep, text.alias("_text"), *hashes)
+            .select(*kept.columns, F.inline_outer(let(found[0] if len(found) == 1 else F.concat(*found), with_words)))
             .where(F.col("template").isNotNull()))
 
 
@@ -53,6 +63,32 @@ def _pattern(words: Column) -> Column:
     return F.transform(words, lambda w: F.array_position(words, w))
 
 
+def _slots(words: Column) -> Column:
+    """For each word whether it fills a placeholder."""
+    return F.transform(words, lambda w: w.rlike(r"\p{Lu}|[0-9]") | F.regexp_replace(w, r"[^a-z]", "").isin(*UNITS))
+
+
+def _fixed(slots: Column) -> Column:
+    return F.size(F.filter(slots, lambda s: ~s))
+
+
+def whole_items(items: DataFrame, min_fixed: int) -> tuple[DataFrame, list[tuple[int, bool]]]:
+    """One window over all words of each ``item``, and the kinds of these windows.
+
+    With fewer than ``min_fixed`` fixed words no word may differ: none counts as a slot.
+    """
+    words = items.withColumn("_words", split_words(F.col("text"))).where(F.size("_words") > 0)
+    sized = stored(words.select("item", "text", F.size("_words").alias("size"), (_fixed(_slots(F.col("_words"))) < min_fixed).alias("original")))
+    kinds = sorted((r["size"], r["original"]) for r in sized.select("size", "original").distinct().collect())
+    found = items.sparkSession.createDataFrame([], "item string, template long, item_words array<string>, slots array<boolean>") \
+        .withColumn("item", F.col("item").cast(items.schema["item"].dataType))
+    for size, original in kinds:
+        one = template_windows(sized.where((F.col("size") == size) & (F.col("original") == original)), [F.col("item")], "text", [(size, original)])
+        slots = F.transform("words", lambda w: F.lit(False)) if original else _slots(F.col("words"))
+        found = found.unionAll(one.select("item", "template", F.col("words").alias("item_words"), slots.alias("slots")))
+    return found, kinds
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                          item_text_col: str = "text", item_id_col: str = "item_id", window: int = 10,
                          min_fixed: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -60,22 +96,27 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str =
 
     A pair is reported if at least ``min_share`` of the item's usable windows
     stand in the document. Windows with fewer than ``min_fixed`` fixed words
-    say too little and aren't used. ``same_words`` is false if only the
-    re-parameterised form was found.
+    say too little and aren't used. An item without a usable window has one
+    over all its words, which must be the same if too few are fixed.
+    ``same_words`` is false if only the re-parameterised form was found.
 
-    Null and empty texts, and items shorter than a window, match nothing.
+    Null and empty texts match nothing.
     Rows without an id are left out. Repeated rows count once. Extra columns
     are ignored.
     """
-    items = template_windows(benchmark.where(F.col(item_id_col).isNotNull()), [F.col(item_id_col).alias("item")], item_text_col, window)
-    slot = lambda w: w.rlike(r"\p{Lu}|[0-9]") | F.regexp_replace(w, r"[^a-z]", "").isin(*UNITS)
-    items = stored(items.withColumn("slots", F.transform("words", slot))
-                   .where(F.size(F.filter("slots", lambda s: ~s)) >= min_fixed)
+    texts = benchmark.where(F.col(item_id_col).isNotNull()).select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
+    items = stored(template_windows(texts, [F.col("item")], "text", [(window, False)]).withColumn("slots", _slots(F.col("words")))
+                   .where(_fixed(F.col("slots")) >= min_fixed)
                    .select("item", "template", F.col("words").alias("item_words"), "slots").distinct())
+    whole, kinds = whole_items(texts.join(items.select("item").distinct(), "item", "left_anti"), min_fixed)
+    if kinds:
+        items = stored(items.unionAll(whole.distinct()))
+    kinds = [(window, False), *(k for k in kinds if k != (window, False))]
     sizes = items.groupBy("item").agg(F.count_distinct("template", "item_words").alias("usable"))
     known = [r[0] for r in items.select("template").distinct().limit(LISTED + 1).collect()]
-    found = template_windows(docs.where(F.col(id_col).isNotNull()), [F.col(id_col)], text_col, window,
-                             known if len(known) <= LISTED else None)
+    scans = [template_windows(docs.where(F.col(id_col).isNotNull()), [F.col(id_col)], text_col, kinds[i:i + SIZES],
+                              known if len(known) <= LISTED else None) for i in range(0, len(kinds), SIZES)]
+    found = reduce(DataFrame.unionAll, scans)
     hits = found.join(broadcast_if_small(items), "template").where(
         F.forall(F.arrays_zip("words", "item_words", "slots"), lambda x: x.slots | (x.words == x.item_words))
         & (_pattern(F.col("words")) == _pattern(F.col("item_words"))))

@@ -147,6 +147,16 @@ def test_main_text_leaves_templates_out(spark):
     assert found["http://b.org/7"] == "Story 7 is new\nand goes on 7 times"
 
 
+def test_benchmark_items_without_a_usable_window_are_found_whole(spark):
+    names = "Anna Bruno Clara David Emil Frida Gustav Hanna Ivan Jonas Karla 12"
+    bench = [(1, "what is the capital of Peru"), (2, "Who wrote Faust"), (3, names), (4, "yes"), (5, ""), (6, None), (7, " \n")]
+    docs = [(10, "x what is the capital of Peru y"), (11, "what is the capital of Chile"), (12, "so Who wrote Faust"), (13, "Who wrote Hamlet"),
+            (14, f"{names} came"), (15, names.replace("Anna", "Maria")), (16, "yes"), (17, ""), (18, None)]
+    found = decontaminate.find_benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(bench, "item_id long, text string"))
+    assert rows_of(found, "doc_id", "item_id", "same_words") == [(10, 1, True), (11, 1, False), (12, 2, True), (14, 3, True), (16, 4, True)]
+
+
 def main_texts(spark, pages):
     rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
     found = {r.id: r.text for r in html.extract_main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
