@@ -4,8 +4,8 @@ Counts of all training words are gathered by Spark. The most frequent words
 are predicted one by one, through their class (a factored softmax); every
 other word through a class of words with the same ending and then by its share
 of that class's counts, so each text has a probability. Training runs where
-the texts are: each task learns from a fixed share of its own texts by
-truncated backpropagation, and the models are averaged in a tree.
+the texts are: each task learns from all of its own texts by truncated
+backpropagation, and the models are averaged in a tree.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WORDS = CLASSES * CLASS_WORDS
 FREQUENT = 100_000
 HIDDEN = 24
 #: Steps after which backpropagation is cut, texts side by side, rounds of averaging, and one text in so many a round learns from.
-WINDOW, SIDE_BY_SIDE, ROUNDS, SHARE = 16, 128, 2, 16
+WINDOW, SIDE_BY_SIDE, ROUNDS, SHARE = 16, 128, 2, 1
 #: Stands for the end of a text.
 END = np.uint64(0x454E44)
 

@@ -242,6 +242,15 @@ def test_language_model_counts_and_beats_them(spark):
     assert np.mean([found[i].score > found[i].base_score for i in range(500, 600)]) > 0.9
 
 
+def test_the_network_learns_from_every_text(spark):
+    none = np.zeros(0, np.int64)
+    frequent = language_model.Frequent(none.view(np.uint64), none, none, np.full(language_model.ENDINGS, 0.1))
+    untrained = language_model.Network().start_from(frequent).packed()
+    for seed in range(3):
+        one = spark.createDataFrame([(made_up(seed, 300),)], "text string")
+        assert not np.array_equal(language_model.train_network(one, frequent).packed(), untrained)
+
+
 def test_empty_tables_give_empty_results(spark, odd_rows):
     none = odd_rows.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
