@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import bpe, decontaminate, html, language_id, language_model, passages, quality, simhash, toxicity, urls
+from tabloom.llm import (bpe, decontaminate, html, language_id, language_model, passages, quality, simhash, toxicity, urls,
+                         vector_codes)
 
 #: Decided sites: all of .net is blocked but for English pages of example.net, German pages of example.com are blocked,
 #: French pages of .org are allowed.
@@ -87,3 +88,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, with its length."""
     pages = html.extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for every embedding, with its error and that of all embeddings of its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
