@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tabloom.llm.words import slices
+from tabloom.llm.words import runs, slices
 
 #: How a text is cut into words before pairs are merged.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -125,12 +125,6 @@ class _Numbers(dict):
         return number
 
 
-def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Places ``start, start + 1, ...`` of every run, one after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-
-
 class Encoder:
     """Encodes texts batch by batch and remembers words between batches."""
 
@@ -168,7 +162,7 @@ class Encoder:
         per_word = self.counts[every]
         total = np.concatenate([[0], np.cumsum(per_word)])
         ends = np.cumsum([0, *map(len, words)])
-        return self.ids[_runs(starts[every], per_word)], np.diff(total[ends])
+        return self.ids[runs(starts[every], per_word)], np.diff(total[ends])
 
 
 def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text", name: str = "token_ids") -> DataFrame:
@@ -202,7 +196,7 @@ def decode(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", name
                 ids = lists.flatten().to_numpy()
                 counts = np.array(lists.value_lengths().fill_null(0))
                 lengths = (at[1:] - at[:-1])[ids]
-                text = data[_runs(at[ids], lengths)].tobytes()
+                text = data[runs(at[ids], lengths)].tobytes()
                 ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
                 texts = [text[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import (bpe, decontaminate, html, language_id, language_model, passages, quality, simhash, toxicity, urls,
-                         vector_codes)
+from tabloom.llm import (bpe, decontaminate, html, language_id, language_model, passages, quality, simhash, token_files, toxicity,
+                         urls, vector_codes)
+from tabloom.session import work_dir
 
 #: Decided sites: all of .net is blocked but for English pages of example.net, German pages of example.com are blocked,
 #: French pages of .org are allowed.
@@ -94,3 +97,11 @@ def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
     """A code of eight bytes for every embedding, with its error and that of all embeddings of its label."""
     coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
     return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as files of token ids, read them back, and tell where each document begins and what it holds."""
+    files = f"{work_dir(spark)}/token_files/{uuid.uuid4().hex}"
+    token_files.write_tokens(_table(spark, folder, "documents"), token_files.default_tokenizer(), files)
+    return token_files.read_tokens(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

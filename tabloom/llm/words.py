@@ -48,6 +48,12 @@ def rolling_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mixed((total[ends] - total[starts]) * inverse[starts])
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Places ``start, start + 1, ...`` of every run, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 @dataclass
 class Words:
     """Bytes of all texts, bounds of all words, and for each text the number of its first word (one more at the end)."""
