@@ -26,11 +26,11 @@ from tabloom.llm.words import runs, slices
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of text whose words are merged together, and words that a worker remembers.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 REMEMBERED = 200_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary file: visible ones for themselves, then those from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -43,7 +43,7 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             told = json.load(f)
-        letter, ids = _byte_letters(), told["model"]["vocab"]
+        letter, ids = byte_letters(), told["model"]["vocab"]
         self.added = {x["content"]: x["id"] for x in told["added_tokens"]}
         self.tokens = [b""] * (1 + max([*ids.values(), *self.added.values()]))
         for token, i in ids.items():
@@ -70,6 +70,14 @@ class Vocabulary:
     def bytes_of(self) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(b"".join(self.tokens), np.uint8), np.cumsum([0, *map(len, self.tokens)])
 
+    def texts(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The text of each run of ids; bytes that aren't UTF-8 become U+FFFD."""
+        data, at = self.bytes_of
+        lengths = (at[1:] - at[:-1])[ids]
+        text = data[runs(at[ids], lengths)].tobytes()
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return [text[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
 
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words in a row, and how many each word has."""
@@ -165,9 +173,15 @@ class Encoder:
         return self.ids[runs(starts[every], per_word)], np.diff(total[ends])
 
 
-def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text", name: str = "token_ids") -> DataFrame:
-    """Add the token ids of every text; a null or empty text has none. The file is read once, where this is called."""
-    df = df.drop(name)
+def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text", name: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of every text; a null or empty text has none. The file is read once, where this is called.
+
+    ``decoded`` names a column for the text that the ids stand for, in place of
+    an earlier column of that name; so the texts themselves needn't come back
+    from the Python workers.
+    """
+    df = df.drop(*({name, decoded} - {text_col, None}))
+    others = [c for c in df.columns if c != decoded]
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +190,13 @@ def encode(df: DataFrame, vocabulary_path: str, text_col: str = "text", name: st
             for part in slices(batch, text_col, BATCH_BYTES):
                 ids, counts = encoder.encode(part.column(text_col).to_pylist())
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))],
-                                      [*part.schema.names, name])
+                new = {name: pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))}
+                if decoded:
+                    new[decoded] = pa.array(shared.value.texts(ids, counts), pa.string())
+                yield pa.record_batch([*(part.column(c) for c in others), *new.values()], [*others, *new])
 
-    return df.mapInArrow(add, T.StructType([*df.schema, T.StructField(name, T.ArrayType(T.IntegerType()))]))
+    new = [T.StructField(name, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    return df.mapInArrow(add, T.StructType([*df.select(*others).schema, *new]))
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", name: str = "decoded_text") -> DataFrame:
@@ -188,17 +205,11 @@ def decode(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", name
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, at = shared.value.bytes_of
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
                 lists = part.column(ids_col)
-                ids = lists.flatten().to_numpy()
-                counts = np.array(lists.value_lengths().fill_null(0))
-                lengths = (at[1:] - at[:-1])[ids]
-                text = data[runs(at[ids], lengths)].tobytes()
-                ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                texts = [text[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+                texts = shared.value.texts(lists.flatten().to_numpy(), np.array(lists.value_lengths().fill_null(0)))
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])
 
     return df.mapInArrow(add, T.StructType([*df.schema, T.StructField(name, T.StringType())]))
