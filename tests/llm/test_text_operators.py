@@ -154,7 +154,32 @@ def test_benchmark_items_without_a_usable_window_are_found_whole(spark):
             (14, f"{names} came"), (15, names.replace("Anna", "Maria")), (16, "yes"), (17, ""), (18, None)]
     found = decontaminate.find_benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                                spark.createDataFrame(bench, "item_id long, text string"))
-    assert rows_of(found, "doc_id", "item_id", "same_words") == [(10, 1, True), (11, 1, False), (12, 2, True), (14, 3, True), (16, 4, True)]
+    assert rows_of(found, "doc_id", "item_id", "same_words") == [(10, 1, True), (11, 1, False), (12, 2, True), (14, 3, True), (15, 3, True), (16, 4, True)]
+
+
+def test_edited_copies_are_found_as_by_a_plain_comparison(spark):
+    """Copies with other capitals, added commas and other names; one name for two people is another question."""
+    item = "Anna buys 12 apples at the market, and then she walks home along the river. There Anna gives 3 apples to Bruno who thanks Anna for it"
+    names = lambda text, *new: re.sub("Anna|Bruno", lambda m, it=iter(new): next(it), text)
+    docs = [item.lower(), item.upper(), re.sub("(apples|then|river)", r"\1,", item), "So: (" + item.replace(",", " , ") + ")!", names(item, "Eve", "Eve", "Tom", "Eve"),
+            names(item, "Eve", "Ida", "Tom", "Ida"), names(item, "Eve", "Eve", "Eve", "Eve"), names(item, "Eve", "Eve", "Tom", "Eve") + " " + names(item, "Ida", "Ida", "Max", "Ida"),
+            "the market and then she walks home along the river", made_up(7, 400)]
+
+    def plain(text):
+        own, there = ([w.strip(",.:!()") for w in words(t)] for t in (text, item))
+        own, there = [w for w in own if w], [w for w in there if w]
+        for i in range(len(own) - len(there) + 1):
+            pairs = list(zip(there, own[i:i + len(there)]))
+            if all(a.lower() == b.lower() for a, b in pairs):
+                return True
+            slot = {(a, b) for a, b in pairs if re.search("[A-Z0-9]", a)}
+            if all(a == b or (a, b) in slot for a, b in pairs) and len(slot) == len({a for a, _ in slot}) == len({b for _, b in slot}):
+                return True
+        return False
+
+    found = decontaminate.find_benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                               spark.createDataFrame([(1, item)], "item_id long, text string"), min_share=0.9)
+    assert {r.doc_id for r in found.collect()} == {i for i, d in enumerate(docs) if plain(d)} == {0, 1, 2, 3, 4, 7}
 
 
 def main_texts(spark, pages):
