@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.llm.bpe import byte_letters
 from tabloom.llm.words import runs, slices
 
 #: Ids in a block; a longer document has a block of its own.
@@ -31,8 +33,11 @@ LEAST = 8
 GAIN = 32
 #: Bits of the table in which pairs are counted.
 TABLE_BITS = 16
-#: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers, and bytes of text that are encoded together.
+REMEMBERED = 1_000_000
+BATCH_BYTES = 4 << 20
+#: Words of small Latin letters only.
+PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 #: The id after each document.
 END = 1
 
@@ -134,17 +139,27 @@ class WordTokens:
         self.library = Tokenizer.from_str(told)
         special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.whole = "|".join([*special, r"[\x{0300}-\x{036F}]"])
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {"": 0}
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids = np.append(self.ids, np.array(found.ids, np.uint32))
-        self.counts = np.append(self.counts, np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode new words and return their numbers."""
+        is_plain = np.fromiter(map(bool, map(PLAIN, words)), bool, len(words))
+        plain, others = ([words[i] for i in np.flatnonzero(x).tolist()] for x in (is_plain, ~is_plain))
+        # plain words need no preparation and go straight to the library's model
+        tokenize, letters = self.library.model.tokenize, self.letters
+        found = [[t.id for t in tokenize(w if w.isascii() else w.encode().decode("latin-1").translate(letters))] for w in plain]
+        rest = self.library.encode(others, is_pretokenized=True, add_special_tokens=False)
+        first = len(self.numbers)
+        self.numbers.update(zip(plain + others, range(first, first + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32), np.array(rest.ids, np.uint32)])
+        self.counts = np.concatenate([self.counts, np.fromiter(map(len, found), np.int64, len(plain)),
+                                      np.bincount(np.array(rest.word_ids, np.int64), minlength=len(others))])
+        return first + np.where(is_plain, np.cumsum(is_plain) - 1, len(plain) + np.cumsum(~is_plain) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text followed by the end id, and how many each has with it."""
@@ -158,10 +173,11 @@ class WordTokens:
         last_word = np.cumsum(pc.list_value_length(words).to_numpy())
         words = words.flatten().dictionary_encode()
         known = words.dictionary.to_pylist()
-        new = [w for w in known if w not in self.numbers]
-        if new:
-            self._learn(new)
-        number = np.fromiter(map(self.numbers.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
+        number = np.fromiter(map(self.numbers.get, known, repeat(-1)), np.int64, len(known))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = self._learn([known[i] for i in new.tolist()])
+        number = number[words.indices.to_numpy()]
         starts, per_word = np.cumsum(self.counts) - self.counts, self.counts[number]
         ids = self.ids[runs(starts[number], per_word)]
         ends = np.append(0, np.cumsum(per_word))[last_word]
@@ -219,7 +235,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, id_col: str
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, start, waiting, size = _tokenizer(told.value), 0, 0, [], 0
         for batch in batches:
-            for some in slices(batch, "text"):
+            for some in slices(batch, "text", BATCH_BYTES):
                 ids, counts = tokens.encode(some.column("text"))
                 part = some.column("part")[0].as_py()
                 waiting.append((some.column("doc_id"), ids, counts))
