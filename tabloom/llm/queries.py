@@ -73,12 +73,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as token ids and back again, with digests of both."""
-    path = bpe.default_vocabulary()
-    ids = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(ids, path).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(docs, bpe.default_vocabulary(), decoded="text").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
