@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.llm import bpe, decontaminate, passages, simhash, toxicity
-from tabloom.llm.tables import stored
+from tabloom.llm.tables import row_key, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,10 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near copies; one without an id can't be told apart and goes."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, radius=2)
-    first = stored(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near copies. Id and text tell documents apart, so a missing or repeated id loses none."""
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select("_key", "text"), id_col="_key", shingle=3, radius=2)
+    first = stored(groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct())
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,15 +40,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that contain a benchmark item, word for word or with other numbers and names."""
-    leaks = decontaminate.find_benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(stored(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    leaks = decontaminate.find_benchmark_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="_key")
+    return keyed.join(stored(leaks.select("_key").distinct()), "_key", "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    path = bpe.default_vocabulary()
-    ids = bpe.encode(docs.select("doc_id", "lang", "source", "text"), path).drop("text")
-    return bpe.decode(ids, path, name="text").withColumn("n_tokens", F.size("token_ids").cast("long"))
+    ids = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.default_vocabulary(), decoded="text")
+    return ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
