@@ -29,9 +29,9 @@ WORDS = CLASSES * CLASS_WORDS
 FREQUENT = 100_000
 HIDDEN = 24
 #: Steps after which backpropagation is cut, texts side by side, rounds of averaging, and one text in so many a round learns from.
-WINDOW, SIDE_BY_SIDE, ROUNDS, SHARE = 16, 128, 2, 1
-#: Stands for the end of a text.
-END = np.uint64(0x454E44)
+WINDOW, SIDE_BY_SIDE, ROUNDS, SHARE = 16, 256, 2, 2
+#: Stands for the end of a text, which always is the first of the single words.
+END, END_SYMBOL = np.uint64(0x454E44), 0
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,16 +101,20 @@ class Network:
         return new + keep * (h - new), keep, reset, new, u[:, 2 * HIDDEN:]
 
     def predict(self, h: np.ndarray, symbols: np.ndarray, slopes: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Natural log probability of each symbol after state ``h``; with ``slopes``, adds the loss's and returns those of ``h``."""
-        single = symbols < WORDS
-        group = np.where(single, symbols // CLASS_WORDS, symbols - WORDS + CLASSES)
+        """Natural log probability of each symbol after state ``h``; with ``slopes``, adds the loss's and returns those of ``h``.
+
+        A symbol of -1 is none: it has no part in the slopes.
+        """
+        single, none = (symbols < WORDS) & (symbols >= 0), symbols < 0
+        group = np.where(none, 0, np.where(single, symbols // CLASS_WORDS, symbols - WORDS + CLASSES))
         rows, back = np.arange(len(h)), None
         out, chance = _choose(h @ self.to_class + self.class_bias, group)
         if slopes is not None:
             error = chance()
             error[rows, group] -= 1
-            slopes[3] += h.T @ error
-            slopes[4] += error.sum(axis=0)
+            error[none] = 0
+            slopes[2] += h.T @ error
+            slopes[3] += error.sum(axis=0)
             back = error @ self.to_class.T
         order = np.flatnonzero(single)
         order = order[np.argsort(group[order], kind="stable")]
@@ -123,8 +127,8 @@ class Network:
             if slopes is not None:
                 error = chance()
                 error[np.arange(len(at)), word] -= 1
-                slopes[5][c] += h[at].T @ error
-                slopes[6][c] += error.sum(axis=0)
+                slopes[4][c] += h[at].T @ error
+                slopes[5][c] += error.sum(axis=0)
                 back[at] += error @ self.to_word[c].T
         return out, back
 
@@ -147,35 +151,48 @@ class Network:
                 total += np.bincount(np.concatenate(of), self.predict(np.concatenate(states), np.concatenate(seen))[0], len(counts))
         return total
 
-    def learn(self, symbols: np.ndarray, counts: np.ndarray, rate: float, memory: list[np.ndarray]) -> None:
-        """One pass over texts laid end to end in ``SIDE_BY_SIDE`` rows, the state carried from window to window."""
-        width = len(symbols) // SIDE_BY_SIDE
-        rows, h = symbols[:width * SIDE_BY_SIDE].reshape(SIDE_BY_SIDE, width).T, np.zeros((SIDE_BY_SIDE, HIDDEN), np.float32)
-        end = symbols[counts[0] - 1]
+    def learn(self, symbols: np.ndarray, rate: float, memory: list[np.ndarray]) -> None:
+        """One pass over texts laid end to end in up to ``SIDE_BY_SIDE`` rows, the state carried from window to window."""
+        side = min(max(len(symbols) // (4 * WINDOW), 1), SIDE_BY_SIDE)
+        width = -(-len(symbols) // side)
+        rows = np.full(side * width, -1)  # what is missing at the end of the last rows isn't learnt from
+        rows[:len(symbols)] = symbols
+        rows, h = np.ascontiguousarray(rows.reshape(side, width).T), np.zeros((side, HIDDEN), np.float32)
         for t in range(0, width, WINDOW):
             window, past, states = rows[t:t + WINDOW], [], []
-            for now in window:
+            goes_on = (window != END_SYMBOL).astype(np.float32)[:, :, None]  # after its end the next text starts afresh
+            for now, same in zip(window, goes_on):
                 states.append(h)
                 new = self.step(now, h)
                 past.append(new[1:])
-                h = new[0] * (now != end)[:, None]  # the next text starts afresh
-            slopes = [np.zeros_like(p) for p in self.parts()]
-            back = self.predict(np.concatenate(states), window.ravel(), slopes)[1].reshape(len(window), SIDE_BY_SIDE, HIDDEN)
-            carried = np.zeros_like(h)
-            for now, before, (keep, reset, new, u), own in zip(window[::-1], states[::-1], past[::-1], back[::-1]):
-                carried = carried * (now != end)[:, None]
+                h = new[0] * same
+            slopes = [np.zeros_like(p) for p in self.parts()[1:]]
+            back = self.predict(np.concatenate(states), window.ravel(), slopes)[1].reshape(len(window), side, HIDDEN)
+            carried, n = np.zeros_like(h), 2 * HIDDEN
+            inner, outer = (np.empty((*window.shape, 3 * HIDDEN), np.float32) for _ in range(2))
+            for k in range(len(window) - 1, -1, -1):
+                keep, reset, new, u = past[k]
+                carried = carried * goes_on[k]
                 d_new = carried * (1 - keep) * (1 - new * new)
-                gates = np.hstack([carried * (before - new) * keep * (1 - keep), d_new * u * reset * (1 - reset)])
-                inner = np.hstack([gates, d_new * reset])
-                slopes[1] += before.T @ inner
-                outer = np.hstack([gates, d_new])
-                np.add.at(slopes[0], now, outer)
-                slopes[2] += outer.sum(axis=0)
-                carried = carried * keep + inner @ self.state.T + own
-            for p, g, m in zip(self.parts(), slopes, memory):
+                outer[k, :, :HIDDEN] = carried * (states[k] - new) * keep * (1 - keep)
+                outer[k, :, HIDDEN:n] = d_new * u * reset * (1 - reset)
+                outer[k, :, n:] = d_new
+                inner[k, :, :n], inner[k, :, n:] = outer[k, :, :n], d_new * reset
+                carried = carried * keep + inner[k] @ self.state.T + back[k]
+            inner, outer = inner.reshape(-1, 3 * HIDDEN), outer.reshape(-1, 3 * HIDDEN)
+            slopes[0] += np.concatenate(states).T @ inner
+            slopes[1] += outer.sum(axis=0)
+            order = np.argsort(window.ravel(), kind="stable")
+            seen, first = np.unique(window.ravel()[order], return_index=True)
+            rate_of = lambda g, m: rate * g / (np.sqrt(m) + 1e-6)
+            known = slice(int(seen[0] < 0), None)
+            g = np.add.reduceat(outer[order], first)[known] / window.size
+            memory[0][seen[known]] += g * g
+            self.input[seen[known]] -= rate_of(g, memory[0][seen[known]])  # only words of the window change theirs
+            for p, g, m in zip(self.parts()[1:], slopes, memory[1:]):
                 g /= window.size
                 m += g * g
-                p -= rate * g / (np.sqrt(m) + 1e-6)
+                p -= rate_of(g, m)
 
 
 @dataclass
@@ -214,15 +231,14 @@ def train_network(df: DataFrame, frequent: Frequent, text_col: str = "text", rou
     for turn in range(rounds):
         start = context.broadcast((network.packed(), frequent))
 
-        def learn(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + turn)) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], rate: float = 0.2 / (1 + turn)) -> Iterator[pa.RecordBatch]:
             values, known = start.value
             own, memory, seen = Network().unpack(values), [np.full_like(p, 1e-4) for p in Network().parts()], 0
             for batch in batches:
                 for part in slices(batch, text_col):
-                    tokens, endings, counts = _tokens(find_words(part.column(text_col), lower=True))
-                    if len(tokens) >= SIDE_BY_SIDE:
-                        own.learn(known.look_up(tokens, endings)[0], counts, rate, memory)
-                        seen += len(tokens)
+                    tokens, endings, _ = _tokens(find_words(part.column(text_col), lower=True))
+                    own.learn(known.look_up(tokens, endings)[0], rate, memory)
+                    seen += len(tokens)
             if seen:
                 yield pa.record_batch([pa.array([seen]), pa.array([(own.packed() * np.float64(seen)).tobytes()], pa.binary())], ["n", "total"])
 
@@ -248,7 +264,7 @@ def score_texts(df: DataFrame, training: DataFrame, text_col: str = "text", roun
     df, spark = df.drop(*new), df.sparkSession
     counts = stored(count_words(training, text_col))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    top = counts.orderBy(F.col("token") != int(END), F.desc("n"), "token").limit(FREQUENT).toArrow()
     tokens, n = top.column("token").to_numpy().view(np.uint64), top.column("n").to_numpy()
     shares = np.full(ENDINGS, 0.1)
     for r in counts.groupBy("ending").agg(F.sum(F.col("n") + 0.1).alias("n")).collect():

@@ -5,12 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tabloom.llm import (bpe, components, decontaminate, html, language_id, language_model, passages, quality, simhash, toxicity,
                          urls)
+from tabloom.llm.words import find_words
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 TABLE = "doc_id long, text string, source string, n_words string"
@@ -276,6 +278,44 @@ def test_the_network_learns_from_every_text(spark):
         assert not np.array_equal(language_model.train_network(one, frequent).packed(), untrained)
 
 
+def counted(texts):
+    """Every word of the texts as one that the network predicts by itself, the end of a text first."""
+    tokens = [np.concatenate(x) for x in zip(*(language_model._tokens(find_words(pa.array([t]), lower=True)) for t in texts))]
+    values, n = np.unique(tokens[0], return_counts=True)
+    ranks = np.argsort(np.argsort(values != language_model.END, kind="stable"))
+    return language_model.Frequent(values, n, ranks, np.full(language_model.ENDINGS, 0.1)), tokens
+
+
+def test_the_network_learns_from_short_texts(spark):
+    texts = [f"one two{i % 2} three{i % 2} four five" for i in range(20)]
+    known, (tokens, endings, counts) = counted(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    score = lambda network: network.score(known.look_up(tokens, endings)[0], counts).sum()
+    assert score(language_model.train_network(df, known, rounds=12, share=1)) > 0.8 * score(language_model.Network().start_from(known))
+
+
+def test_scores_follow_the_definition_step_by_step():
+    known, (tokens, endings, counts) = counted(["a b c a b", "", "c c b a d e f g h i j k l m n o p q r s", "a"])
+    network, size = language_model.Network().start_from(known), language_model.HIDDEN
+    symbols = known.look_up(tokens, endings)[0]
+    symbols[3] = language_model.WORDS + 5  # a word that only its ending class stands for
+    sigmoid, softmax = lambda x: 1 / (1 + np.exp(-x)), lambda x: np.exp(x) / np.exp(x).sum()
+    expected, at = [], 0
+    for n in counts:
+        h, total = np.zeros(size), 0.0
+        for s in symbols[at:at + n]:
+            group = s // language_model.CLASS_WORDS if s < language_model.WORDS else s - language_model.WORDS + language_model.CLASSES
+            total += np.log(softmax(h @ network.to_class + network.class_bias)[group])
+            if s < language_model.WORDS:
+                total += np.log(softmax(h @ network.to_word[group] + network.word_bias[group])[s % language_model.CLASS_WORDS])
+            x, u = np.split(network.input[s] + network.bias, 3), np.split(h @ network.state, 3)
+            keep, reset = sigmoid(x[0] + u[0]), sigmoid(x[1] + u[1])
+            h = keep * h + (1 - keep) * np.tanh(x[2] + reset * u[2])
+        expected.append(total)
+        at += n
+    assert network.score(symbols, counts) == pytest.approx(expected, rel=1e-4)
+
+
 def test_empty_tables_give_empty_results(spark, odd_rows):
     none = odd_rows.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
