@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloom.llm.tables import let, stored
+from tabloom.llm.tables import broadcast_if_small, let, stored
 from tabloom.llm.words import slices
 
 #: Elements that never hold main text, elements that stand alone, and elements that don't end a block of text.
@@ -38,6 +38,10 @@ TEMPLATE_WORDS = set("ad ads advert adverts advertisement sponsored promo banner
                      "sidebar complementary contentinfo comment comments disqus cookie cookies consent notice newsletter subscribe signup "
                      "login share sharing social related popup modal search".split())
 CONTENT_TAGS = {"html", "body", "main", "article"}
+#: What such a word may be joined with in one name, as in ``ad-slot`` or ``site-footer``. ``no-sidebar`` and the like say nothing.
+_BEFORE = "site page main top bottom left right user post article social google".split()
+_BEHIND = "list slot box container wrapper wrap area section block unit bar banner widget links buttons form menu item left right top bottom".split()
+_TEMPLATE_NAME = re.compile(rf"(({'|'.join(_BEFORE)})[-_])?({'|'.join(sorted(TEMPLATE_WORDS))})([-_]({'|'.join(_BEHIND)}))*")
 #: Elements that a start tag of the same kind or another block closes.
 LEFT_OPEN = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
@@ -45,6 +49,9 @@ LEFT_OPEN = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 
 #: How much a node's importance counts in an article, and where most of its text is links.
 IN_ARTICLE, IN_LINKS = 2.0, 0.5
+#: Text has to stand on so many distinct pages of a host to be template. A page that would lose more than this share of its
+#: text is another version of a page, not one made from the same template.
+MIN_PAGES, MOST = 4, 0.8
 #: Weight that presentation leaves to content for each child of a node.
 CONTENT_WEIGHT = 0.9
 _PRIME, _BASE = (1 << 61) - 1, 0x9E3779B97F4A7C1
@@ -83,6 +90,7 @@ class _Page(HTMLParser):
         self.nodes: list[tuple] = []
         self.text: list[str] = []
         self.linked = self.links = 0
+        self.skipped, self.skipped_in = [], 0  # inline elements of which the outermost is a named template part
         self.all_length = self.all_linked = 0
 
     def end_block(self) -> None:
@@ -100,6 +108,8 @@ class _Page(HTMLParser):
 
     def end_element(self) -> None:
         e = self.open.pop()
+        if len(self.open) < self.skipped_in:
+            self.skipped = []
         if len(self.blocks) > e.start:
             if self.nodes and self.nodes[-1][-2:] == (e.start, len(self.blocks)):
                 self.nodes.pop()
@@ -108,7 +118,12 @@ class _Page(HTMLParser):
             self.nodes.append((e.path, _key(*e.children), self.content(e.start), len(e.children), weight, e.start, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+        named = tag not in CONTENT_TAGS and any(map(_TEMPLATE_NAME.fullmatch, names.split()))
         if tag in INLINE_TAGS:
+            if (named or self.skipped) and tag not in EMPTY_TAGS:
+                self.skipped_in = self.skipped_in if self.skipped else len(self.open)
+                self.skipped.append(tag)
             self.links += tag == "a"
             if tag == "br":
                 self.text.append(" ")
@@ -116,12 +131,9 @@ class _Page(HTMLParser):
         self.end_block()
         if tag in EMPTY_TAGS:
             return
-        last = self.open[-1].tag
-        if last in LEFT_OPEN and (LEFT_OPEN[last] is None or tag in LEFT_OPEN[last]):
+        while (last := self.open[-1].tag) in LEFT_OPEN and (LEFT_OPEN[last] is None or tag in LEFT_OPEN[last]):
             self.end_element()
         parent = self.open[-1]
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        named = tag not in CONTENT_TAGS and bool(set(names.split()) & TEMPLATE_WORDS)
         template = parent.template or tag in TEMPLATE_TAGS and not (tag == "header" and parent.article) or named \
             or any(k == "hidden" for k, _ in attrs)
         kind = f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}"
@@ -134,6 +146,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE_TAGS:
             self.links = max(0, self.links - (tag == "a"))
+            if tag in self.skipped:
+                del self.skipped[len(self.skipped) - 1 - self.skipped[::-1].index(tag):]
             return
         self.end_block()
         if any(e.tag == tag for e in self.open):
@@ -142,6 +156,8 @@ class _Page(HTMLParser):
             self.end_element()
 
     def handle_data(self, data: str) -> None:
+        if self.skipped:
+            return
         self.text.append(data)
         if self.links:
             self.linked += len(data)
@@ -175,16 +191,16 @@ def _entropy(m: Column, total: Column) -> Column:
 
 
 def template_branches(pages: DataFrame, min_importance: float) -> DataFrame:
-    """``_host`` and ``low``: hashes of path and content of the branches that are cut.
+    """``_node``: hashes of host, path and content of the branches that are cut.
 
     A node's importance is the entropy of its content over the host's distinct
     pages, raised towards that of its presentation the more children it has.
-    Text that only one distinct page has is never template.
+    Text that fewer than ``MIN_PAGES`` distinct pages have is never template.
     """
     nodes = pages.select("_host", "_page", F.inline("_nodes"))
     value = lambda says, name: F.struct(F.lit(says).alias("says"), F.col(name).alias("value"))
     values = F.when(F.col("children") > 0, F.array(value(True, "content"), value(False, "look"))).otherwise(F.array(value(True, "content")))
-    seen = (nodes.select("_host", "_page", "path", "children", "weight", F.explode(values).alias("x"))
+    seen = stored(nodes.select("_host", "_page", "path", "children", "weight", F.explode(values).alias("x"))
             .groupBy("_host", "path", "x", "_page").agg(F.max("children").alias("children"), F.max("weight").alias("weight"))
             .groupBy("_host", "path", "x").agg(F.count("*").alias("n"), F.sum("children").alias("children"), F.sum("weight").alias("weight")))
     says, n = F.col("x.says"), F.col("n")
@@ -193,9 +209,13 @@ def template_branches(pages: DataFrame, min_importance: float) -> DataFrame:
     content, look = measure(says), measure(~says)
     share = 1 - F.pow(F.lit(CONTENT_WEIGHT), total(says, F.col("children")) / total(says, n))
     importance = (content + share * F.greatest(look - content, F.lit(0.0))) * total(says, F.col("weight")) / total(says, n)
-    repeated = F.collect_list(F.when(says & (n > 1), F.xxhash64("path", "x.value")))
-    return (seen.groupBy("_host", "path").agg(importance.alias("importance"), repeated.alias("repeated")).where(F.col("importance") < min_importance)
-            .groupBy("_host").agg(F.flatten(F.collect_list("repeated")).alias("low")))
+    low = seen.groupBy("_host", "path").agg(importance.alias("importance")).where(F.col("importance") < min_importance)
+    repeated = seen.where(says & (n >= MIN_PAGES)).select("_host", "path", F.col("x.value").alias("content"))
+    return repeated.join(broadcast_if_small(stored(low)), ["_host", "path"]).select(_node_key(F.col("path"), F.col("content")).alias("_node"))
+
+
+def _node_key(path: Column, content: Column) -> Column:
+    return F.xxhash64(F.col("_host"), path, content)
 
 
 def extract_main_text(df: DataFrame, html_col: str = "html", url_col: str = "url", min_importance: float = 0.6) -> DataFrame:
@@ -221,10 +241,14 @@ def extract_main_text(df: DataFrame, html_col: str = "html", url_col: str = "url
     node = pa.list_(pa.struct([(f.name, pa.float64() if f.name == "weight" else pa.int64()) for f in NODE]))
     schema = T.StructType([*others, T.StructField("_host", T.StringType()), T.StructField("_page", T.LongType()),
                            T.StructField("_texts", T.ArrayType(T.StringType())), T.StructField("_nodes", T.ArrayType(NODE))])
-    pages = stored(df.withColumn("_host", host).select(*[f.name for f in others], "_host", html_col).mapInArrow(parse, schema))
-    low = stored(template_branches(pages, min_importance))
-    known = F.array_intersect(F.transform("_nodes", lambda n: F.xxhash64(n.path, n.content)), F.col("low"))
-    cut = let(known, lambda keys: F.filter("_nodes", lambda n: F.array_contains(keys, F.xxhash64(n.path, n.content))))
-    kept = let(cut, lambda nodes: F.filter("_texts", lambda _, i: ~F.exists(nodes, lambda n: (n.start <= i) & (i < n.end))))
-    return pages.join(low, "_host", "left").select(
-        *[f.name for f in others], F.array_join(F.when(F.col("low").isNull(), F.col("_texts")).otherwise(kept), "\n").alias("text"))
+    pages = df.withColumn("_host", host).select(*[f.name for f in others], "_host", html_col).mapInArrow(parse, schema)
+    pages = stored(pages.withColumn("_row", F.monotonically_increasing_id()))
+    low = broadcast_if_small(stored(template_branches(pages, min_importance)))
+    nodes = pages.select("_row", "_host", F.inline("_nodes"))
+    cut = (nodes.withColumn("_node", _node_key(F.col("path"), F.col("content"))).join(low, "_node", "left_semi")
+           .groupBy("_row").agg(F.collect_list(F.struct("start", "end")).alias("_cut")))
+    kept = F.filter("_texts", lambda _, i: ~F.exists("_cut", lambda n: (n.start <= i) & (i < n.end)))
+    length = lambda texts: F.length(F.array_join(texts, ""))
+    text = F.when(F.col("_cut").isNull(), F.col("_texts")).otherwise(
+        let(kept, lambda k: F.when(length(k) < (1 - MOST) * length(F.col("_texts")), F.col("_texts")).otherwise(k)))
+    return pages.join(broadcast_if_small(stored(cut)), "_row", "left").select(*[f.name for f in others], F.array_join(text, "\n").alias("text"))
