@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tables import let, stored
+from tabloom.llm.tables import broadcast_if_small, let, stored
 from tabloom.llm.windows import split_words, window_hashes
 
 SYMBOLS = r"[#*$%&|<>]+"
@@ -55,19 +55,19 @@ def text_measures(text: Column, window: int = 8) -> Column:
 def host_rates(judged: DataFrame, host_col: str, rules: list[str]) -> DataFrame:
     """Per host: documents, failures of each rule, and each rule's shrunk failure rate.
 
-    The prior's strength is fitted by moments to the hosts' own rates. If all
-    hosts fail alike, or there is only one, the prior is as strong as
-    ``n_docs`` of an average host.
+    The prior's strength is fitted by moments: of the spread of the hosts' own
+    rates, the part that chance gives to hosts of their sizes is taken off
+    first. If nothing is left, all documents together say what a host's rate is.
     """
     hosts = stored(judged.groupBy(host_col).agg(
         F.count("*").alias("n_docs"), *[F.sum(F.col(r).cast("long")).alias(f"{r}_n") for r in rules]))
     share = {r: F.col(f"{r}_n") / F.col("n_docs") for r in rules}
-    fit = hosts.agg(F.avg("n_docs").alias("size"), *[F.avg(share[r]).alias(f"{r}_m") for r in rules],
-                    *[F.var_pop(share[r]).alias(f"{r}_v") for r in rules]).first()
+    fit = hosts.agg(F.sum("n_docs").alias("all"), F.avg(1 / F.col("n_docs")).alias("chance"),
+                    *[F.avg(share[r]).alias(f"{r}_m") for r in rules], *[F.var_pop(share[r]).alias(f"{r}_v") for r in rules]).first()
     for r in rules:
-        mean, spread = fit[f"{r}_m"] or 0.0, fit[f"{r}_v"] or 0.0
-        weight = mean * (1 - mean) / spread - 1 if spread > 0 else fit["size"] or 1.0
-        weight = min(max(weight, 1.0), fit["size"] or 1.0)
+        mean, most = fit[f"{r}_m"] or 0.0, float(fit["all"] or 1)
+        spread = (fit[f"{r}_v"] or 0.0) - mean * (1 - mean) * (fit["chance"] or 0.0)
+        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), most) if spread > 0 else most
         hosts = hosts.withColumn(f"{r}_rate", (F.col(f"{r}_n") + mean * weight) / (F.col("n_docs") + weight))
     return hosts
 
@@ -93,5 +93,5 @@ def judge_quality(df: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     rules = ["too_short", "repetitive"]
     rates = host_rates(judged.where(F.col(host_col).isNotNull()), host_col, rules)
     verdicts = stored(rates.select(host_col, F.greatest(*[f"{r}_rate" for r in rules]).alias("host_rate")))
-    return judged.join(verdicts, host_col, "left").withColumn(
+    return judged.join(broadcast_if_small(verdicts), host_col, "left").withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_host_rate))

@@ -22,7 +22,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document, whether it fails by itself, and whether it and its source are good enough to keep."""
-    return quality.judge_quality(_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality.judge_quality(_table(spark, folder, "documents"))
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def url_filters(spark: SparkSession, folder: str) -> DataFrame:
