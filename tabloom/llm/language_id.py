@@ -100,7 +100,9 @@ class LanguageModel:
     offsets: np.ndarray
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Language and score of every text."""
+        """Language and score of every text; without a known language ``und`` and 0."""
+        if not self.groups:
+            return np.full(len(column), "und", object), np.zeros(len(column))
         chance = 1 / (1 + np.exp(-3 * (_sums(column, self.weights) + self.offsets))) if self.duels else None
 
         def best(members: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,15 +126,16 @@ class LanguageModel:
 
 
 def train_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Train on about ``per_language`` texts of each language, picked by a hash of the text; rows with a null are left out.
+    """Train on about ``per_language`` texts of each language, drawn by a hash of text and row, so that copies count like other rows.
 
-    The rows picked are bounded, so the machines are trained where this is called.
+    Rows with a null are left out. The rows drawn are bounded, so the machines
+    are trained where this is called. Without any, the model knows no language.
     """
     df = df.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     counts = {r["lang"]: r["count"] for r in df.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+        return LanguageModel({}, [], np.zeros((FEATURES, 0)), np.zeros(0))
+    draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
     picked = F.lit(False)
     for lang, n in counts.items():
         picked = picked | ((F.col("lang") == lang) & (draw < per_language / n))

@@ -114,14 +114,14 @@ def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 50
 
 def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS, size: int = FEATURES,
                    penalty: float = 1e-5, fairness: float = 1.0) -> ToxicityModel:
-    """Train on about ``rows`` labelled texts, picked by a hash of the text. A null text counts as empty, a null label as none.
+    """Train on about ``rows`` labelled texts, drawn by a hash of text and row. A null text counts as empty, a null label as none.
 
     Spark counts every feature of those texts by label. The ``size`` features
     that tell most enter the model, if toxic texts have them far more often.
     """
     df = df.where(F.col(label_col).isNotNull()).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
     n = df.count()
-    picked = stored(df.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (1 << 30) * min(1.0, rows / max(1, n))))
+    picked = stored(df.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) < (1 << 30) * min(1.0, rows / max(1, n))))
     classes = {r["label"]: r["count"] for r in picked.groupBy("label").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,16 @@ def test_a_failing_host_takes_its_good_documents_with_it(spark):
     assert not any(kept[i] for i in range(40)) and all(kept[i] for i in range(40, 80)) and kept[99]
 
 
+def test_host_rates_are_drawn_to_the_mean_of_all_hosts(spark):
+    hosts = {"a": (40, 30), "b": (10, 1), "c": (5, 0), "d": (100, 12), "e": (2, 1)}
+    df = spark.createDataFrame([(h, i < failed) for h, (n, failed) in hosts.items() for i in range(n)], "source string, short boolean")
+    share = np.array([failed / n for n, failed in hosts.values()])
+    mean, chance = share.mean(), np.mean([1 / n for n, _ in hosts.values()])
+    weight = mean * (1 - mean) / (share.var() - mean * (1 - mean) * chance) - 1
+    found = {r.source: r.short_rate for r in quality.host_rates(df, "source", ["short"]).collect()}
+    assert found == pytest.approx({h: (failed + mean * max(weight, 1)) / (n + max(weight, 1)) for h, (n, failed) in hosts.items()})
+
+
 def test_site_rules_decide_by_length_and_words_by_default(spark):
     rules = [urls.site_rule("block", "net/"), urls.site_rule("allow", "example.net/en/"), *urls.WORD_RULES]
     cases = {"https://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -210,6 +220,26 @@ def test_only_whole_names_mark_templates_and_never_the_page_or_article(spark):
     assert main_texts(spark, pages) == ["One", "Two", "Three", "Four"]
 
 
+def test_versions_of_an_article_keep_their_text(spark):
+    lines = [f"<p>Line {i} of a long article about rivers</p>" for i in range(12)]
+    pages = ["<article>" + "".join(lines[:5]) + f"<p>Changed {v}</p>" + "".join(lines[5:]) + "</article>" for v in range(6)]
+    for n in (2, 6):
+        assert [len(t.split("\n")) for t in main_texts(spark, pages[:n])] == [13] * n
+
+
+def test_joined_names_inline_adverts_and_open_list_items(spark):
+    pages = ["<div class='ad-slot'>buy</div><p>One <span class=advert>buy <b>now</b></span>more</p><div class=comment-list>me too</div>",
+             "<ul><li class=ad><p>buy<li>Real content</ul>", "<p><span class=ad>buy</p><p>Two</p>", "<div class=no-comment>Three</div><div id=site-footer>end</div>"]
+    assert main_texts(spark, pages) == ["One more", "Real content", "Two", "Three"]
+
+
+def test_a_site_without_telling_names_loses_its_template(spark):
+    page = ("<div><div class=a1><p>Our house paper since 1950</p><p>{1}</p></div><div class=b2><h2>News {0}</h2><p>In town {0} people met and talked for long</p>"
+            "</div><div class=c3><p>Write to us at the office</p></div></div>")
+    found = main_texts(spark, [page.format(i, "Open from nine to five") for i in range(12)])
+    assert found == [f"News {i}\nIn town {i} people met and talked for long" for i in range(12)]
+
+
 def test_token_ids_equal_those_of_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = bpe.default_vocabulary()
@@ -325,3 +355,11 @@ def test_empty_tables_give_empty_results(spark, odd_rows):
                html.extract_main_text(spark.createDataFrame([], "url string, html string")),
                urls.filter_urls(spark.createDataFrame([], "url string"), urls.WORD_RULES)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_classifiers_without_labelled_texts(spark):
+    none = spark.createDataFrame([], "text string, lang string, toxic int")
+    ask = spark.createDataFrame([("some text",), (None,)], "text string")
+    assert {(r.lang_pred, r.score) for r in language_id.identify_language(ask, language_id.train_languages(none)).collect()} == {("und", 0.0)}
+    assert language_id.identify_language(ask.limit(0), language_id.train_languages(none)).count() == 0
+    assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(ask, toxicity.train_toxicity(none)).collect())
