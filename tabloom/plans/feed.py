@@ -8,6 +8,7 @@ of times, so deliveries may come late, twice or out of order.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,30 @@ def newest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy(CREDIT).agg(F.max(F.struct(*ENTRY)).alias("_e")).select(CREDIT, "_e.*")
 
 
-def apply_delivery(current: Stage, entries: DataFrame, name: str) -> None:
-    """Merge one delivery into the stored credits, unless the delivery of that name is already in them."""
-    known = {marker.split("-", 1)[1] for marker in current.versions()}
+def applied_deliveries(current: Stage) -> tuple[str | None, set[str]]:
+    """The build that the stored credits belong to, and the deliveries in it.
+
+    A version is named after its build and the delivery that it added.
+    """
+    names = [marker.split("-", 1)[1].split(".", 1) for marker in current.versions()]
+    build = names[-1][0] if names else None
+    return build, {delivery for own, delivery in names if own == build}
+
+
+def apply_delivery(current: Stage, entries: DataFrame, name: str, anew: bool = False) -> None:
+    """Merge one delivery into the stored credits, unless the delivery of that name is already in them.
+
+    ``anew`` starts another build with this delivery alone.
+    """
+    build, known = applied_deliveries(current)
+    if anew or build is None:
+        build, known = uuid.uuid4().hex[:12], set()
     if name in known:
         return
     entries = entries.select(CREDIT, *ENTRY)
     if known:
         entries = current.read().unionByName(entries)
-    current.write(newest_entries(entries), version=name)
+    current.write(newest_entries(entries), version=f"{build}.{name}")
 
 
 def applicant_credits(current: DataFrame) -> DataFrame:
@@ -46,16 +62,19 @@ def applicant_credits(current: DataFrame) -> DataFrame:
 def bureau_deliveries_apply(spark: SparkSession, base: str) -> DataFrame:
     """Apply each delivery of the feed as an update of its own and summarise the credits per applicant.
 
-    A stopped run goes on after the last delivery stored. A delivery that has
-    gained rows since then counts as a new one.
+    A stopped run goes on after the last delivery stored. If a delivery that is
+    in the stored credits has changed or is gone, they are built anew.
     """
     job = Job(spark, base, "bureau_feed")
     feed, current = job.tables.bureau_deliveries, job.stage("current_credits")
+    rows = F.sum(F.xxhash64(CREDIT, *ENTRY).cast("decimal(38,0)"))
     # one row per delivery
-    parts = feed.groupBy("delivery").agg(F.count(F.lit(1)).alias("n"), F.max("entry_id").alias("last")).collect()
-    for part in sorted(parts, key=lambda p: (p["last"], str(p["delivery"]))):
-        name = hashlib.sha1(repr(tuple(part)).encode()).hexdigest()[:16]
-        apply_delivery(current, feed.where(F.col("delivery").eqNullSafe(F.lit(part["delivery"]))), name)
+    parts = feed.groupBy("delivery").agg(F.count(F.lit(1)).alias("n"), F.max("entry_id").alias("last"), rows.alias("rows")).collect()
+    names = {hashlib.sha1(repr(tuple(p)).encode()).hexdigest()[:16]: p for p in sorted(parts, key=lambda p: (p["last"], str(p["delivery"])))}
+    anew = not applied_deliveries(current)[1] <= set(names)
+    for name, part in names.items():
+        apply_delivery(current, feed.where(F.col("delivery").eqNullSafe(F.lit(part["delivery"]))), name, anew)
+        anew = False
     return applicant_credits(current.read() if parts else newest_entries(feed))
 
 

@@ -9,12 +9,15 @@ partitioned by the mark, and the report counts the written partitions.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY, bureau_rollup_long, stack_applications
-from tabloom.sources.stores import Stage, upsert
+from tabloom.sources.stores import Stage, content_tag, list_names
 
 DEDUPE_TABLES = ["installments", "pos_cash_balance", "bureau_balance", "price_history"]
 
@@ -110,38 +113,45 @@ def application_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 class BureauBlock:
-    """Stored per-applicant bureau roll-up, kept current as bureau deliveries arrive.
+    """Stored per-applicant bureau roll-up, kept current as deliveries of credits and monthly balances arrive.
 
-    Each delivery is stored once under its name (a rerun finds it committed
-    and changes nothing). The applicants it touches are recomputed from all
-    their stored credits and replace their rows in the block; other
-    applicants keep theirs.
+    Each delivery is stored under its name. The applicants that a new one
+    touches, by a credit or by a balance of theirs, are recomputed from all
+    stored deliveries; others keep their rows. The same delivery again changes
+    nothing. If one comes again with other rows, it replaces its earlier rows,
+    and as those may have touched anyone, the block is built anew.
     """
 
     def __init__(self, job: Job):
         self.job = job
         self.block = job.stage("bureau_block_merged")
-        self.balance = job.stage("bureau_balance_delivered")
-
-    def _deliveries(self) -> DataFrame:
-        folder = f"{self.job.folder}/stages/bureau_deliveries"
-        from tabloom.sources.stores import list_names
-        names = list_names(self.job.spark, folder)
-        frames = [Stage(self.job.spark, f"{folder}/{n}").read() for n in names]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+
+    def _stored(self, kind: str, name: str) -> Stage:
+        return self.job.stage(f"bureau_block_{kind}/{name}")
+
+    def _all(self, kind: str, like: DataFrame) -> DataFrame:
+        names = list_names(self.job.spark, self.job.stage(f"bureau_block_{kind}").folder)
+        stages = [s for s in (self._stored(kind, n) for n in names) if s.exists()]
+        return reduce(DataFrame.unionByName, [s.read() for s in stages], like.limit(0))
 
     def deliver(self, name: str, bureau: DataFrame, balance: DataFrame | None = None) -> DataFrame:
-        if balance is not None:
-            self.balance.write(balance, version=name)
-        delivered = Stage(self.job.spark, f"{self.job.folder}/stages/bureau_deliveries/{name}").write(
-            bureau, version="delivery")
-        touched = delivered.select(KEY).distinct()
-        credits = self._deliveries().join(touched, KEY, "left_semi")
-        rollup = bureau_rollup_long(credits, self.balance.read())
-        return upsert(self.block, rollup, [KEY], version=name)
+        balance = self.job.tables.bureau_balance.limit(0) if balance is None else balance
+        tag = f"{name}.{content_tag(bureau)}{content_tag(balance)}"
+        merged = [m.split("-", 1)[1].rsplit(".", 1)[0] for m in self.block.versions()]
+        earlier = [m for m in merged if m.startswith(f"{name}.")]
+        if earlier and earlier[-1] == tag:
+            return self.block.read()
+        for kind, rows in (("credits", bureau), ("balances", balance)):
+            self._stored(kind, name).write(rows)
+        credits, balances = self._all("credits", bureau), self._all("balances", balance)
+        kept = None
+        if self.block.exists() and not earlier:
+            touched = bureau.select(KEY).union(credits.join(balance.select("sk_id_bureau"), "sk_id_bureau", "left_semi").select(KEY)).distinct()
+            credits = credits.join(touched, KEY, "left_semi")
+            kept = self.block.read().join(touched, KEY, "left_anti")
+        rollup = bureau_rollup_long(credits, balances)
+        rollup = rollup if kept is None else kept.unionByName(rollup.select(*kept.columns))
+        return self.block.write(rollup, version=f"{tag}.{uuid.uuid4().hex[:8]}")
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:

@@ -53,6 +53,13 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
 
 
+def content_tag(df: DataFrame) -> str:
+    """Short tag of a table's rows in any order; one pass that leaves one row a task."""
+    row = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    found = df.agg(F.count(F.lit(1)), F.sum(row), F.sum(F.pmod(row, F.lit(1_000_003)))).first()
+    return hashlib.sha1(repr((df.columns, *found)).encode()).hexdigest()[:16]
+
+
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file that is never seen half-written; False when it already exists."""
     fs, jpath = _fs(spark, path)

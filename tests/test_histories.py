@@ -60,3 +60,14 @@ def test_deliveries_in_any_order_and_twice(spark, tmp_path):
             feed.apply_delivery(stage, spark.createDataFrame(parts[name], schema), name)
         results.append(sorted(tuple(r) for r in feed.applicant_credits(stage.read()).collect()))
     assert results == [[(10, 1, 1, 2.0, -9), (20, 1, 0, 3.0, -5)]] * 3
+
+
+def test_a_changed_or_missing_delivery_builds_the_credits_anew(spark, tmp_path):
+    """The feed of one folder is cut, changed back and emptied of one delivery between runs."""
+    from tests.oracle import check_against_sql
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    whole = pd.read_parquet(os.path.join(base, "bureau_deliveries.parquet"))
+    for part in (whole, whole[whole["sk_id_curr"] % 2 == 0], whole, whole[whole["delivery"] != "load_3"]):
+        part.to_parquet(tmp_path / "bureau_deliveries.parquet", index=False)
+        spark.catalog.clearCache()
+        check_against_sql(feed.bureau_deliveries_apply(spark, str(tmp_path)), str(tmp_path), feed.BUREAU_DELIVERIES_APPLY_SQL, ["sk_id_curr"])

@@ -37,6 +37,24 @@ def test_bureau_block_deliveries_add_up_to_the_whole_rollup(spark, folder):
     frames_equal(again, out.toPandas(), ["sk_id_curr", "subset", "feature"])
 
 
+def test_bureau_block_follows_changed_deliveries_and_later_balances(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabloom.plans.common import Job
+    job = Job(spark, sf001, "bureau_block_changes")
+    bureau, balance = job.tables.bureau, job.tables.bureau_balance
+    block, key = q.BureauBlock(job), ["sk_id_curr", "subset", "feature"]
+    some, other = F.col("sk_id_curr") % 3 == 0, F.col("sk_id_curr") % 3 == 1
+    half = F.col("sk_id_bureau") % 2 == 0
+    steps = [("a", bureau.where(some), balance.where(half), bureau.where(some), balance.where(half)),
+             ("b", bureau.where(other), balance.where(~half), bureau.where(some | other), balance),  # balances of credits of "a" too
+             ("a", bureau.where(some & half), balance.where(half), bureau.where(some & half | other), balance),  # fewer credits than before
+             ("b", bureau.where(other).limit(0), balance.where(~half), bureau.where(some & half), balance)]
+    for name, credits, balances, all_credits, all_balances in steps:
+        found = block.deliver(name, credits, balances)
+        frames_equal(found, credit.bureau_rollup_long(all_credits, all_balances).toPandas(), key)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sample_rows_draws_distinct_input_rows(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
