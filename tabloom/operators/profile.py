@@ -114,6 +114,8 @@ def class_histogram(df: DataFrame, columns: Sequence[str], target: str, bins: in
 def group_density(df: DataFrame, column: str, group: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density per group on a fixed grid; Scott's bandwidth ``s * n^(-1/5)``.
 
+    A group whose values are all the same has no density: null at every point.
+
     Every value adds its kernel at the grid points inside its own task; the
     partial aggregation leaves one row per (group, point) per task, so the
     shuffle carries ``groups x points`` rows whatever the input size.
@@ -133,12 +135,37 @@ def group_density(df: DataFrame, column: str, group: str, points: int = 100) ->
     contrib = (vals.join(params, "_g")
                .select("_g", "_v", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
                .withColumn("x", gx)
-               .withColumn("_k", F.exp(-F.pow((F.col("x") - F.col("_v")) / F.col("_h"), 2) / 2)
-                           / (F.col("_h") * F.lit(math.sqrt(2 * math.pi)))))
+               .withColumn("_k", F.try_divide(
+                   F.exp(-F.pow(F.try_divide(F.col("x") - F.col("_v"), F.col("_h")), 2) / 2),
+                   F.col("_h") * F.lit(math.sqrt(2 * math.pi)))))
     return (contrib.groupBy("_g", "point", "x").agg(F.avg("_k").alias("density"))
             .select(F.col("_g").alias(group), "point", "x", "density"))
 
 
+def group_densities(df: DataFrame, columns: Sequence[str], group: str, points: int = 100, bins: int = 4096) -> DataFrame:
+    """Kernel density of every listed column per group, as ``group_density`` has it, from counts in narrow bins.
+
+    One pass over the table leaves at most ``bins`` counts for each column and
+    group, and the kernels are added up over those. Values count as the middle
+    of their bin, which is far narrower than a kernel.
+    """
+    long = unpivot(df, columns, keep=[group], value_type="double").where(F.col("value").isNotNull())
+    spans = long.groupBy("column").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    # one row for each column, and one for each column and group
+    counts = (long.join(F.broadcast(spans), "column")
+              .groupBy("column", group, "_lo", "_hi", bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), bins).alias("_bin"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    spread = (long.groupBy("column", group).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_s")).where("_n >= 2")
+              .select("column", F.col(group).alias("_g"), "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h")))
+    middle = F.col("_lo") + (F.col("_bin") - 0.5) * (F.col("_hi") - F.col("_lo")) / bins
+    x = F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo")) / (points - 1)
+    kernel = F.exp(-F.pow(F.try_divide(x - middle, F.col("_h")), 2) / 2)
+    found = (counts.join(F.broadcast(spread), (counts["column"] == spread["column"]) & counts[group].eqNullSafe(spread["_g"])).drop(spread["column"])
+             .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn("x", x))
+    return (found.groupBy("column", group, "point", "x")
+            .agg(F.sum(F.try_divide(F.col("_c") * kernel, F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))).alias("density")))
+
+
 def target_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Pearson correlation with the target on complete pairs, and the null count, per column."""
     long = unpivot(df, columns, keep=[target], value_type="double", value="x")

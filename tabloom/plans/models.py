@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       MultilayerPerceptronClassifier, RandomForestClassifier)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler as VectorScaler
 from pyspark.ml.functions import array_to_vector
@@ -139,28 +138,6 @@ def _application_split(spark: SparkSession, base: str):
     return job, train.where("NOT is_test"), train.where("is_test"), cols
 
 
-def single_model_estimators(n_features: int) -> dict:
-    common = dict(featuresCol=learn.FEATURES, labelCol=LABEL)
-    return {
-        "decision_tree": DecisionTreeClassifier(**common, seed=42),
-        "random_forest": RandomForestClassifier(**common, seed=42),
-        "boosted_trees": GBTClassifier(**common, seed=42),
-        "network": MultilayerPerceptronClassifier(**common, layers=[n_features, 100, 2], maxIter=200, seed=42),
-        "logistic": LogisticRegression(**common),
-    }
-
-
-def train_single_models(spark: SparkSession, base: str) -> DataFrame:
-    """Each model fitted on 70% of the training applicants; AUC and Brier on the other 30%."""
-    job, fit_rows, valid, cols = _application_split(spark, base)
-    fit_rows = fit_rows.withColumn(LABEL, F.col(LABEL).cast("double"))
-    out = None
-    for name, est in single_model_estimators(len(cols)).items():
-        pred = learn.score(est.fit(fit_rows), valid).select("p", LABEL).withColumn("model", F.lit(name))
-        out = pred if out is None else out.unionByName(pred)
-    return auc_and_brier(out, "p", LABEL, ["model"]).select("model", "auc", "brier", "rows")
-
-
 def adaboost_preparation(train: DataFrame) -> tuple[Preparation, list[str]]:
     """Texts coded by the rank of their default rate, which gives single splits an order to cut; and the feature list."""
     shared = [c for c in train.columns if c not in ID_COLUMNS]

@@ -102,7 +102,7 @@ def profile_date_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def _single_column_reports(job: Job, df: DataFrame, target: str, text: list[str], numeric: list[str],
                            prefix: str) -> list[tuple[str, str, str]]:
-    written = []
+    written = [(prefix, "missing", job.write_side(P.missing_report(df), f"{prefix}/missing"))]
     if text:
         for name, rep in [("category_target", P.category_target(df, text, target)),
                           ("class_counts", P.class_counts(df, text, target))]:
@@ -110,6 +110,7 @@ def _single_column_reports(job: Job, df: DataFrame, target: str, text: list[str]
     if numeric:
         for name, rep in [("box_stats", P.box_stats(df, numeric, target)),
                           ("class_histogram", P.class_histogram(df, numeric, target, 40)),
+                          ("group_density", P.group_densities(df, numeric, target)),
                           ("target_correlation", P.target_correlation(df, numeric, target))]:
             written.append((prefix, name, job.write_side(rep, f"{prefix}/{name}")))
     return written
@@ -118,9 +119,9 @@ def _single_column_reports(job: Job, df: DataFrame, target: str, text: list[str]
 def profile_all_columns(spark: SparkSession, base: str) -> DataFrame:
     """Every single-column report for each non-id column by role, for the credit and churn samples.
 
-    Text columns get level shares per class and class counts; numeric columns
-    box statistics, class histograms and target correlations, date columns
-    histograms by month. Returns one row per written report with its row count.
+    All columns get a report of missing values; text columns level shares per
+    class and class counts; numeric columns box statistics, class histograms,
+    densities and target correlations; date columns histograms by month. Returns one row per written report with its row count.
     """
     job = Job(spark, base, "profiles")
     t = job.tables

@@ -41,4 +41,21 @@ def test_all_columns_writes_every_report(spark, sf001):
     reports = pr.profile_all_columns(spark, sf001).collect()
     names = {(r["sample"], r["report"]) for r in reports}
     assert ("credit", "box_stats") in names and ("churn", "category_target") in names
+    assert {(s, r) for s in ("credit", "churn") for r in ("missing", "group_density")} <= names
     assert all(r["rows"] > 0 for r in reports)
+
+
+def test_densities_agree_with_exact_ones_and_a_constant_class_has_none(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabloom.operators import profile
+    train = spark.read.parquet(os.path.join(sf001, "application_train.parquet"))
+    many = profile.group_densities(train, ["ext_source_2", "amt_credit"], "target").where("column = 'ext_source_2'")
+    want = {(r["target"], r["point"]): r["density"] for r in profile.group_density(train, "ext_source_2", "target").collect()}
+    got = {(r["target"], r["point"]): r["density"] for r in many.collect()}
+    assert got == pytest.approx(want, abs=1e-3 * max(want.values()))
+
+    flat = train.withColumn("v", F.when(F.col("target") == 1, 0.5).otherwise(F.col("ext_source_2")))
+    for found in (profile.group_density(flat, "v", "target"), profile.group_densities(flat, ["v"], "target")):
+        by_class = found.groupBy("target").agg(F.count("*").alias("rows"), F.count("density").alias("known")).collect()
+        assert {(r["target"], r["rows"], r["known"]) for r in by_class} == {(0, 100, 100), (1, 100, 0)}
