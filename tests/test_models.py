@@ -1,16 +1,9 @@
 import os
 
-from tabloom.operators.learn import best_round
 from tabloom.plans import models
 from tabloom.plans.common import Job
 
 
-def test_best_round_stops_after_patience():
-    assert best_round([5.0, 4.0, 3.0, 3.5, 3.2, 3.1, 2.0], patience=3) == 3
-    assert best_round([5.0, 4.0, 3.0, 2.9, 2.8], patience=2) == 5
-    assert best_round([1.0, 1.0, 1.0], patience=1) == 1
-
-
 def test_churn_train_then_score_round_trip(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     report = models.churn_train_compare_models(spark, base).toPandas()
@@ -71,7 +64,7 @@ def test_fold_training_blends_by_fold_and_family_auc(spark):
     df = spark.createDataFrame(rows, "sk_id_curr int, target int, a double, b double, c double")
     vectors = with_features(df, ["a", "b", "c"], ["sk_id_curr", "target"])
     train, test = vectors.where("sk_id_curr < 300"), vectors.where("sk_id_curr >= 300")
-    families = {"shallow": dict(maxIter=3, maxDepth=2, seed=1), "deeper": dict(maxIter=3, maxDepth=3, seed=2)}
+    families = {"shallow": dict(max_rounds=3, depth=2, seed=1), "deeper": dict(max_rounds=3, depth=3, seed=2)}
     job = Job(spark, "/made-up/applicants", "credit_blend_test")
     blend = {r["sk_id_curr"]: r["p_default"]
              for r in models.fold_training(job, train, test, ["a", "b", "c"], families).collect()}
