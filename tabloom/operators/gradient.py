@@ -10,6 +10,7 @@ other.
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -57,9 +58,14 @@ def fit_until_no_gain(df: DataFrame, label: str, validation: str, classify: bool
     tree sees. Without validation rows all rounds are run, and the last is kept.
     """
     slopes = _logistic if classify else _squared
-    data = cut_lineage(df.where(F.col(label).isNotNull()).select(
-        "features", F.col(label).cast("double").alias("y"), F.col(validation).alias("out"), F.lit(0.0).alias("score")))
-    trees, losses, best, since = [], [], float("inf"), 0
+    data = df.where(F.col(label).isNotNull()).select("features", F.col(label).cast("double").alias("y"), F.col(validation).alias("out"))
+    mean = data.where(~F.col("out")).agg(F.avg("y")).first()[0] or 0.0
+    share = min(max(mean, 1e-6), 1 - 1e-6)
+    start = math.log(share / (1 - share)) / 2 if classify else mean
+    data = cut_lineage(data.withColumn("score", F.lit(start)))
+    # a tree without splits says the same for every row
+    trees = [DecisionTreeRegressor(labelCol="score", maxDepth=0).fit(data)]
+    losses, best, since = [], float("inf"), 0
     for number in range(1, max_rounds + 1):
         learner = DecisionTreeRegressor(labelCol="slope", predictionCol="change", maxDepth=depth, seed=seed + number)
         rows = data.where(~F.col("out")).withColumn("slope", slopes(F.col("y"), F.col("score"))[1])
@@ -78,13 +84,13 @@ def fit_until_no_gain(df: DataFrame, label: str, validation: str, classify: bool
 
 
 def _together(trees: list, step: float, classify: bool, spark: SparkSession) -> GBTClassificationModel | GBTRegressionModel:
-    """MLlib's boosted model made of fitted trees, each of weight ``step``."""
+    """MLlib's boosted model made of fitted trees: the first one whole, the others with weight ``step``."""
     context = spark.sparkContext
     ml = context._jvm.org.apache.spark.ml
     members = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(trees))
     weights = context._gateway.new_array(context._jvm.double, len(trees))
     for i, tree in enumerate(trees):
-        members[i], weights[i] = tree._java_obj, step
+        members[i], weights[i] = tree._java_obj, step if i else 1.0
     made, kind = (ml.classification.GBTClassificationModel, GBTClassificationModel) if classify else \
         (ml.regression.GBTRegressionModel, GBTRegressionModel)
     return kind(made(f"boosted_{uuid.uuid4().hex[:12]}", members, weights))
