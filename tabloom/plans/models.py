@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler as VectorScaler
 from pyspark.ml.functions import array_to_vector
@@ -47,19 +47,24 @@ FOLDS = list(range(10))
 LABEL = "target"
 ID_COLUMNS = [KEY, LABEL, "is_train"]
 
-# The two boosted-tree families of the credit job: deeper trees, and shallower trees on samples of the rows. Each fold
-# model stops after so many rounds without gain on its own fold.
-FOLD_PATIENCE = 10
+# The two boosted-tree families of the credit job: deeper trees, and shallower
+# trees on row and feature subsamples.
 CREDIT_FAMILIES = {
-    "gbt_deep": dict(depth=5, patience=FOLD_PATIENCE, seed=42),
-    "gbt_sampled": dict(depth=3, subsample=0.8, patience=FOLD_PATIENCE, seed=7),
+    "gbt_deep": dict(maxIter=40, maxDepth=5, stepSize=0.1, seed=42),
+    "gbt_sampled": dict(maxIter=40, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="sqrt",
+                        seed=7),
 }
 ADABOOST_ROUNDS = 100
 PATIENCE = 100
+EARLY_STOP_ROUNDS = 250
 NETWORK_LAYOUTS = [[8], [16], [16, 8]]
 NETWORK_REPEATS = 5
 
 
+def _classifier(params: dict):
+    return lambda: GBTClassifier(featuresCol=learn.FEATURES, labelCol=LABEL, **params)
+
+
 # ---------------------------------------------------------------- credit
 
 def credit_model_table(job: Job, with_children: bool = True) -> DataFrame:
@@ -96,7 +101,7 @@ def fold_training(job: Job, train: DataFrame, test: DataFrame, columns: list[str
     train = train.join(folds, KEY)
     family_predictions = []
     for name, params in families.items():
-        models = learn.fit_stopped_fold_models(train, "fold", LABEL, FOLDS, **params)
+        models = learn.fit_fold_models(_classifier(params), train, "fold", LABEL, FOLDS)
         oof, tst = learn.fold_predictions(models, train, test, KEY, "fold")
         scores = job.spark.createDataFrame(
             [(r["fold"], r["auc"]) for r in learn.fold_scores(oof, train, KEY, LABEL).collect()],
@@ -160,10 +165,10 @@ def train_adaboost(spark: SparkSession, base: str) -> DataFrame:
     return model.transform(vectors, name="p_default").select(KEY, "p_default")
 
 
-def train_early_stopping(spark: SparkSession, base: str, patience: int = PATIENCE) -> DataFrame:
-    """Boost on 70% of the training applicants until the others had no gain for ``patience`` rounds; the best round judges them."""
+def train_early_stopping(spark: SparkSession, base: str, rounds: int = EARLY_STOP_ROUNDS, patience: int = PATIENCE) -> DataFrame:
+    """Boost on 70% of the training applicants until the others had no gain for ``patience`` rounds; or for ``rounds`` rounds; the best one judges them."""
     job, fit_rows, valid, _ = _application_split(spark, base)
-    found = fit_until_no_gain(fit_rows.unionByName(valid), LABEL, "is_test", depth=3, patience=patience)
+    found = fit_until_no_gain(fit_rows.unionByName(valid), LABEL, "is_test", depth=3, max_rounds=rounds, patience=patience)
     found.model.save(job.output("early_stopped_model"))
     auc = auc_and_brier(learn.score(found.model, valid), "p", LABEL, []).first()
     return spark.createDataFrame([(len(found.losses), found.best_round, min(found.losses), auc["auc"], auc["brier"])],
@@ -195,7 +200,7 @@ def importance_across_folds(spark: SparkSession, base: str) -> DataFrame:
     vectors, cols = credit_vectors(job, with_children=False)
     train = vectors.where("is_train")
     train = train.join(stratified_folds(train.select(KEY, LABEL), KEY, LABEL).select(KEY, "fold"), KEY)
-    models = learn.fit_stopped_fold_models(train, "fold", LABEL, FOLDS, depth=4, patience=FOLD_PATIENCE)
+    models = learn.fit_fold_models(_classifier(dict(maxIter=10, maxDepth=4, seed=42)), train, "fold", LABEL, FOLDS)
     long = spark.createDataFrame(learn.importances(models, cols), "feature string, fold int, importance double")
     long = long.withColumn("log_importance", F.log1p("importance"))
     means = long.groupBy("feature").agg(F.avg("log_importance").alias("mean_log_importance"))
@@ -457,7 +462,11 @@ def value_group_fold_training(spark: SparkSession, base: str) -> DataFrame:
     train = greedy_group_folds(train, "cluster")
     test = vectors.where(F.col("log_target").isNull())
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
-    models = learn.fit_stopped_fold_models(train, "fold", "log_target", folds, classify=False, depth=4, patience=FOLD_PATIENCE)
+
+    def make():
+        return GBTRegressor(featuresCol=learn.FEATURES, labelCol="log_target", maxIter=30, maxDepth=4, seed=42)
+
+    models = learn.fit_fold_models(make, train, "fold", "log_target", folds)
     oof, tst = learn.fold_predictions(models, train, test, val.KEY, "fold", regression=True)
     job.write_side(rmse(oof.join(train.select(val.KEY, "log_target"), val.KEY), "p", "log_target", ["fold"]),
                    "fold_rmse")
