@@ -9,8 +9,10 @@ asked for, which uses the mergeable ``percentile_approx`` sketch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +172,23 @@ class QuantileModel(Fitted):
         return df.select(*[quantile_expr(F.col(c), **fitted[c]).alias(c) if c in fitted else F.col(c)
                            for c in df.columns])
 
+    def transform_batches(self, df: DataFrame) -> DataFrame:
+        """The same mapping, worked out by numpy on Arrow batches.
+
+        For dozens of columns: their landmarks would be some hundred thousand
+        constants in the plan of ``transform``.
+        """
+        fitted = {c: tuple(np.array(f[k], dtype=float) for k in ("u", "lo", "hi"))
+                  for c, f in self.state["columns"].items() if c in df.columns}
+        schema = ", ".join(f"`{c}` {'double' if c in fitted else t}" for c, t in df.dtypes)
+
+        def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(**{c: quantile_shares(batch[c].to_numpy(dtype=float, na_value=np.nan), *marks)
+                                      for c, marks in fitted.items()})
+
+        return df.mapInPandas(shares, schema)
+
 
 def quantile_expr(x: Column, u: list, lo: list, hi: list) -> Column:
     if not u:
@@ -191,6 +210,20 @@ def quantile_expr(x: Column, u: list, lo: list, hi: list) -> Column:
             .otherwise(between))
 
 
+def quantile_shares(x: np.ndarray, u: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """``quantile_expr`` on an array; NaN stands for null and stays NaN."""
+    if not len(u):
+        return np.full(len(x), np.nan)
+    out = np.where(x <= u[0], 0.0, 1.0)
+    inner = (x > u[0]) & (x < u[-1])
+    v = x[inner]
+    j = np.searchsorted(u, v, side="right") - 1
+    between = hi[j] + (v - u[j]) / (u[j + 1] - u[j]) * (lo[j + 1] - hi[j])
+    out[inner] = np.where(v == u[j], (lo[j] + hi[j]) / 2, between)
+    out[np.isnan(x)] = np.nan
+    return out
+
+
 class QuantileTransformer:
     """Fits ``n_quantiles`` exact landmarks per column at shares ``k / (n_quantiles - 1)``."""
 

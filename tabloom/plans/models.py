@@ -33,12 +33,14 @@ from tabloom.operators.gradient import fit_until_no_gain
 from tabloom.operators.prepare import Preparation, fit_preparation
 from tabloom.operators.rowstats import array_stats, consecutive_gaps, row_array
 from tabloom.operators.quantiles import global_rank
+from tabloom.operators.scale import QuantileTransformer
 from tabloom.operators.split import greedy_group_folds, holdout_flag, stratified_folds
 from tabloom.plans import churn as ch
 from tabloom.plans import value as val
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY, _stacked, encode_scale_model, engineer_features, feature_table
 from tabloom.plans.evaluation import hex_fold
+from tabloom.plans.features import quantile_transform_sql
 from tabloom.session import cut_lineage
 from tabloom.sources.stores import write_csv, write_predictions
 from tabloom.sources.tables import VALUE_COLUMNS
@@ -367,14 +369,32 @@ def churn_score_accounts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- value
 
 def value_features(values: DataFrame) -> DataFrame:
-    """Row statistics, gap statistics and match summaries per id, with the log target."""
-    stats = val.row_stats(values)
-    logs = values.select(val.KEY, val.positive_logs().alias("_logs"))
-    gaps = array_stats(logs, consecutive_gaps(F.col("_logs")), [val.KEY], with_count=False)
-    gaps = gaps.select(val.KEY, *[F.col(c).alias(f"gap_{c}") for c in gaps.columns if c != val.KEY])
-    summary = val.match_summary(val.matches(values), val.KEY)
-    base = values.select(val.KEY, F.when(F.col("target").isNotNull(), F.log1p("target")).alias("log_target"))
-    return base.join(stats, val.KEY).join(gaps, val.KEY).join(summary, val.KEY)
+    """``id``, ``log_target`` and the 77 raw features of each row, none of them null.
+
+    ``row_*`` and ``gap_*`` are statistics of the positive log values and of
+    their consecutive gaps, ``epd_1`` to ``epd_19`` histogram shares over the
+    range of the training targets (all 0 where no row has a target), and
+    ``match_*`` summarise the values that other rows leak. All but the matches
+    come from the row itself, so they are one projection without a join.
+    """
+    span = values.agg(F.min("target").alias("lo"), F.max("target").alias("hi")).first()
+    shares = (F.array_repeat(F.lit(0.0), val.BINS) if span["lo"] is None
+              else val.histogram_shares(span["lo"], span["hi"]))
+    kept = [val.KEY, "log_target", "_logs", "_shares"]
+    base = values.select(val.KEY, F.when(F.col("target").isNotNull(), F.log1p("target")).alias("log_target"),
+                         val.positive_logs().alias("_logs"), shares.alias("_shares"))
+
+    def prefixed(stats: DataFrame, prefix: str, keep: list[str]) -> tuple[DataFrame, list[str]]:
+        names = {c: f"{prefix}{c}" for c in stats.columns if c not in keep}
+        return stats.withColumnsRenamed(names), list(names.values())
+
+    rows, row_names = prefixed(array_stats(base, F.col("_logs"), kept), "row_", kept)
+    kept += row_names
+    gaps, gap_names = prefixed(array_stats(rows, consecutive_gaps(F.col("_logs")), kept, with_count=False), "gap_", kept)
+    own = gaps.select(val.KEY, "log_target", *[F.col(c).cast("double").alias(c) for c in row_names + gap_names],
+                      *[F.col("_shares")[k].alias(f"epd_{k + 1}") for k in range(val.BINS)])
+    matched = val.match_summary(val.matches(values), val.KEY)
+    return own.join(matched.withColumn("match_count", F.col("match_count").cast("double")), val.KEY)
 
 
 CLUSTER_LEAVES = 128
@@ -447,8 +467,38 @@ def value_cluster_height_curve(spark: SparkSession, base: str, ks=HEIGHT_CURVE_K
                                        "merge_right long, merge_height double, merge_size long")
 
 
+def stored_row_clusters(job: Job) -> DataFrame:
+    return job.materialize("row_clusters", lambda: row_clusters(job.tables.value_rows))
+
+
+def stored_feature_table(job: Job) -> DataFrame:
+    """The complete feature table, rebuilt when the value rows change.
+
+    The 77 features are mapped to [0, 1] by landmarks that one fit finds over
+    all rows, training and test. Beside them stand one 0/1 indicator per
+    cluster of each distance (``cluster_jaccard_3``) and the embedding
+    coordinates ``embed_1`` and ``embed_2`` as they are.
+    """
+    def build() -> DataFrame:
+        values = job.tables.value_rows
+        raw = job.materialize("raw_features", lambda: value_features(values))
+        names = [c for c in raw.columns if c not in (val.KEY, "log_target")]
+        mapped = QuantileTransformer(names).fit(raw).transform_batches(raw)
+        clusters = stored_row_clusters(job)
+        indicators = [(F.col(c) == k).cast("int").alias(f"{c}_{k}")
+                      for c in clusters.columns if c != val.KEY for k in range(1, N_CLUSTERS + 1)]
+        return mapped.join(clusters.select(val.KEY, *indicators), val.KEY).join(val.embedding(values), val.KEY)
+    return job.materialize("feature_table", build)
+
+
+def value_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The value model's feature table: stored whole, returned with its leading columns."""
+    return stored_feature_table(Job(spark, base, "value")).select(
+        val.KEY, "log_target", "match_count", "match_median", "row_n", "row_max", "gap_max", "epd_10")
+
+
 def _value_vectors(job: Job) -> tuple[DataFrame, list[str]]:
-    feats = job.materialize("model_features", lambda: value_features(job.tables.value_rows))
+    feats = stored_feature_table(job)
     cols = learn.feature_columns(feats, [val.KEY, "log_target"])
     return learn.with_features(feats, cols, [val.KEY, "log_target"]), cols
 
@@ -457,7 +507,7 @@ def value_group_fold_training(spark: SparkSession, base: str) -> DataFrame:
     """Boosted regressors on ten folds grouped by cluster; mean fold prediction, undone log, overrides, CSV."""
     job = Job(spark, base, "value")
     vectors, _ = _value_vectors(job)
-    clusters = row_clusters(job.tables.value_rows).select(val.KEY, F.col("cluster_euclidean").alias("cluster"))
+    clusters = stored_row_clusters(job).select(val.KEY, F.col("cluster_euclidean").alias("cluster"))
     train = vectors.where(F.col("log_target").isNotNull()).join(clusters, val.KEY)
     train = greedy_group_folds(train, "cluster")
     test = vectors.where(F.col("log_target").isNull())
@@ -494,3 +544,28 @@ def value_grid_search(spark: SparkSession, base: str) -> DataFrame:
     write_predictions(pred, job.output("grid_predictions"), val.KEY, "prediction", "ID", "target")
     return pred
 
+
+# ---------------------------------------------------------------- SQL statement of the feature table (DuckDB), for tests
+
+_TABLE_FEATURES = {
+    "match_count": ("matched", val.VALUE_MATCH_FEATURES_SQL, "match_count", ""),
+    "match_median": ("matched", val.VALUE_MATCH_FEATURES_SQL, "match_median", ""),
+    "row_n": ("own", val.VALUE_ROW_STATS_SQL, "n", ""),
+    "row_max": ("own", val.VALUE_ROW_STATS_SQL, "max", ""),
+    "gap_max": ("gaps", val.VALUE_ROW_GAP_STATS_SQL, "max", ""),
+    "epd_10": ("bins", val.VALUE_ROW_HISTOGRAM_SQL, "share", "WHERE bin = 10"),
+}
+
+
+def _feature_table_sql() -> str:
+    sources = {name: f"{name} AS MATERIALIZED ({sql})" for name, sql, _, _ in _TABLE_FEATURES.values()}
+    mapped = []
+    for feature, (name, _, column, rows) in _TABLE_FEATURES.items():
+        found = f'SELECT id, "{column}" AS {feature} FROM {name} {rows}'
+        mapped.append(quantile_transform_sql(found, found, "id", feature))
+    joins = " ".join(f"JOIN qt_{f} USING (id)" for f in _TABLE_FEATURES)
+    return (f"WITH {', '.join(sources.values())}, {', '.join(mapped)} "
+            f"SELECT id, ln(1 + target) AS log_target, {', '.join(_TABLE_FEATURES)} FROM value_rows {joins}")
+
+
+VALUE_FEATURE_TABLE_SQL = _feature_table_sql()

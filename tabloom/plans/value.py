@@ -17,7 +17,7 @@ Training rows carry a target; test rows do not. The job
 from __future__ import annotations
 
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.operators.rowstats import PERCENTILES, array_stats, bin_shares, consecutive_gaps, percentile_name, row_array
@@ -110,11 +110,15 @@ def log_edges(lo: float, hi: float, bins: int = BINS) -> list[float]:
     return [lo * (hi / lo) ** (k / bins) for k in range(bins + 1)]
 
 
-def row_histogram(values: DataFrame, lo: float, hi: float, bins: int = BINS) -> DataFrame:
+def histogram_shares(lo: float, hi: float, bins: int = BINS) -> Column:
+    """Shares of the row's positive raw values in ``bins`` log-spaced bins from ``lo`` to ``hi``, as an array."""
     edges = log_edges(lo, hi, bins)
     raw = F.filter(row_array(VALUE_COLUMNS, null_as_zero=False), lambda x: x.isNotNull() & (x > 0))
-    shares = bin_shares(raw, edges[1:-1], edges[0], edges[-1])
-    return values.select(KEY, F.posexplode(shares).alias("_k", "share")).select(
+    return bin_shares(raw, edges[1:-1], edges[0], edges[-1])
+
+
+def row_histogram(values: DataFrame, lo: float, hi: float, bins: int = BINS) -> DataFrame:
+    return values.select(KEY, F.posexplode(histogram_shares(lo, hi, bins)).alias("_k", "share")).select(
         KEY, (F.col("_k") + 1).cast("int").alias("bin"), "share")
 
 
@@ -145,18 +149,22 @@ def value_pca_variance(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(ratios)], "k int, ratio double")
 
 
-def value_embedding_features(spark: SparkSession, base: str) -> DataFrame:
-    """Every row with two coordinates on the leading principal axes of its centred log values."""
-    values = _job(spark, base).tables.value_rows
+def embedding(values: DataFrame) -> DataFrame:
+    """``id`` with two coordinates on the leading principal axes of the row's centred log values."""
     vectors = log_vectors(values)
     model = PCA(k=2, inputCol="features", outputCol="_pc").fit(vectors)
     # PCA projects without centring, so the mean projection is removed to centre the coordinates
     from pyspark.ml.functions import vector_to_array
     proj = model.transform(vectors).select(KEY, vector_to_array("_pc").alias("_pc"))
     means = proj.agg(F.avg(F.col("_pc")[0]).alias("m0"), F.avg(F.col("_pc")[1]).alias("m1")).first()
-    coords = proj.select(KEY, (F.col("_pc")[0] - F.lit(means["m0"])).alias("embed_1"),
-                         (F.col("_pc")[1] - F.lit(means["m1"])).alias("embed_2"))
-    return values.join(coords, KEY)
+    return proj.select(KEY, (F.col("_pc")[0] - F.lit(means["m0"])).alias("embed_1"),
+                       (F.col("_pc")[1] - F.lit(means["m1"])).alias("embed_2"))
+
+
+def value_embedding_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every row with its two embedding coordinates."""
+    values = _job(spark, base).tables.value_rows
+    return values.join(embedding(values), KEY)
 
 
 # ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests

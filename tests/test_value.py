@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 
+from tabloom.plans import models
 from tabloom.plans import value as v
 from tests.oracle import check_against_sql, duck
 
@@ -13,6 +14,7 @@ CASES = [
     (v.value_row_stats, v.VALUE_ROW_STATS_SQL, ["id"]),
     (v.value_row_gap_stats, v.VALUE_ROW_GAP_STATS_SQL, ["id"]),
     (v.value_row_histogram, v.VALUE_ROW_HISTOGRAM_SQL, ["id", "bin"]),
+    (models.value_feature_table, models.VALUE_FEATURE_TABLE_SQL, ["id"]),
 ]
 
 
@@ -89,3 +91,30 @@ def test_row_statistics_of_rows_with_few_values(spark):
     assert set(stats[0][1:]) == {0.0} and stats[1]["mean"] == 2.0 and stats[1]["sd"] == 0.0
     gaps = {r.k: r for r in array_stats(df, consecutive_gaps(F.col("v")), ["k"]).collect()}
     assert set(gaps[1][1:]) == {0.0} and gaps[2]["mean"] == 3.0
+
+
+def test_stored_feature_table_is_whole(spark, sf001):
+    from tabloom.plans.common import Job
+    table = models.stored_feature_table(Job(spark, sf001, "value")).toPandas().set_index("id")
+    mapped = [c for c in table if c.startswith(("match_", "row_", "gap_", "epd_"))]
+    assert len(mapped) == 77 and not table.drop(columns="log_target").isna().any().any()
+    assert table[mapped].min().min() >= 0 and table[mapped].max().max() <= 1
+    clusters = models.value_row_clusters(spark, sf001).toPandas().set_index("id")
+    for measure in clusters:
+        flags = table[[c for c in table if c.rsplit("_", 1)[0] == measure]]
+        assert (flags.sum(axis=1) == 1).all()
+        assert (flags.idxmax(axis=1).str.rsplit("_", n=1).str[-1].astype(int) == clusters[measure].loc[flags.index]).all()
+    assert table[["embed_1", "embed_2"]].std().min() > 0
+
+
+def test_quantile_mapping_by_batches_equals_the_expression(spark):
+    from tabloom.operators.scale import QuantileTransformer
+    # made-up columns: ties, a constant, nulls only, and a single outlier
+    rows = [(i, float(i % 7), 3.0, None, None if i % 5 == 0 else float(i) ** 3) for i in range(60)]
+    df = spark.createDataFrame(rows, "k int, ties double, same double, nothing double, far double")
+    model = QuantileTransformer(["ties", "same", "nothing", "far"], 50).fit(df.where("k % 2 = 0"))
+    want = {r.k: r for r in model.transform(df).collect()}
+    got = model.transform_batches(df).collect()
+    assert len(got) == 60
+    for r in got:
+        assert [x if x is None else round(x, 12) for x in r] == [x if x is None else round(x, 12) for x in want[r.k]]
