@@ -1,6 +1,6 @@
-"""Histories reduced to one row per account or applicant: price moves and months in arrears.
+"""Histories reduced to one row per account, applicant or loan: price moves, months in arrears and amounts owed.
 
-Both first collapse repeated rows to one row per key and date, which also
+All first collapse repeated rows to one row per key and date, which also
 combines hot keys before the shuffle. The windows that follow then hold a
 key's distinct dates, not its rows.
 """
@@ -15,6 +15,8 @@ from tabloom.plans.common import Job
 
 PRICES = ["price_p1_var", "price_p1_fix"]
 LATE_STATUS = ["1", "2", "3", "4", "5"]
+#: An amount owed up to this counts as nothing: sums of doubles rarely come out at exactly 0.
+NOTHING_OWED = 0.0005
 
 
 def price_changes(prices: DataFrame, columns: list[str], key: str = "id", date: str = "price_date") -> DataFrame:
@@ -79,6 +81,35 @@ def credit_delinquency_timeline(spark: SparkSession, base: str) -> DataFrame:
     return applicants.join(timeline, key, "left").fillna(0, ["months", "late_months", "longest_run"])
 
 
+def arrears(installments: DataFrame, key: str = "sk_id_prev") -> DataFrame:
+    """Per loan: the greatest amount owed at the end of a day, and the days before day 0 that ended with a debt.
+
+    Due amounts and payments run through one account, so money paid early or
+    in excess covers later demands. Halves of a row without a day or an
+    amount, and those after day 0, don't count; a loan left with none owes 0.
+    """
+    def entry(day: str, amount: str, sign: int) -> Column:
+        d, a = nan_to_null(day), nan_to_null(amount)
+        counts = (d <= 0) & a.isNotNull()
+        return F.struct(F.when(counts, F.floor(d)).alias("day"), F.when(counts, a * sign).alias("amount"))
+
+    entries = installments.select(key, F.explode(F.array(entry("days_instalment", "amt_instalment", 1),
+                                                         entry("days_entry_payment", "amt_payment", -1))).alias("_e"))
+    days = entries.groupBy(key, F.col("_e.day").alias("day")).agg(F.sum("_e.amount").alias("change"))
+    by_day = Window.partitionBy(key).orderBy("day")
+    ends = days.select(key, F.sum("change").over(by_day).alias("owed"),
+                       (F.lead("day", 1, 0).over(by_day) - F.col("day")).alias("lasts"))
+    in_debt = F.col("owed") > NOTHING_OWED
+    return ends.groupBy(key).agg(
+        F.coalesce(F.max(F.when(in_debt, F.col("owed"))), F.lit(0.0)).alias("peak_owed"),
+        F.coalesce(F.sum(F.when(in_debt, F.col("lasts"))), F.lit(0)).cast("long").alias("late_days"))
+
+
+def credit_arrears_history(spark: SparkSession, base: str) -> DataFrame:
+    """How deep and how long each previous loan was in arrears before the application."""
+    return arrears(Job(spark, base, "credit").tables.installments)
+
+
 # ---------------------------------------------------------------- SQL statement of each query (DuckDB), for tests
 
 def _price_sql(c: str) -> str:
@@ -119,3 +150,19 @@ SELECT i.sk_id_curr, CAST(coalesce(n, 0) AS INTEGER) AS months, CAST(coalesce(k,
        CAST(coalesce(run, 0) AS INTEGER) AS longest_run, last AS last_late
 FROM ids i LEFT JOIN totals USING (sk_id_curr) LEFT JOIN longest USING (sk_id_curr)
 """
+
+# every day of every loan in a row of its own
+CREDIT_ARREARS_HISTORY_SQL = """
+WITH entries AS (
+  SELECT sk_id_prev, days_instalment AS d, amt_instalment AS a FROM installments
+  UNION ALL SELECT sk_id_prev, days_entry_payment, -amt_payment FROM installments),
+changes AS (SELECT sk_id_prev, CAST(d AS BIGINT) AS d, sum(a) AS a FROM entries
+            WHERE d <= 0 AND a IS NOT NULL AND NOT isnan(a) GROUP BY ALL),
+days AS (SELECT sk_id_prev, unnest(range(min(d), 1)) AS d FROM changes GROUP BY sk_id_prev),
+ends AS (SELECT sk_id_prev, d, sum(coalesce(a, 0)) OVER (PARTITION BY sk_id_prev ORDER BY d) AS owed
+         FROM days LEFT JOIN changes USING (sk_id_prev, d)),
+debts AS (SELECT sk_id_prev, max(owed) AS peak, count(*) FILTER (WHERE d < 0) AS n FROM ends
+          WHERE owed > 0.0005 GROUP BY sk_id_prev)
+SELECT sk_id_prev, coalesce(peak, 0) AS peak_owed, coalesce(n, 0) AS late_days
+FROM (SELECT DISTINCT sk_id_prev FROM installments) LEFT JOIN debts USING (sk_id_prev)
+"""

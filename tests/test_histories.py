@@ -10,6 +10,7 @@ from tests.oracle import check_against_sql
 CASES = [
     (histories.churn_price_changes, histories.CHURN_PRICE_CHANGES_SQL, ["id"]),
     (histories.credit_delinquency_timeline, histories.CREDIT_DELINQUENCY_TIMELINE_SQL, ["sk_id_curr"]),
+    (histories.credit_arrears_history, histories.CREDIT_ARREARS_HISTORY_SQL, ["sk_id_prev"]),
     (monitoring.score_gain_report, monitoring.SCORE_GAIN_REPORT_SQL, ["model", "band"]),
     (profiling.profile_date_columns, profiling.PROFILE_DATE_COLUMNS_SQL, ["column", "bin"]),
     (feed.bureau_deliveries_apply, feed.BUREAU_DELIVERIES_APPLY_SQL, ["sk_id_curr"]),
@@ -71,3 +72,15 @@ def test_a_changed_or_missing_delivery_builds_the_credits_anew(spark, tmp_path):
         part.to_parquet(tmp_path / "bureau_deliveries.parquet", index=False)
         spark.catalog.clearCache()
         check_against_sql(feed.bureau_deliveries_apply(spark, str(tmp_path)), str(tmp_path), feed.BUREAU_DELIVERIES_APPLY_SQL, ["sk_id_curr"])
+
+
+def test_arrears_of_single_loans(spark):
+    nan = float("nan")
+    # made-up loans: paid late, paid ahead, never paid, partly paid on the day of the application, nothing usable
+    rows = [(1, -10.0, 5.0, -7.0, 5.0), (2, -10.0, 5.0, -20.0, 9.0), (2, -5.0, 5.0, None, None),
+            (3, -4.0, 2.5, None, 3.0), (3, -4.0, 2.5, 3.0, 2.5), (4, -2.0, 8.0, 0.0, 3.0), (4, 0.0, 9.0, None, None),
+            (5, nan, 8.0, -3.0, nan), (5, 2.0, 8.0, None, None)]
+    df = spark.createDataFrame(rows, "sk_id_prev long, days_instalment double, amt_instalment double, "
+                                     "days_entry_payment double, amt_payment double")
+    got = {r[0]: (r["peak_owed"], r["late_days"]) for r in histories.arrears(df).collect()}
+    assert got == {1: (5.0, 3), 2: (1.0, 5), 3: (5.0, 4), 4: (14.0, 2), 5: (0.0, 0)}
