@@ -150,22 +150,23 @@ def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     """Delivered CSV files with declared types; ``_damaged`` holds the text of records that don't fit, else null.
 
     A record doesn't fit when it has too few or too many fields or a value
-    of another type; those around it are read all the same. A quoted line
+    of another type; those around it are read all the same. A header that
+    names other columns than the schema stops the read. A quoted line
     break can't be told from the end of a record in the middle of a file, so
     each file is read by one task from its start: deliver large tables in many
     files. Store the result before selecting from it, as Spark checks only
     the fields that a query asks for.
     """
     with_text = T.StructType([*schema.fields, T.StructField(DAMAGED, T.StringType())])
-    return read_csv(spark, path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord=DAMAGED, **DELIVERED_CSV)
+    return read_csv(spark, path, with_text, mode="PERMISSIVE", enforceSchema=False,
+                    columnNameOfCorruptRecord=DAMAGED, **DELIVERED_CSV)
 
 
 def damage_report(damaged: DataFrame, schema: T.StructType) -> DataFrame:
     """``record`` and ``reason`` of each damaged record: a wrong number of fields, or the columns of another type."""
-    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                         + [T.StructField(DAMAGED, T.StringType())])
+    texts = ", ".join(f"`{name}` string" for name in [*schema.names, DAMAGED])
     options = {k: str(v) for k, v in DELIVERED_CSV.items()} | {"columnNameOfCorruptRecord": DAMAGED}
-    fields = F.from_csv(F.col(DAMAGED), texts.simpleString().removeprefix("struct<").removesuffix(">"), options)
+    fields = F.from_csv(F.col(DAMAGED), texts, options)
     wrong = F.concat_ws(", ", *[
         F.when(F.col(f"_f.{f.name}").isNotNull() & F.col(f"_f.{f.name}").try_cast(f.dataType).isNull(), F.lit(f.name))
         for f in schema.fields])

@@ -50,3 +50,22 @@ def test_stored_stage_follows_its_input_files(spark, tmp_path):
     assert (rows(), rows(), len(built)) == (3, 3, 1)
     spark.range(2).write.mode("append").parquet(f"{folder}/t.parquet")
     assert (rows(), rows(), len(built)) == (5, 5, 2)
+
+
+def test_damaged_csv_records_are_set_aside(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tabloom.sources.tables import DAMAGED, damage_report, read_delivered_csv
+    schema = T._parse_datatype_string("k bigint, name string, amount double, note string")
+    # made-up delivery: quotes, commas and line breaks inside fields, and four damaged records between whole ones
+    whole = {1: (" a, \"b\"\nc ", 1.5, None), 4: ("\u00e9\u0301 ", None, "x\r\ny"), 8: (None, -2.0, "\\")}
+    text = ('k,name,amount,note\n1," a, ""b""\nc ",1.5,\n2,short\n3,n,n/a,\n4,\u00e9\u0301 ,,"x\r\ny"\n'
+            '5,a,1.0,b,c\nsix,"a\nb",1.0,\n8,,-2.0,\\\n')
+    (tmp_path / "part.csv").write_bytes(text.encode())
+    stored = str(tmp_path / "stored")
+    read_delivered_csv(spark, str(tmp_path / "part.csv"), schema).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    assert {r.k: (r.name, r.amount, r.note) for r in rows.where(f"{DAMAGED} IS NULL").collect()} == whole
+    found = {r.record.strip(): r.reason for r in damage_report(rows.where(f"{DAMAGED} IS NOT NULL"), schema).collect()}
+    assert found == {"2,short": "wrong number of fields", "3,n,n/a,": "not of the declared type: amount",
+                     "5,a,1.0,b,c": "wrong number of fields", 'six,"a\nb",1.0,': "not of the declared type: k"}
