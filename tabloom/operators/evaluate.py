@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.operators.quantiles import cumulative_positions
+from tabloom.operators.quantiles import FINE_BUCKETS, cumulative_positions
 
 
 def _ratio(a: Column, b: Column) -> Column:
@@ -34,7 +34,7 @@ def exact_auc(df: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -
               .groupBy(*ks, F.col(score).cast("double").alias("_s"))
               .agg(F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
                    F.count_if(F.col(label) == 0).cast("long").alias("_neg")))
-    pos = cumulative_positions(counts, ks, "_s", ["_neg", "_pos"])
+    pos = cumulative_positions(counts, ks, "_s", ["_neg", "_pos"], FINE_BUCKETS)
     wins = F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg"))
     out = pos.groupBy(*ks).agg(F.sum(wins).alias("_w"), F.first("_pos_total").alias("_p"),
                                F.first("_neg_total").alias("_n"))

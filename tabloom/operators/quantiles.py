@@ -30,9 +30,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabloom.functions.scalar import double_array
 from tabloom.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
+#: Where few keys hold many values each, buckets grow in number with the values: one for each so many, up to the limit.
+FINE_BUCKETS = 4096
+VALUES_PER_BUCKET = 250_000
 #: The sketch's ranks are off by at most ``1 / SKETCH_ACCURACY`` of the rows; brackets reach ``BRACKET`` to each side.
 SKETCH_ACCURACY = 10_000
 BRACKET = 4 / SKETCH_ACCURACY
@@ -46,16 +50,31 @@ def _const_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
+def count_below(ascending: Column, value: Column, most: int) -> Column:
+    """Number of elements below ``value`` in an ascending array of fewer than ``most`` elements, by halving steps."""
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0),
+                       lambda at, step: F.when(F.try_element_at(ascending, at + step) < value, at + step).otherwise(at))
+
+
 def cumulative_positions(df: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str],
                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """For rows unique per ``(keys, value)``: add ``<w>_below``, the sum of ``w`` over
-    rows of the same key with a smaller value, and ``<w>_total`` per key."""
+    rows of the same key with a smaller value, and ``<w>_total`` per key.
+
+    A key's values are spread over ``buckets`` tasks, or over ``DEFAULT_BUCKETS``
+    while they are too few to need more. Many buckets suit a few keys, as each
+    key's sketch is read once for every bucket.
+    """
     keys = list(keys)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(value), F.array(*[F.lit(p) for p in probs]), 10000).alias("_bounds"))
+    marks = df.groupBy(*keys).agg(F.percentile_approx(F.col(value), double_array(probs), SKETCH_ACCURACY).alias("_marks"),
+                                  F.count(value).alias("_n"))
+    needed = F.least(F.greatest(F.ceil(F.col("_n") / VALUES_PER_BUCKET), F.lit(DEFAULT_BUCKETS)), F.lit(buckets))
+    bounds = marks.select(*keys, F.floor(F.lit(buckets) / needed).cast("int").alias("_step"), "_marks").select(
+        *keys, F.filter("_marks", lambda _, i: (i + 1) % F.col("_step") == 0).alias("_bounds"))
     with_bucket = (df.join(bounds, keys, "left")
-                   .withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col(value))))
+                   .withColumn("_b", count_below(F.col("_bounds"), F.col(value), buckets))
                    .drop("_bounds"))
     per_bucket = with_bucket.groupBy(*keys, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     key_win = Window.partitionBy(*keys)
@@ -139,7 +158,7 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
 
 
 def exact_quantile_grid(df: DataFrame, value: str | Column, points: int, keys: Sequence[str] = (),
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        buckets: int = FINE_BUCKETS) -> DataFrame:
     """Exact quantiles at ``q_k = k / (points - 1)``, ``k = 0..points-1``.
 
     Each distinct value emits only the grid points whose order statistics it

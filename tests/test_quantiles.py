@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from tabloom.operators.quantiles import exact_quantiles, wide_quantiles
+from tabloom.operators import quantiles
+from tabloom.operators.quantiles import exact_quantile_grid, exact_quantiles, wide_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
@@ -30,3 +31,23 @@ def test_quantiles_of_a_table_larger_than_the_sketch(spark):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-12, abs=1e-12), k
+
+
+@pytest.mark.parametrize("per_bucket", [quantiles.VALUES_PER_BUCKET, 20])
+def test_grid_is_the_same_in_few_and_in_many_buckets(spark, monkeypatch, per_bucket):
+    monkeypatch.setattr(quantiles, "VALUES_PER_BUCKET", per_bucket)
+    df = spark.range(40_000).selectExpr("CAST(id % 5 = 0 AS INT) AS g", "round(exp(sin(id) * 9), 2) AS x")
+    got = {(r["g"], r["k"]): r["value"] for r in exact_quantile_grid(df, "x", 101, ["g"]).collect()}
+    table = df.toPandas()
+    want = {(g, k): v for g, rows in table.groupby("g")["x"] for k, v in enumerate(np.quantile(rows, np.linspace(0, 1, 101)))}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9), k
+
+
+def test_count_below_at_every_place(spark):
+    from pyspark.sql import functions as F
+    marks = [1.0, 2.0, 2.0, 5.0, 9.0]
+    df = spark.createDataFrame([(float(x),) for x in range(12)], "x double")
+    found = df.select("x", quantiles.count_below(F.array(*map(F.lit, marks)), F.col("x"), 6).alias("n")).collect()
+    assert [r["n"] for r in found] == [sum(m < r["x"] for m in marks) for r in found]
