@@ -81,3 +81,18 @@ def test_fold_training_blends_by_fold_and_family_auc(spark):
     for k, p in blend.items():
         want = sum(family_w[n] * family_p[n][k] for n in families) / sum(family_w.values())
         assert abs(p - min(max(want, 0.0), 1.0)) < 1e-9
+
+
+def test_feature_vectors_are_joined_to_folds_without_a_broadcast(spark, monkeypatch):
+    from tabloom.operators.learn import with_features
+    df = spark.createDataFrame([(i, i % 2, float(i)) for i in range(100)], "sk_id_curr long, target int, a double")
+    plans = []
+
+    def stored(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(models, "cut_lineage", stored)
+    folds = models.with_stored_folds(with_features(df, ["a"], ["sk_id_curr", "target"]))
+    assert len(plans) == 1 and "SortMergeJoin [sk_id_curr" in plans[0]
+    assert {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()} == {f: 10 for f in range(10)}
