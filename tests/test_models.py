@@ -96,3 +96,14 @@ def test_feature_vectors_are_joined_to_folds_without_a_broadcast(spark, monkeypa
     folds = models.with_stored_folds(with_features(df, ["a"], ["sk_id_curr", "target"]))
     assert len(plans) == 1 and "SortMergeJoin [sk_id_curr" in plans[0]
     assert {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()} == {f: 10 for f in range(10)}
+
+
+def test_ranked_template_joins_scores_without_a_broadcast(spark, monkeypatch):
+    from tabloom.plans import churn
+    accounts = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    scores = spark.createDataFrame([("a", 0.2), ("b", 0.9)], "id string, score double")
+    joined = []
+    monkeypatch.setattr(churn, "global_rank", lambda df, order: joined.append(df) or df)
+    churn.ranked_template(accounts, scores)
+    assert "SortMergeJoin [id" in joined[0]._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["Churn_prediction"] for r in joined[0].collect()} == {"a": 0, "b": 1, "c": None}
