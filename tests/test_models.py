@@ -107,3 +107,14 @@ def test_ranked_template_joins_scores_without_a_broadcast(spark, monkeypatch):
     churn.ranked_template(accounts, scores)
     assert "SortMergeJoin [id" in joined[0]._jdf.queryExecution().executedPlan().toString()
     assert {r["id"]: r["Churn_prediction"] for r in joined[0].collect()} == {"a": 0, "b": 1, "c": None}
+
+
+def test_churn_vectors_are_stored_once_for_all_models(spark, monkeypatch):
+    from types import SimpleNamespace
+    table = spark.createDataFrame([("a", 1, 0.5), ("b", 0, 1.5), ("c", 0, 2.5)], "id string, churn int, x double")
+    job = SimpleNamespace(tables=SimpleNamespace(churn_labels=table.where("id != 'c'").select("id", "churn")))
+    monkeypatch.setattr(models, "Job", lambda *args: job)
+    monkeypatch.setattr(models.ch, "predictor_table", lambda job: (table, {}))
+    _, data, cols, _ = models._churn_predictors(spark, "/made-up/accounts")
+    assert "Join" not in data._jdf.queryExecution().executedPlan().toString()
+    assert cols == ["x"] and {r["id"]: r["label"] for r in data.collect()} == {"a": 1.0, "b": 0.0}
