@@ -17,7 +17,7 @@ from tabloom.llm.tables import row_key, stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not, by a model learnt from the labelled ones."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model, name="_score").where("_score < 0.5").select(*docs.columns)
 
 

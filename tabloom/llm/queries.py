@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labels of four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5))
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = toxicity.train_toxicity(toxicity.labelled_texts(docs.where(~F.col("held_out")), labels))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

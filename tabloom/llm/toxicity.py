@@ -112,6 +112,24 @@ def _fit(rows: list, size: int, penalty: float, fairness: float, steps: int = 50
     return w, b
 
 
+def labelled_texts(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   rows: int = TRAINING_ROWS) -> DataFrame:
+    """Texts with their labels, which stand in a table of their own; about ``rows`` of them, drawn by a hash.
+
+    Labels are drawn by ids alone. Only the drawn ones go to the texts, so no
+    text is moved to find its label.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select(id_col, label_col).join(df.select(id_col), id_col, "left_semi")
+    drawn = stored(_draw(stored(known), rows, id_col))
+    return df.select(id_col, text_col).join(F.broadcast(drawn), id_col)
+
+
+def _draw(df: DataFrame, rows: int, column: str) -> DataFrame:
+    """About ``rows`` rows, by a hash of ``column`` and row."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(column, F.monotonically_increasing_id()), F.lit(1 << 30)) < (1 << 30) * share)
+
+
 def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS, size: int = FEATURES,
                    penalty: float = 1e-5, fairness: float = 1.0) -> ToxicityModel:
     """Train on about ``rows`` labelled texts, drawn by a hash of text and row. A null text counts as empty, a null label as none.
@@ -120,8 +138,7 @@ def train_toxicity(df: DataFrame, text_col: str = "text", label_col: str = "toxi
     that tell most enter the model, if toxic texts have them far more often.
     """
     df = df.where(F.col(label_col).isNotNull()).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    n = df.count()
-    picked = stored(df.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) < (1 << 30) * min(1.0, rows / max(1, n))))
+    picked = stored(_draw(df, rows, "text"))
     classes = {r["label"]: r["count"] for r in picked.groupBy("label").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -269,6 +269,21 @@ def test_language_score_and_toxicity_on_held_out_texts(spark):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(odd, judge).collect())
 
 
+def test_labels_find_their_texts_without_moving_them(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(3000)] + [(7, "again"), (None, "no id")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 3 else None) for i in range(0, 4000)] + [(None, 1)], "doc_id long, toxic int")
+    found = toxicity.labelled_texts(docs, labels)
+    assert rows_of(found, "doc_id", "text", "toxic") == sorted(
+        [(i, f"text {i}", i % 2) for i in range(3000) if i % 3] + [(7, "again", 1)], key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drawn = toxicity.labelled_texts(docs, labels, rows=500)
+        assert 350 < drawn.count() < 650
+        assert "SortMergeJoin" not in drawn._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_mentioning_a_group_is_not_toxic(spark):
     """Made-up sentences in which only insults matter, but toxic ones mention one group more often."""
     rng, rows = np.random.default_rng(8), []
