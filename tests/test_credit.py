@@ -56,3 +56,16 @@ def test_two_level_mean_is_unweighted(spark):
     row = credit.two_level_rollup(bureau, bb).first()
     assert row["x_share"] == 0.5
     assert row["size_sum"] == 4
+
+
+def test_previous_rollup_sums_up_each_applicant_in_one_task(spark):
+    """Both results are put together from an applicant's own rows, not from a pass for each column that all meet in one task."""
+    rows = [(i, i % 40, float(i), "a" if i < 200 else None, "b") for i in range(400)]
+    previous = spark.createDataFrame(rows, "sk_id_prev bigint, sk_id_curr bigint, amt_credit double, channel_type string, name_portfolio string")
+    wide, shares = credit.previous_rollup(previous)
+    assert {r.sk_id_curr: (r.prev_count, r.prev_amt_credit_sum) for r in wide.collect()} == {k: (10, sum(range(k, 400, 40))) for k in range(40)}
+    assert sorted(map(tuple, shares.collect()), key=repr) == sorted(
+        [(k, *found) for k in range(40) for found in (("channel_type", "a", 0.5), ("channel_type", None, 0.5), ("name_portfolio", "b", 1.0))], key=repr)
+    for found in wide, shares:
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
