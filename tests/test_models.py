@@ -1,4 +1,7 @@
 import os
+import threading
+
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from tabloom.plans import models
 from tabloom.plans.common import Job
@@ -118,3 +121,17 @@ def test_churn_vectors_are_stored_once_for_all_models(spark, monkeypatch):
     _, data, cols, _ = models._churn_predictors(spark, "/made-up/accounts")
     assert "Join" not in data._jdf.queryExecution().executedPlan().toString()
     assert cols == ["x"] and {r["id"]: r["label"] for r in data.collect()} == {"a": 1.0, "b": 0.0}
+
+
+def test_network_layouts_are_fitted_side_by_side(spark, sf001, monkeypatch):
+    """Two fits have to be under way at once for either to go on; each keeps the layout and number it was asked for."""
+    both, fit = threading.Barrier(2, timeout=60), MultilayerPerceptronClassifier.fit
+
+    def wait_and_fit(self, *args):
+        both.wait()
+        return fit(self, *args)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", wait_and_fit)
+    found = {r.layout: r for r in models.network_size_search(spark, sf001, layouts=[[2], [3, 2]], repeats=2).collect()}
+    assert {k: r.fits for k, r in found.items()} == {"2": 2, "3-2": 2}
+    assert sum(r.best for r in found.values()) == 1 and all(0 <= r.auc_p10 <= r.auc_p90 <= 1 for r in found.values())
