@@ -51,3 +51,11 @@ def test_count_below_at_every_place(spark):
     df = spark.createDataFrame([(float(x),) for x in range(12)], "x double")
     found = df.select("x", quantiles.count_below(F.array(*map(F.lit, marks)), F.col("x"), 6).alias("n")).collect()
     assert [r["n"] for r in found] == [sum(m < r["x"] for m in marks) for r in found]
+
+
+def test_positions_come_from_one_sketch(spark):
+    # a sketch computed again may merge its parts in another order and give other marks, so none may be left in the plan
+    df = spark.range(3_000).selectExpr("CAST(id % 2 AS INT) AS g", "CAST(id AS DOUBLE) AS x", "1L AS n")
+    found = quantiles.cumulative_positions(df, ["g"], "x", ["n"], quantiles.FINE_BUCKETS)
+    assert "percentile_approx" not in found._jdf.queryExecution().toString()
+    assert all(r["n_below"] == int(r["x"]) // 2 and r["n_total"] == 1_500 for r in found.collect())
