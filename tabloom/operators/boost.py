@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.scalar import double_array
 from tabloom.operators.fitted import Fitted
-from tabloom.session import cut_lineage
+from tabloom.session import cut_lineage, store_spread
 
 CHECKPOINT_ROUNDS = 10
 
@@ -59,8 +59,8 @@ def fit_boosted_votes(df: DataFrame, label: str, features: str = "features", rou
     A tree of weighted error ``e`` votes with ``ln((1 - e) / e)``, and the
     rows it got wrong gain weight by the factor ``(1 - e) / e``.
     """
-    data = cut_lineage(df.select(F.col(features).alias("features"), F.col(label).cast("double").alias("label"),
-                                 F.lit(1.0).alias("weight")))
+    data = store_spread(df.select(F.col(features).alias("features"), F.col(label).cast("double").alias("label"),
+                                  F.lit(1.0).alias("weight")))
     tree = DecisionTreeClassifier(maxDepth=1, weightCol="weight", seed=seed)
     splits, votes, errors = [], [], []
     for number in range(1, rounds + 1):
