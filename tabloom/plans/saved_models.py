@@ -19,7 +19,7 @@ from tabloom.operators.scale import StandardScaler
 from tabloom.operators.split import holdout_flag
 from tabloom.plans.common import Job
 from tabloom.plans.credit import KEY
-from tabloom.session import cut_lineage
+from tabloom.session import store_spread
 from tabloom.sources.stores import write_predictions
 
 LABEL = "target"
@@ -46,7 +46,7 @@ def fit_credit_models(train: DataFrame, adaboost_rounds: int = 100) -> dict[str,
     fitted = {}
     for steps, models in (([encoder], TREES), ([encoder, StandardScaler(columns)], SCALED)):
         preparation = fit_preparation(train, steps)
-        vectors = cut_lineage(learn.with_features(preparation.transform(train), columns, [LABEL]).withColumn(LABEL, F.col(LABEL).cast("double")))
+        vectors = store_spread(learn.with_features(preparation.transform(train), columns, [LABEL]).withColumn(LABEL, F.col(LABEL).cast("double")))
         for name, make in models.items():
             fitted[name] = PreparedModel(preparation, columns, make(len(columns)).fit(vectors))
         if models is TREES:

@@ -60,3 +60,17 @@ def test_every_test_applicant_is_scored_by_five_models(spark, sf001):
     assert found.columns == ["sk_id_curr", "model", "p_default"]
     assert {(r["model"], r["count"]) for r in found.where("p_default BETWEEN 0 AND 1").groupBy("model").count().collect()} == \
         {(m, n) for m in ("decision_tree", "random_forest", "adaboost", "network", "linear")}
+
+
+def test_models_are_fitted_on_all_cores(spark, applicants, monkeypatch):
+    tasks = []
+
+    def seen(vectors, *_, **__):
+        tasks.append(vectors.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(saved_models, "TREES", {"first": lambda width: type("Seen", (), {"fit": staticmethod(seen)})})
+    with pytest.raises(InterruptedError):
+        # a file of one row group is read by one task
+        saved_models.fit_credit_models(applicants[0].coalesce(1))
+    assert tasks == [spark.sparkContext.defaultParallelism] and tasks[0] > 1
