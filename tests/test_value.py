@@ -2,9 +2,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tabloom.operators.rowstats import bin_shares
 from tabloom.plans import models
 from tabloom.plans import value as v
+from tabloom.plans.common import Job
+from tabloom.sources.tables import VALUE_COLUMNS
 from tests.oracle import check_against_sql, duck
 
 CASES = [
@@ -118,3 +122,22 @@ def test_quantile_mapping_by_batches_equals_the_expression(spark):
     assert len(got) == 60
     for r in got:
         assert [x if x is None else round(x, 12) for x in r] == [x if x is None else round(x, 12) for x in want[r.k]]
+
+
+def test_histogram_shares_filter_a_row_once(spark):
+    rows = [(0, [1.0, 2.0, 3.9, 4.0, 8.0, 16.0, 17.0, 0.5]), (1, [20.0]), (2, [])]
+    df = spark.createDataFrame(rows, "id int, found array<double>")
+    out = df.select("id", bin_shares(F.col("found"), [2.0, 4.0, 8.0], 1.0, 16.0).alias("shares"))
+    shares = {r["id"]: r["shares"] for r in out.collect()}
+    assert shares == {0: [1 / 6, 2 / 6, 1 / 6, 2 / 6], 1: [0.0] * 4, 2: [0.0] * 4}
+    projection = next(line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "shares" in line)
+    assert projection.count("found#") == 1
+
+
+def test_value_rows_of_one_row_group_are_spread(spark, tmp_path):
+    zeros = [f"0D AS {c}" for c in VALUE_COLUMNS]
+    spark.range(20_000).coalesce(1).selectExpr("CAST(id AS string) AS id", "1D AS target", *zeros) \
+        .write.parquet(f"{tmp_path}/value_rows.parquet")
+    stored = models.spread_values(Job(spark, str(tmp_path), "value"))
+    per_file = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) == 4 and sum(per_file) == 20_000 and max(per_file) <= 5_500
